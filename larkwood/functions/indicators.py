@@ -11,9 +11,21 @@ def first_one(indicators: Sequence[str]) -> Column:
     return (F.array_position(F.array(*indicators), 1) - 1).cast("int")
 
 
+def _non_zeros(indicators: Sequence[str]) -> Column:
+    return F.array_remove(F.array(*indicators), 0)
+
+
 def is_one_hot(indicators: Sequence[str]) -> Column:
     """Whether exactly one column is 1 and all others are 0."""
-    return F.array_remove(F.array(*indicators), 0) == F.array(F.lit(1))
+    return _non_zeros(indicators) == F.array(F.lit(1))
+
+
+def has_null_indicator(indicators: Sequence[str]) -> Column:
+    """Whether any column is null. Shares its work with `is_one_hot`, keeping generated code short.
+
+    The search for 0 cannot succeed, and a failed search is null exactly if it met a null.
+    """
+    return F.array_contains(_non_zeros(indicators), 0).isNull()
 
 
 def all_present(columns: Sequence[str]) -> Column:

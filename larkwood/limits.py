@@ -35,10 +35,11 @@ ALS_ROWS_PER_ID = Limit("spark.larkwood.alsRowsPerId", 2_000_000)
 BLOCK_VECTORS = Limit("spark.larkwood.blockVectors", 32_768)
 
 
-def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
+def task_count(spark: SparkSession, rows: int, least: int, most: int, sharers: int = 1) -> int:
     """How many tasks to spread `rows` over.
 
     No task gets more than `most` rows, and idle cores are used as long as each gets `least`.
+    `sharers` is the number of jobs that divide the cores among them.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least))
-    return max(1, worthwhile, math.ceil(rows / most))
+    cores = math.ceil(spark.sparkContext.defaultParallelism / sharers)
+    return max(1, min(cores, math.ceil(rows / least)), math.ceil(rows / most))

@@ -6,7 +6,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkwood.functions.indicators import all_present, first_one, is_one_hot
+from larkwood.functions.indicators import all_present, first_one, has_null_indicator, is_one_hot
+from larkwood.functions.numbers import INT_MAX
 from larkwood.operators.classifier.settings import Problem
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.sources.tables import (
@@ -34,7 +35,7 @@ DECODED_COVER = Problem(
 _RANGES = {
     "aspect": ("aspect", 0, 360),
     "slope": ("slope", 0, 90),
-    "distance": ("horizontal_distance", 0, float("inf")),
+    "distance": ("horizontal_distance", 0, INT_MAX),
     "hillshade": ("hillshade", 0, 255),
 }
 
@@ -62,7 +63,8 @@ def indicated_code(group: str) -> Column:
 
 def broken_rules(cells: DataFrame) -> DataFrame:
     """One row per `cell_id` and `rule` of the data dictionary that it breaks."""
-    rules = {"missing": ~all_present(FEATURES), "label": ~has_cover_type()}
+    gaps = [~all_present(MEASURES), *map(has_null_indicator, INDICATOR_GROUPS.values())]
+    rules = {"missing": reduce(or_, gaps), "label": ~has_cover_type()}
     for rule, (prefix, lowest, highest) in _RANGES.items():
         columns = (F.col(name) for name in MEASURES if name.startswith(prefix))
         rules[rule] = reduce(or_, (~column.between(lowest, highest) for column in columns))
@@ -70,7 +72,9 @@ def broken_rules(cells: DataFrame) -> DataFrame:
         rules[rule] = ~is_one_hot(group)
     verdicts = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
     checked = cells.select("cell_id", verdicts.alias("verdicts"))
-    return checked.select("cell_id", F.explode("verdicts").alias("rule")).where("rule IS NOT NULL")
+    # For an inner explode Spark would add a filter that evaluates every rule a second time.
+    listed = checked.select("cell_id", F.explode_outer("verdicts").alias("rule"))
+    return listed.where("rule IS NOT NULL")
 
 
 class CodeBook:

@@ -31,7 +31,8 @@ class PlayMatrix:
 
     def __init__(self, plays: DataFrame):
         self.rows = materialize(plays)
-        ids = materialize(self.rows.select(F.explode(F.array(*PAIR)).alias("id")).groupBy("id").count())
+        every_id = self.rows.select(F.explode(F.array(*PAIR)).alias("id"))
+        ids = materialize(every_id.groupBy("id").count())
         needs_code = ~F.col("id").between(0, INT_MAX)
         mentions, hot_ids, coded_ids = ids.agg(
             sum_or_zero("count"),
@@ -45,11 +46,16 @@ class PlayMatrix:
             numbered = with_position(ids.where(needs_code), ["id"])
             self._codes = Lookup(numbered.select("id", (-1 - F.col("position")).alias("code")))
 
-    def fit(self, settings: AlsSettings = TUNED, where: Column | None = None) -> Factors:
-        """Fit to all rows, or to those that satisfy `where`. Repeated pairs count separately."""
+    def fit(
+        self, settings: AlsSettings = TUNED, where: Column | None = None, sharers: int = 1
+    ) -> Factors:
+        """Fit to all rows, or to those that satisfy `where`. Repeated pairs count separately.
+
+        If `sharers` fits run side by side, each uses fewer blocks and so shuffles fewer vectors.
+        """
         rows = self.rows if where is None else self.rows.where(where)
         if self._suits_mllib and not rows.isEmpty():
-            sides = self._fit_with_mllib(rows, settings)
+            sides = self._fit_with_mllib(rows, settings, sharers)
         else:
             sides = Alternation(rows, settings).fit()
         features = F.col("features").cast("array<float>")
@@ -59,8 +65,11 @@ class PlayMatrix:
         )
         return Factors(users, artists)
 
-    def _fit_with_mllib(self, rows: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-        tasks = task_count(rows.sparkSession, self.count, _LEAST_ROWS_PER_BLOCK, _MOST_ROWS_PER_BLOCK)
+    def _fit_with_mllib(
+        self, rows: DataFrame, settings: AlsSettings, sharers: int
+    ) -> list[DataFrame]:
+        spark = rows.sparkSession
+        tasks = task_count(spark, self.count, _LEAST_ROWS_PER_BLOCK, _MOST_ROWS_PER_BLOCK, sharers)
         # ALS assigns an id to a block by its remainder; a prime keeps patterned ids balanced.
         blocks = _prime_up_to(tasks)
         for name in PAIR:

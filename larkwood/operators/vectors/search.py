@@ -5,7 +5,7 @@ ties going to the smaller item id. Vectors must be finite and equally long.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ _RINGS_PER_CELL = 2
 _LEAST_APPROXIMATE_CELLS = 16
 _CALIBRATION_QUERIES = 200
 _CHOICES_AT_ONCE = 1_000_000
+_STRIP = 128
 
 # Given query vectors and the score each must beat, says which blocks each query visits.
 BlockChoice = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -46,7 +47,8 @@ def top_scores(
     block_count = math.ceil(item_count / BLOCK_VECTORS.of(items.sparkSession))
     if block_count <= 1:
         routed = queries.withColumn("blocks", F.array_repeat(F.lit(0), block_count))
-        blocked = items.withColumn("block", F.lit(0))
+        # Stored, or Spark would fold the constant key and plan a nested loop instead of a join.
+        blocked = materialize(items.select(F.lit(0).alias("block"), "id", "features"))
         barred_lists = None if barred is None else _barred_lists(barred, blocked)
         return _ranked(_search(routed, blocked, count, barred_lists), count).select(_RESULT)
 
@@ -161,15 +163,11 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
     left, right = to_matrix(queries["features"]), to_matrix(items["features"])
     picks = []
     for start, scores in score_slices(left, right):
-        rows = np.arange(len(scores))
         if "barred" in queries.column_names:
-            lists = queries["barred"][start : start + len(rows)].combine_chunks()
+            lists = queries["barred"][start : start + len(scores)].combine_chunks()
             columns = np.searchsorted(item_ids, lists.flatten().to_numpy())
             scores[lists.value_parent_indices().to_numpy(), columns] = -np.inf
-        for _ in range(min(count, len(items))):
-            best = scores.argmax(axis=1)
-            picks.append(np.stack([start + rows, best])[:, scores[rows, best] > -np.inf])
-            scores[rows, best] = -np.inf
+        picks += [(start + rows, columns) for rows, columns in _take_maxima(scores, count)]
 
     rows, columns = np.concatenate(picks, axis=1)
     # Summed again in a fixed order, so that a score does not depend on the tile it came from.
@@ -181,3 +179,20 @@ def _best_in_tile(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
         "score": score,
     }
     return pa.table(found).filter(score >= queries["floor"].to_numpy()[rows])
+
+
+def _take_maxima(scores: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Take each row's first finite maximum out of `scores`, `count` times; yield where they were.
+
+    Keeping the maximum of every strip of columns means that the matrix is read only once.
+    """
+    rows, width = np.arange(len(scores)), scores.shape[1]
+    strip_maxima = np.maximum.reduceat(scores, np.arange(0, width, _STRIP), axis=1)
+    for _ in range(count):
+        strip = strip_maxima.argmax(axis=1)
+        columns = np.minimum(strip[:, None] * _STRIP + np.arange(_STRIP), width - 1)
+        best = columns[rows, scores[rows[:, None], columns].argmax(axis=1)]
+        is_finite = scores[rows, best] > -np.inf
+        yield rows[is_finite], best[is_finite]
+        scores[rows, best] = -np.inf
+        strip_maxima[rows, strip] = scores[rows[:, None], columns].max(axis=1)

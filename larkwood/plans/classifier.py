@@ -157,6 +157,14 @@ def forest_predict(spark: SparkSession, tables: str) -> DataFrame:
     return _predict_both_sides(spark, tables, FOREST)
 
 
+def tree_class_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """The tuned tree's precision, recall and F1 per type, which show what rare types lose."""
+    cells = _trainable(spark, tables)
+    predicted = fit_trees(cells.where(~_is_test()), COVER, TUNED_TREE).predict(cells)
+    counts = metrics.confusion_counts(predicted, COVER, test=_is_test())
+    return metrics.class_report(counts, "test").withColumnRenamed("class", LABEL)
+
+
 def tree_rules(spark: SparkSession, tables: str) -> DataFrame:
     """The splits and leaves of an untuned tree, as a table of readable rules."""
     return rule_table(spark, fit_trees(_trainable(spark, tables), COVER, FIRST_TREE))

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from larkwood.jobs.convergence import train_to_convergence
 from larkwood.jobs.list_store import ListStore
 from larkwood.operators.listening.catalogue import with_names
-from larkwood.operators.listening.plays import mark_played, submitted_pairs
+from larkwood.operators.listening.plays import discoveries, mark_played, submitted_pairs
 from larkwood.operators.recommender.factors import Factors
+from larkwood.operators.recommender.metrics import precision_and_recall
 from larkwood.operators.recommender.pool import ArtistPool
+from larkwood.operators.recommender.serving import serve_everyone
 from larkwood.operators.recommender.training import PlayMatrix, fit_recommender, fold_in_users
 from larkwood.operators.recommender.trials import Trial, cross_validate
 from larkwood.plans.shared import read_corrected_pairs, read_pairs
 from larkwood.session import side_by_side
-from larkwood.sources.scratch import scratch_path
+from larkwood.sources.scratch import materialize, scratch_path
 from larkwood.sources.stored import store
 from larkwood.sources.tables import read_table
 
@@ -71,6 +73,12 @@ def als_fold_in_users(spark: SparkSession, tables: str) -> DataFrame:
     return artists.unionByName(arrivals.selectExpr("'new_user' AS kind", "user_id AS id", "features"))
 
 
+def recommend_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
+    """Five unplayed artists for everyone seen anywhere, each list from the best `source` at hand."""
+    plays, submissions = (read_table(spark, tables, name) for name in ("plays", "submissions"))
+    return serve_everyone(fit_recommender(read_pairs(spark, tables)), plays, submissions)
+
+
 def refresh_recommendations(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
@@ -103,6 +111,14 @@ def als_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     return trial.roc_curve(factors.score)
 
 
+def als_precision_recall(spark: SparkSession, tables: str, longest: int = 5) -> DataFrame:
+    """How many of the model's first unplayed artists users went on to discover, by list length."""
+    matrix = PlayMatrix(read_pairs(spark, tables))
+    found = materialize(discoveries(matrix.rows, read_table(spark, tables, "submissions")))
+    lists = matrix.fit().recommend(longest, users=found, exclude=matrix.rows)
+    return precision_and_recall(lists, found, longest)
+
+
 def als_cross_validate(spark: SparkSession, tables: str) -> DataFrame:
     """The model's mean AUC on each of five folds of the pairs."""
     return cross_validate(read_pairs(spark, tables))

@@ -1,4 +1,4 @@
-"""Views of the listening tables that many queries start from."""
+"""Views of the tables, and pieces of SQL, that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +53,9 @@ SUBMITTED_PAIRS_SQL = """
     SELECT user_id, artist_id, count(DISTINCT submission_id) AS songs FROM submissions
     WHERE user_id IS NOT NULL AND artist_id IS NOT NULL GROUP BY ALL
 """
+
+
+def integer_sql(text: str, sql_type: str = "INTEGER") -> str:
+    """SQL for the value of a strictly written integer, or null."""
+    is_numeral = f"regexp_full_match({text}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {is_numeral} THEN try_cast({text} AS {sql_type}) END"

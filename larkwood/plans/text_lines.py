@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larkwood.operators.listening.aliases import latest_aliases
 from larkwood.operators.text_files import infer_types, preview
+from larkwood.plans.shared import integer_sql
 from larkwood.sources.formats import ALIAS_LINES, ARTIST_LINES, PLAY_LINES
 from larkwood.sources.tables import CELL_COLUMNS, read_table
 
@@ -14,12 +15,6 @@ _DUMP_FORMATS = {"play_lines": PLAY_LINES, "artist_lines": ARTIST_LINES, "alias_
 _LINE_TABLES = (*_DUMP_FORMATS, "cover_lines")
 
 
-def integer_sql(text: str, sql_type: str = "INTEGER") -> str:
-    """SQL for the value of a strictly written integer, or null."""
-    is_numeral = f"regexp_full_match({text}, '[+-]?[0-9]+')"
-    return f"CASE WHEN {is_numeral} THEN try_cast({text} AS {sql_type}) END"
-
-
 def read_play_lines(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
     """User, artist and count of each well-formed play line; `strict` fails on any other line."""
     return PLAY_LINES.parse(read_table(spark, tables, "play_lines"), strict)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+JOBS_AT_ONCE = 8
+
 # The library works in any session; these settings only make it faster or tidier.
 RECOMMENDED_SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -42,15 +44,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
-def side_by_side(
-    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 4
-) -> list[Result]:
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs concurrently and return their results in order.
 
     Model fitting alternates between cluster work and short serial steps; overlapping a few fits
     keeps the executors busy through the serial ones.
     """
-    pool = ThreadPoolExecutor(at_once)
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

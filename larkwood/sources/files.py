@@ -15,8 +15,14 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path as an absolute address that names its file system."""
+    return _locate(spark, path)[1].toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,7 +43,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let `write` fill a hidden path, then make it appear at `path` in one step."""
     file_system, location = _locate(spark, path)
-    location = file_system.makeQualified(location)
     unfinished = f"{location.getParent().toString()}/_unfinished-{uuid.uuid4().hex}"
     write(unfinished)
     if file_system.exists(location):

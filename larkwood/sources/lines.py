@@ -60,8 +60,8 @@ class LineFormat:
             message = F.concat(F.lit(f"malformed line in {self.name}: "), "line")
             keep = F.when(keep, True).when(self._is_fatal(), F.raise_error(message))
         others = [name for name in lines.columns if name != "line"]
-        parsed = lines.where(keep).select(*others, self.fields(F.col("line")).alias("_fields"))
-        return parsed.select(*others, "_fields.*")
+        # Spark cannot push later filters through a generator, so each line is parsed only once.
+        return lines.where(keep).select(*others, F.inline(F.array(self.fields(F.col("line")))))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, with their `dataset`, `reason` and whether it `is_fatal`."""

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larkwood.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -16,13 +18,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not named and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if named:
+            if not current or not current.startswith(files.full_path(spark, named)):
+                context.setCheckpointDir(named)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="larkwood-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="larkwood-"))
         return context.getCheckpointDir()
 
 

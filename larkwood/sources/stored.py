@@ -26,6 +26,18 @@ _FULL = "full"
 _CHANGES = "changes"
 _SCHEMA = "_schema.json"
 
+# CSV gets a header, keeps padding and line breaks, and tells null from empty text.
+_FORMAT_OPTIONS = {
+    "csv": {
+        "header": True,
+        "multiLine": True,
+        "nullValue": r"\N",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+}
+
 
 class _Version(NamedTuple):
     number: int
@@ -94,9 +106,12 @@ class StoredTable:
         same_key = [F.col(f"older.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in self.keys]
         return older.alias("older").join(newer.alias("newer"), same_key, "anti").unionByName(newer)
 
+    def _options(self) -> dict[str, object]:
+        return _FORMAT_OPTIONS.get(self.file_format, {})
+
     def _load(self, *versions: _Version) -> DataFrame:
         schema = StructType.fromJson(files.read_record(self.spark, f"{versions[0].path}/{_SCHEMA}"))
-        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = self.spark.read.format(self.file_format).options(**self._options()).schema(schema)
         if not self.partition_by:
             return reader.load([each.path for each in versions])
         # Spark discovers partitions under one root folder at a time.
@@ -105,7 +120,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         def write(target: str) -> None:
-            rows.write.format(self.file_format).partitionBy(*self.partition_by).save(target)
+            writer = rows.write.format(self.file_format).options(**self._options())
+            writer.partitionBy(*self.partition_by).save(target)
             files.write_record(self.spark, f"{target}/{_SCHEMA}", rows.schema.jsonValue())
 
         number = max((each.number for each in self._live_versions()), default=0) + 1

@@ -1,12 +1,13 @@
 """Comparing DataFrames with expected rows and with SQL run by DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, tables: str | Path, **results: pa.Table) -> pa.Table:
@@ -16,7 +17,26 @@ def run_sql(sql: str, tables: str | Path, **results: pa.Table) -> pa.Table:
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         for name, table in results.items():
             database.register(name, table)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
+
+
+def run_queries(
+    spark: SparkSession, queries: Mapping[str, Callable[..., DataFrame]], tables: str | Path
+) -> dict[str, Future[pa.Table]]:
+    """Run queries to completion, several at a time since small ones mostly wait on scheduling."""
+
+    def run(query: Callable[..., DataFrame]) -> pa.Table:
+        return query(spark, str(tables)).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
+def assert_holds(result: pa.Table, claims: Iterable[str], tables: str | Path) -> None:
+    """Each claim is SQL over the tables and `result` that must give one row of true values."""
+    for claim in claims:
+        (verdicts,) = rows_of(run_sql(claim, tables, result=result))
+        assert all(verdict is True for verdict in verdicts), f"{verdicts} from {claim}"
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -27,7 +47,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
-    """The same rows in any order, allowing doubles a rounding error."""
+    """The same rows in any order, allowing doubles a tiny numerical error."""
     found, wanted = rows_of(actual), _in_order(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:20]}"
     for one, other in zip(found, wanted):
