@@ -1,6 +1,5 @@
 """Training the recommender until its loss stops falling, resumably."""
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from larkwood.operators.recommender.settings import UNTUNED, AlsSettings
 from larkwood.sources.literals import small_table
 from larkwood.sources.progress import Progress
 from larkwood.sources.scratch import materialize
+from larkwood.sources.stored import StoredTable
 
 _UP_TO_TWENTY = replace(UNTUNED, iterations=20)
 
@@ -20,38 +20,35 @@ def train_to_convergence(
 ) -> DataFrame:
     """Iterate until the loss improves by less than the share `tolerance`, or iterations run out.
 
-    Every iteration's vectors are written under `output/progress` and then recorded with their
+    Every iteration's vectors are stored under `output/progress` and then recorded with their
     loss, so a rerun goes on from the last recorded one. The final vectors go to `output/factors`,
     in double precision. Returns `iteration`, `loss` and `is_last`.
     """
     spark = pairs.sparkSession
     pairs = materialize(pairs)
-    progress = Progress(f"{output}/progress", pairs, replace(settings, iterations=0))
+    # The iteration limit is no part of the fingerprint, so raising it extends an earlier run.
+    progress = Progress(f"{output}/progress", pairs, replace(settings, iterations=1))
     alternation = Alternation(pairs, settings)
 
-    def keep(vectors: DataFrame, record: dict, side: str) -> DataFrame:
-        record[side] = f"{side}-{uuid.uuid4().hex}"
-        vectors.write.parquet(f"{progress.folder}/{record[side]}")
-        return spark.read.schema(vectors.schema).parquet(f"{progress.folder}/{record[side]}")
+    def vectors(side: str, iteration: int) -> StoredTable:
+        return StoredTable(spark, f"{progress.folder}/iteration-{iteration}/{side}")
 
-    losses, users, artists = [], None, None
+    def iterate(number: int) -> dict:
+        start = vectors("users", number - 1).read() if number > 1 else alternation.random_users()
+        artists = vectors("artists", number).replace(alternation.for_artists.solve(start))
+        users = vectors("users", number).replace(alternation.for_users.solve(artists))
+        return progress.record(f"iteration-{number}", {"loss": total_loss(users, artists)})
+
+    losses = []
     while len(losses) < settings.iterations and not _has_converged(losses, tolerance):
-        step = f"iteration-{len(losses) + 1}"
-        if record := progress.get(step):
-            users, artists = (
-                spark.read.parquet(f"{progress.folder}/{record[side]}")
-                for side in ("users", "artists")
-            )
-        else:
-            record = {}
-            start = alternation.random_users() if users is None else users
-            artists = keep(alternation.for_artists.solve(start), record, "artists")
-            users = keep(alternation.for_users.solve(artists), record, "users")
-            record = progress.record(step, record | {"loss": total_loss(users, artists)})
-        losses.append(record["loss"])
-
-    Factors(users, artists).save(f"{output}/factors")
-    history = ((number, loss, number == len(losses)) for number, loss in enumerate(losses, start=1))
+        number = len(losses) + 1
+        outcome = progress.get(f"iteration-{number}") or iterate(number)
+        losses.append(outcome["loss"])
+
+    last = len(losses)
+    final = Factors(vectors("users", last).read(), vectors("artists", last).read())
+    final.save(f"{output}/factors")
+    history = ((number, loss, number == last) for number, loss in enumerate(losses, start=1))
     return small_table(spark, history, "iteration int, loss double, is_last boolean")
 
 

@@ -29,28 +29,34 @@ class PlayStore:
 
     def merge(self, submissions: DataFrame) -> None:
         """Add one play for each submitted song that no earlier merge has seen."""
-        songs = distinct_songs(submissions)
-        if self._ledger.exists():
-            songs = songs.join(self._ledger.read(), "submission_id", "anti")
-        songs = materialize(songs)
-        accepted = int(self._ledger.last_label() or 0)
-        if not songs.isEmpty():
-            accepted += 1
-            self._ledger.merge(songs.withColumn("merge_no", F.lit(accepted)), str(accepted))
-
-        stored = self._counts.read()
-        counted = int(self._counts.last_label())
-        if counted < accepted:
-            due = self._ledger.read().where(F.col("merge_no") > counted).groupBy(*PAIR).count()
-            raised = (
-                (F.coalesce(name, F.lit(0)) + F.col("count")).alias(name)
-                for name in ("play_count", "added")
-            )
-            affected = stored.join(due, PAIR, "semi")
-            self._counts.merge(due.join(affected, PAIR, "left").select(*PAIR, *raised), str(accepted))
+        self._accept(distinct_songs(submissions))
+        self._count_accepted()
 
     def read(self) -> DataFrame:
         """Each pair's `play_count`, the plays `added` by merges, and the `status` that implies."""
         added = F.col("added")
         status = F.when(added == 0, "unchanged").when(added == F.col("play_count"), "inserted")
         return self._counts.read().withColumn("status", status.otherwise("updated"))
+
+    def _accept(self, songs: DataFrame) -> None:
+        if self._ledger.exists():
+            songs = songs.join(self._ledger.read(), "submission_id", "anti")
+        unseen, number = materialize(songs), _merge_number(self._ledger) + 1
+        if not unseen.isEmpty():
+            self._ledger.merge(unseen.withColumn("merge_no", F.lit(number)), str(number))
+
+    def _count_accepted(self) -> None:
+        counted, accepted = _merge_number(self._counts), _merge_number(self._ledger)
+        if counted == accepted:
+            return
+        due = self._ledger.read().where(F.col("merge_no") > counted).groupBy(*PAIR).count()
+        affected = self._counts.read().join(due, PAIR, "semi")
+        raised = (
+            (F.coalesce(name, F.lit(0)) + F.col("count")).alias(name)
+            for name in ("play_count", "added")
+        )
+        self._counts.merge(due.join(affected, PAIR, "left").select(*PAIR, *raised), str(accepted))
+
+
+def _merge_number(table: StoredTable) -> int:
+    return int(table.last_label() or 0)

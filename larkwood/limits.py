@@ -34,6 +34,9 @@ ALS_ROWS_PER_ID = Limit("spark.larkwood.alsRowsPerId", 2_000_000)
 # Most vectors on either side of one matrix product.
 BLOCK_VECTORS = Limit("spark.larkwood.blockVectors", 32_768)
 
+# Even small inputs are split, so that they take the same kind of plan as large ones.
+LEAST_TASKS = 2
+
 
 def task_count(spark: SparkSession, rows: int, least: int, most: int, sharers: int = 1) -> int:
     """How many tasks to spread `rows` over.
@@ -42,4 +45,4 @@ def task_count(spark: SparkSession, rows: int, least: int, most: int, sharers: i
     `sharers` is the number of jobs that divide the cores among them.
     """
     cores = math.ceil(spark.sparkContext.defaultParallelism / sharers)
-    return max(1, min(cores, math.ceil(rows / least)), math.ceil(rows / most))
+    return max(LEAST_TASKS, min(cores, math.ceil(rows / least)), math.ceil(rows / most))

@@ -52,8 +52,8 @@ def trainable_cells(cells: DataFrame) -> DataFrame:
 
 def decode_indicators(cells: DataFrame) -> DataFrame:
     """Replace the indicator groups by `wilderness` and `soil`: where the first 1 is, else -1."""
-    decoded = cells.withColumns({name: first_one(group) for name, group in INDICATOR_GROUPS.items()})
-    return decoded.drop(*WILDERNESS_INDICATORS, *SOIL_INDICATORS)
+    categories = {name: first_one(group) for name, group in INDICATOR_GROUPS.items()}
+    return cells.withColumns(categories).drop(*WILDERNESS_INDICATORS, *SOIL_INDICATORS)
 
 
 def indicated_code(group: str) -> Column:

@@ -4,7 +4,7 @@ Each `fit_` function returns a predictor, which adds the column `prediction` to
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.ranking import first_rows
 from larkwood.operators.vectors.sums import gram_matrix
 from larkwood.session import side_by_side
+from larkwood.sources.literals import small_table
 from larkwood.sources.scratch import materialize
 
 Predictor = Callable[[DataFrame], DataFrame]
@@ -108,21 +109,17 @@ def compare_models(
 ) -> DataFrame:
     """Fit each named model to the same training rows and rank all by accuracy on the test rows."""
 
-    def judge(name: str) -> DataFrame:
+    def judge(name: str) -> tuple:
         predicted = fitters[name](rows.where(~is_test))(rows)
         counts = materialize(confusion_counts(predicted, problem, train=~is_test, test=is_test))
-        is_right = F.col("actual") == F.col("predicted")
-        sides = ("train", "test")
-        return counts.agg(
-            F.lit(name).alias("model"),
-            *(F.sum(side).alias(f"{side}_cells") for side in sides),
-            *(
-                F.try_divide(F.sum(F.when(is_right, F.col(side))), F.sum(side)).alias(f"{side}_accuracy")
-                for side in sides
-            ),
-            F.lit(class_report(counts, "test").first()["weighted_f1"]).alias("test_weighted_f1"),
-        )
-
-    results = side_by_side(rows.sparkSession, (partial(judge, name) for name in fitters))
-    together = reduce(DataFrame.unionByName, results)
-    return first_rows(together, ["test_accuracy", "model"], len(fitters), "place", ascending=False)
+        sizes = counts.agg(F.sum("train"), F.sum("test")).first()
+        train, test = (class_report(counts, side).first() for side in ("train", "test"))
+        return name, *sizes, train["accuracy"], test["accuracy"], test["weighted_f1"]
+
+    results = small_table(
+        rows.sparkSession,
+        side_by_side(rows.sparkSession, (partial(judge, name) for name in fitters)),
+        "model string, train_cells bigint, test_cells bigint, "
+        "train_accuracy double, test_accuracy double, test_weighted_f1 double",
+    )
+    return first_rows(results, ["test_accuracy", "model"], len(fitters), "place", ascending=False)

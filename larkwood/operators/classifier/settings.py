@@ -24,12 +24,16 @@ class Problem:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The limits of a decision tree or, with more than one of `trees`, of a random forest."""
+    """The limits of a decision tree or, with more than one of `trees`, of a random forest.
+
+    A fitted tree is held in one process. On very large data, bound its size by `min_leaf_rows`.
+    """
 
     impurity: str = "gini"
     max_depth: int = 5
     max_bins: int = 32
     min_gain: float = 0.0
+    min_leaf_rows: int = 1
     trees: int = 1
     seed: int = DEFAULT_SEED
 

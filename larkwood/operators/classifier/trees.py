@@ -75,13 +75,17 @@ class TreeModel:
 
 def fit_trees(rows: DataFrame, problem: Problem, settings: TreeSettings) -> TreeModel:
     """Fit a tree or forest to rows that have all features and a valid label."""
+    if rows.isEmpty():
+        raise ValueError(f"there are no rows from which to learn {problem.label}")
     if problem.max_categories is None:
         stages = [assembler(problem), _estimator(problem, settings, VECTOR)]
         return TreeModel(problem, Pipeline(stages=stages).fit(with_target(rows, problem)))
 
     if settings.max_bins < problem.max_categories:
         raise ValueError(f"{problem.max_categories} categories need as many bins: {settings}")
-    indexer = VectorIndexer(inputCol=VECTOR, outputCol=_INDEXED, maxCategories=problem.max_categories)
+    indexer = VectorIndexer(
+        inputCol=VECTOR, outputCol=_INDEXED, maxCategories=problem.max_categories
+    )
     stages = [assembler(problem), indexer, _estimator(problem, settings, _INDEXED)]
     packer, indexes, trees = Pipeline(stages=stages).fit(with_target(rows, problem)).stages
     # Unseen categories get an extra index only when scoring; in training it would cost a bin.
@@ -98,6 +102,7 @@ def _estimator(problem: Problem, settings: TreeSettings, features: str) -> Estim
         "maxDepth": settings.max_depth,
         "maxBins": settings.max_bins,
         "minInfoGain": settings.min_gain,
+        "minInstancesPerNode": settings.min_leaf_rows,
         "seed": settings.seed,
         # Otherwise every task of every pass is sent all trees grown so far.
         "cacheNodeIds": True,

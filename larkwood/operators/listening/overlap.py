@@ -55,7 +55,8 @@ def _shared_stars() -> Column:
 def _star_matches(chosen: Lookup, others: Lookup, count: int) -> DataFrame:
     """Each target with the smallest users of every star mask that overlaps its own."""
     # One extra per mask, since the target itself may be among them.
-    smallest = top_per_group(others.table, "other_stars", ["other_size", "other_user_id"], count + 1)
+    order = ["other_size", "other_user_id"]
+    smallest = top_per_group(others.table, "other_stars", order, count + 1)
     masks = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(2**_STAR_ARTISTS - 1)))
     overlapping = chosen.table.withColumn("other_stars", masks).where(_shared_stars() != 0)
     return Lookup(smallest).join(overlapping, "other_stars").select("user_id", "other_user_id")

@@ -43,8 +43,7 @@ class Factors:
             for side, kind in ((self.users, _USER), (self.artists, _ARTIST))
         )
         table = StoredTable(users.sparkSession, path, partition_by=["kind"])
-        table.replace(users.unionByName(artists))
-        return table.read().select("kind", "id", "features")
+        return table.replace(users.unionByName(artists).select("kind", "id", "features"))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the `score` of each row's user and artist, null if either has no vector."""
@@ -60,12 +59,15 @@ class Factors:
         `users` limits whom to serve; those without a vector get no rows. The pairs in `exclude`
         are never recommended, and lists are filled up with the next best artists.
         """
-        served = self.users.table
-        if users is not None:
-            served = served.join(users.select("user_id").distinct(), "user_id", "semi")
+        wanted = None if users is None else Lookup(users.select("user_id").distinct())
+
+        def of_served(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else wanted.join(rows, "user_id", "semi")
+
         if exclude is not None:
-            exclude = exclude.selectExpr("user_id AS query_id", "artist_id AS item_id")
-        best = top_scores(_as_vectors(served), _as_vectors(self.artists.table), count, exclude)
+            exclude = of_served(exclude).selectExpr("user_id AS query_id", "artist_id AS item_id")
+        served = _as_vectors(of_served(self.users.table))
+        best = top_scores(served, _as_vectors(self.artists.table), count, exclude)
         return best.toDF("user_id", "rank", "artist_id", "score")
 
     def recommend_approximately(self, count: int = 5, recall: float = 0.97) -> DataFrame:

@@ -104,7 +104,8 @@ class Alternation:
         rank, seed = self._settings.rank, self._settings.seed
         draws = (random_share("start", ["user_id", F.lit(index)], seed) for index in range(rank))
         features = F.array(*((draw - 0.5) * (12 / rank) ** 0.5 for draw in draws))
-        return materialize(self._pairs.select("user_id").distinct().withColumn("features", features))
+        users = self._pairs.select("user_id").distinct()
+        return materialize(users.withColumn("features", features))
 
     def fit(self) -> tuple[DataFrame, DataFrame]:
         """The user and the artist vectors after all iterations."""

@@ -21,6 +21,10 @@ class AlsSettings:
     iterations: int = 5
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations) < 1 or self.regularisation <= 0 or self.alpha < 0:
+            raise ValueError(f"alpha must not be negative, and the rest must be positive: {self}")
+
 
 UNTUNED = AlsSettings(rank=10, regularisation=0.01, alpha=1.0)
 TUNED = AlsSettings(rank=40, regularisation=5.0, alpha=50.0)

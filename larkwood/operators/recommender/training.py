@@ -18,6 +18,8 @@ from larkwood.sources.scratch import materialize
 
 _LEAST_ROWS_PER_BLOCK = 20_000
 _MOST_ROWS_PER_BLOCK = 5_000_000
+# Every task of MLlib's ALS keeps a buffer for each combination of a user and an artist block.
+_MOST_BLOCKS = 1_000
 
 
 class PlayMatrix:
@@ -25,8 +27,8 @@ class PlayMatrix:
 
     Fits use MLlib's ALS, which takes 32-bit ids and holds all rows of an id in one task. Ids that
     are too wide or negative get negative codes for the fit; all others stand for themselves, so
-    the code table is usually tiny. If some id has more rows than `ALS_ROWS_PER_ID`, the same
-    model is fitted by `Alternation`, which splits such ids.
+    the code table is usually tiny. If some id has more rows than `ALS_ROWS_PER_ID`, or all
+    rows exceed MLlib's blocks, the same model is fitted by `Alternation`, which has neither limit.
     """
 
     def __init__(self, plays: DataFrame):
@@ -40,7 +42,8 @@ class PlayMatrix:
             F.count_if(needs_code),
         ).first()
         self.count = mentions // len(PAIR)
-        self._suits_mllib = hot_ids == 0 and coded_ids <= INT_MAX
+        fits_blocks = self.count <= _MOST_BLOCKS * _MOST_ROWS_PER_BLOCK
+        self._suits_mllib = fits_blocks and hot_ids == 0 and coded_ids <= INT_MAX
         self._codes = None
         if coded_ids and self._suits_mllib:
             numbered = with_position(ids.where(needs_code), ["id"])
@@ -71,7 +74,7 @@ class PlayMatrix:
         spark = rows.sparkSession
         tasks = task_count(spark, self.count, _LEAST_ROWS_PER_BLOCK, _MOST_ROWS_PER_BLOCK, sharers)
         # ALS assigns an id to a block by its remainder; a prime keeps patterned ids balanced.
-        blocks = _prime_up_to(tasks)
+        blocks = _prime_up_to(min(tasks, _MOST_BLOCKS))
         for name in PAIR:
             rows = self._translate(rows, name, known_as="id", into="code")
         model = ALS(

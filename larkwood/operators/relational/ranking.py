@@ -13,8 +13,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies such a limit on both sides of the shuffle, so a hot group sends only `count`
-    rows from each task.
+    Spark applies a limit of up to 1,000 on both sides of the shuffle, so a hot group sends only
+    `count` rows from each task.
     """
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= count)

@@ -28,7 +28,9 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
-def running_sums_in_task(rows: DataFrame, key: str, order: Order, **amounts: Column) -> DataFrame:
+def running_sums_in_task(
+    rows: DataFrame, key: str, order: Order, /, **amounts: Column
+) -> DataFrame:
     """As `running_sums`, by a plain window, for groups known to fit one task."""
     group = Window.partitionBy(key)
     running = {name: F.sum(value).over(_so_far(group, order)) for name, value in amounts.items()}
@@ -36,7 +38,7 @@ def running_sums_in_task(rows: DataFrame, key: str, order: Order, **amounts: Col
     return rows.withColumns(running | totals)
 
 
-def running_sums(rows: DataFrame, key: str | None, order: Order, **amounts: Column) -> DataFrame:
+def running_sums(rows: DataFrame, key: str | None, order: Order, /, **amounts: Column) -> DataFrame:
     """Add, for each amount, its running sum `<name>` and its group's sum `<name>_total`.
 
     Sums run in `order` and include the row itself. A group is a non-null value of `key`, or the

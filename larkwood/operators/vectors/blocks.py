@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkwood.functions.chance import random_bits
+from larkwood.functions.chance import random_share
 from larkwood.functions.vectors import to_matrix, unit_rows
 from larkwood.limits import BLOCK_VECTORS
 from larkwood.operators.relational.running import with_position
@@ -56,6 +56,13 @@ class Rings:
         return np.linalg.norm(queries, axis=1, keepdims=True) * length * cosine
 
 
+def sample_vectors(vectors: DataFrame, size: int) -> DataFrame:
+    """A repeatable random sample of `size` vectors, or all if there are fewer, in random order."""
+    draw = random_share("sample", ["id"])
+    # Thinned first, so that the final merge does not receive `size` rows from every task.
+    return vectors.where(draw * vectors.count() < 2 * size).orderBy(draw).limit(size)
+
+
 def cut_into_blocks(vectors: DataFrame, cells: int) -> tuple[DataFrame, Rings]:
     """The vectors, of which there must be at least one, with their `block`; and the outlines."""
     centres = _choose_centres(vectors, min(cells, _MOST_CELLS))
@@ -90,8 +97,8 @@ def _angles(cosines: np.ndarray) -> np.ndarray:
 
 def _choose_centres(vectors: DataFrame, cells: int) -> np.ndarray:
     """Unit vectors from spherical k-means on a random sample."""
-    shuffled = vectors.orderBy(random_bits("centres", ["id"])).select("features")
-    sample = unit_rows(to_matrix(shuffled.limit(cells * _SAMPLE_PER_CELL).toArrow()["features"]))
+    drawn = sample_vectors(vectors, cells * _SAMPLE_PER_CELL).toArrow()
+    sample = unit_rows(to_matrix(drawn["features"]))
     centres = sample[:cells]
     for _ in range(_CENTRE_PASSES):
         sums = centres.copy()

@@ -5,20 +5,20 @@ ties going to the smaller item id. Vectors must be finite and equally long.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkwood.functions.chance import random_bits
 from larkwood.functions.vectors import to_matrix
 from larkwood.limits import BLOCK_VECTORS
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.ranking import top_per_group
-from larkwood.operators.vectors.blocks import Rings, cut_into_blocks
-from larkwood.operators.vectors.tiles import apply_to_tiles, score_slices
+from larkwood.operators.vectors.blocks import Rings, cut_into_blocks, sample_vectors
+from larkwood.operators.vectors.maxima import best_in_tile
+from larkwood.operators.vectors.tiles import apply_to_tiles
 from larkwood.sources.scratch import materialize
 
 _RESULT = ["query_id", "rank", "item_id", "score"]
@@ -28,7 +28,6 @@ _RINGS_PER_CELL = 2
 _LEAST_APPROXIMATE_CELLS = 16
 _CALIBRATION_QUERIES = 200
 _CHOICES_AT_ONCE = 1_000_000
-_STRIP = 128
 
 # Given query vectors and the score each must beat, says which blocks each query visits.
 BlockChoice = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -90,7 +89,7 @@ def approximate_top_scores(
 def _probes_for_recall(
     queries: DataFrame, blocked: DataFrame, rings: Rings, count: int, recall: float
 ) -> int:
-    sample = queries.orderBy(random_bits("calibration", ["id"])).limit(_CALIBRATION_QUERIES)
+    sample = sample_vectors(queries, _CALIBRATION_QUERIES)
     everywhere = sample.withColumn("blocks", F.lit(rings.block))
     truth = _ranked(_search(everywhere, blocked, count), count)
     found = truth.join(sample.withColumnRenamed("id", "query_id"), "query_id")
@@ -146,53 +145,11 @@ def _search(
     routed: DataFrame, blocked: DataFrame, count: int, barred_lists: DataFrame | None = None
 ) -> DataFrame:
     """The best items of each visited block that score at least the query's `floor`."""
-    query_type, item_type = (side.schema["id"].dataType.simpleString() for side in (routed, blocked))
+    query_type, item_type = (dict(side.dtypes)["id"] for side in (routed, blocked))
     return apply_to_tiles(
         routed,
         blocked,
-        lambda queries, items: _best_in_tile(queries, items, count),
+        lambda queries, items: best_in_tile(queries, items, count),
         f"query_id {query_type}, item_id {item_type}, block bigint, score double",
         per_visit=barred_lists,
     )
-
-
-def _best_in_tile(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
-    # In id order, the first of several equal maxima is the one with the smallest id.
-    items = items.sort_by("id")
-    item_ids = items["id"].to_numpy()
-    left, right = to_matrix(queries["features"]), to_matrix(items["features"])
-    picks = []
-    for start, scores in score_slices(left, right):
-        if "barred" in queries.column_names:
-            lists = queries["barred"][start : start + len(scores)].combine_chunks()
-            columns = np.searchsorted(item_ids, lists.flatten().to_numpy())
-            scores[lists.value_parent_indices().to_numpy(), columns] = -np.inf
-        picks += [(start + rows, columns) for rows, columns in _take_maxima(scores, count)]
-
-    rows, columns = np.concatenate(picks, axis=1)
-    # Summed again in a fixed order, so that a score does not depend on the tile it came from.
-    score = (left[rows] * right[columns]).cumsum(axis=1)[:, -1] + 0.0
-    found = {
-        "query_id": queries["id"].take(rows),
-        "item_id": items["id"].take(columns),
-        "block": items["block"].take(columns).cast(pa.int64()),
-        "score": score,
-    }
-    return pa.table(found).filter(score >= queries["floor"].to_numpy()[rows])
-
-
-def _take_maxima(scores: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Take each row's first finite maximum out of `scores`, `count` times; yield where they were.
-
-    Keeping the maximum of every strip of columns means that the matrix is read only once.
-    """
-    rows, width = np.arange(len(scores)), scores.shape[1]
-    strip_maxima = np.maximum.reduceat(scores, np.arange(0, width, _STRIP), axis=1)
-    for _ in range(count):
-        strip = strip_maxima.argmax(axis=1)
-        columns = np.minimum(strip[:, None] * _STRIP + np.arange(_STRIP), width - 1)
-        best = columns[rows, scores[rows[:, None], columns].argmax(axis=1)]
-        is_finite = scores[rows, best] > -np.inf
-        yield rows[is_finite], best[is_finite]
-        scores[rows, best] = -np.inf
-        strip_maxima[rows, strip] = scores[rows[:, None], columns].max(axis=1)

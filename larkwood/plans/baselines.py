@@ -36,8 +36,7 @@ def split_plays(spark: SparkSession, tables: str, output: str | None = None) ->
     """Store a repeatable random tenth of the pairs as side `test`, apart from side `train`."""
     side = F.when(held_out(PAIR), "test").otherwise("train")
     table = StoredTable(spark, output or scratch_path(spark, "split-plays"), partition_by=["side"])
-    table.replace(read_pairs(spark, tables).withColumn("side", side))
-    return table.read()
+    return table.replace(read_pairs(spark, tables).withColumn("side", side))
 
 
 def unplayed_candidates(spark: SparkSession, tables: str) -> DataFrame:

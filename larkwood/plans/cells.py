@@ -93,8 +93,8 @@ def index_categoricals(spark: SparkSession, tables: str) -> DataFrame:
     """The decoded features that count as categorical, and the index of each of their values."""
     complete = read_table(spark, tables, "cover_cells").where(all_present(FEATURES))
     decoded = decode_indicators(complete).where("soil >= 0")
-    indexes = profiles.category_indexes(decoded, DECODED_COVER.features, DECODED_COVER.max_categories)
-    return indexes.withColumnRenamed("rows", "cells")
+    features, most = DECODED_COVER.features, DECODED_COVER.max_categories
+    return profiles.category_indexes(decoded, features, most).withColumnRenamed("rows", "cells")
 
 
 INDEX_CATEGORICALS_SQL = f"""

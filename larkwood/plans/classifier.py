@@ -44,7 +44,11 @@ from larkwood.sources.tables import (
 _FOLDS = 5
 _DEPTHS = (5, 10, 20, 30)
 
-_ELEVATION = Problem("cell_id", tuple(name for name in FEATURES if name != "elevation"), "elevation")
+_ELEVATION = Problem(
+    key="cell_id",
+    features=tuple(name for name in FEATURES if name != "elevation"),
+    label="elevation",
+)
 _COVER_WITHOUT_AREA = replace(COVER, features=MEASURES + SOIL_INDICATORS)
 
 _LABELLED_SQL = f"""
@@ -98,7 +102,7 @@ _SOIL_BASELINE_SQL = f"""
     WITH cells AS ({_LABELLED_SQL}),
     counts AS (SELECT soil, cover_type, count(*) AS n FROM cells WHERE NOT is_test GROUP BY ALL),
     by_soil AS (
-        SELECT soil, first(cover_type ORDER BY n DESC, cover_type) AS best FROM counts GROUP BY ALL),
+        SELECT soil, first(cover_type ORDER BY n DESC, cover_type) AS best FROM counts GROUP BY 1),
     overall AS (SELECT cover_type FROM counts GROUP BY 1 ORDER BY sum(n) DESC, 1 LIMIT 1)
     SELECT cover_type AS actual, coalesce(best, (FROM overall)) AS predicted
     FROM cells LEFT JOIN by_soil USING (soil) WHERE is_test
@@ -153,7 +157,7 @@ def tree_predict(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forest_predict(spark: SparkSession, tables: str) -> DataFrame:
-    """The same under a random forest, so that training and test accuracy can be compared."""
+    """Each cell's prediction by a random forest, to compare training and test accuracy."""
     return _predict_both_sides(spark, tables, FOREST)
 
 
@@ -198,7 +202,8 @@ def elevation_regression(spark: SparkSession, tables: str) -> DataFrame:
     complete = read_table(spark, tables, "cover_cells").where(all_present(FEATURES))
     cells = arrange(complete, _ELEVATION).withColumn("is_test", _is_test())
     fit = partial(fit_trees, cells.where("NOT is_test"), _ELEVATION)
-    tree, forest = side_by_side(spark, [partial(fit, REGRESSION_TREE), partial(fit, REGRESSION_FOREST)])
+    fits = [partial(fit, REGRESSION_TREE), partial(fit, REGRESSION_FOREST)]
+    tree, forest = side_by_side(spark, fits)
     estimated = forest.predict(tree.predict(cells, "tree_estimate"), "forest_estimate")
     return estimated.select("cell_id", "is_test", "elevation", "tree_estimate", "forest_estimate")
 
@@ -232,7 +237,7 @@ def tree_depth_curve(spark: SparkSession, tables: str) -> DataFrame:
     outcomes = judge_nested_trees(cells, COVER, family, _is_test())
     return small_table(
         spark,
-        ((settings.max_depth, *sides, *outcome) for settings, outcome in outcomes),
+        ((settings.max_depth, *sides, *outcome) for settings, outcome in outcomes.items()),
         "max_depth int, train_cells bigint, test_cells bigint, leaves bigint, "
         "train_accuracy double, test_accuracy double",
     )

@@ -113,7 +113,7 @@ USER_ACTIVITY_SQL = f"""
 
 
 def top_artists(spark: SparkSession, tables: str, count: int = 100) -> DataFrame:
-    """The chart of artists by listeners and then plays, with spellings merged and names attached."""
+    """The chart of named artists by listeners and then plays, with their spellings merged."""
     totals = plays.artist_totals(read_corrected_pairs(spark, tables))
     order = ["listeners", "play_total", "artist_id"]
     chart = first_rows(totals, order, count, "place", ascending=False)
@@ -134,7 +134,8 @@ TOP_ARTISTS_SQL = f"""
 def play_matrix_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The size and sparsity of the user-by-artist matrix."""
     input_rows = read_table(spark, tables, "plays").select(F.count("*")).scalar()
-    return plays.matrix_summary(read_pairs(spark, tables)).select(input_rows.alias("input_rows"), "*")
+    summary = plays.matrix_summary(read_pairs(spark, tables))
+    return summary.select(input_rows.alias("input_rows"), "*")
 
 
 PLAY_MATRIX_SUMMARY_SQL = f"""

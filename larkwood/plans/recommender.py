@@ -70,11 +70,12 @@ def als_fold_in_users(spark: SparkSession, tables: str) -> DataFrame:
     factors = fit_recommender(read_pairs(spark, tables))
     arrivals = fold_in_users(factors, submitted_pairs(read_table(spark, tables, "submissions")))
     artists = factors.artists.table.selectExpr("'artist' AS kind", "artist_id AS id", "features")
-    return artists.unionByName(arrivals.selectExpr("'new_user' AS kind", "user_id AS id", "features"))
+    users = arrivals.selectExpr("'new_user' AS kind", "user_id AS id", "features")
+    return artists.unionByName(users)
 
 
 def recommend_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
-    """Five unplayed artists for everyone seen anywhere, each list from the best `source` at hand."""
+    """Five unplayed artists for everyone: from the model, by folding in, or by popularity."""
     plays, submissions = (read_table(spark, tables, name) for name in ("plays", "submissions"))
     return serve_everyone(fit_recommender(read_pairs(spark, tables)), plays, submissions)
 

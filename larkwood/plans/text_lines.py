@@ -59,7 +59,10 @@ READ_ALIAS_MAP_SQL = f"""
 
 def rejected_dump_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every malformed line of the dump, why it is rejected and whether it stops a strict load."""
-    rejected = (kind.rejects(read_table(spark, tables, name)) for name, kind in _DUMP_FORMATS.items())
+    rejected = (
+        line_format.rejects(read_table(spark, tables, name))
+        for name, line_format in _DUMP_FORMATS.items()
+    )
     return reduce(DataFrame.unionByName, rejected)
 
 
@@ -112,7 +115,8 @@ INFER_COVER_SCHEMA_SQL = rf"""
             WHEN field = '' THEN NULL
             WHEN {integer_sql("field")} IS NOT NULL THEN 1
             WHEN {integer_sql("field", "BIGINT")} IS NOT NULL THEN 2
-            WHEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 3
+            WHEN regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN 3
             ELSE 4 END AS width
         FROM fields)
     SELECT position::INTEGER AS position, {list(CELL_COLUMNS)}[position + 1] AS column_name,

@@ -11,6 +11,7 @@ has one writer at a time. Versions before the last full one are no longer read,
 is left to the owner's retention policy.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -25,6 +26,7 @@ from larkwood.sources import files
 _FULL = "full"
 _CHANGES = "changes"
 _SCHEMA = "_schema.json"
+_VERSION_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{_FULL}|{_CHANGES})-(?P<label>.*)")
 
 # CSV gets a header, keeps padding and line breaks, and tells null from empty text.
 _FORMAT_OPTIONS = {
@@ -70,17 +72,18 @@ class StoredTable:
         """Whether any write has completed."""
         return self.last_label() is not None
 
-    def replace(self, rows: DataFrame, label: str = "run") -> None:
-        """Make `rows` the whole content of the table."""
+    def replace(self, rows: DataFrame, label: str = "run") -> DataFrame:
+        """Make `rows` the whole content of the table, and return them as read back."""
         self._write(rows, _FULL, label)
+        return self.read()
 
     def merge(self, rows: DataFrame, label: str = "run") -> None:
         """Add `rows` in place of all stored rows with the same keys, writing only the changes."""
         versions = self._live_versions()
         if not versions:
-            self.replace(rows, label)
+            self._write(rows, _FULL, label)
         elif self.keys and len(versions) > self.compact_after:
-            self.replace(self._overlay(self.read(), rows), label)
+            self._write(self._overlay(self.read(), rows), _FULL, label)
         else:
             self._write(rows, _CHANGES, label)
 
@@ -129,16 +132,15 @@ class StoredTable:
 
     def _live_versions(self) -> list[_Version]:
         """The last full version and the changes after it."""
-        versions = []
-        for name in files.list_names(self.spark, self.path):
-            number, kind, label = name.split("-", 2)
-            versions.append(_Version(int(number), kind, label, f"{self.path}/{name}"))
+        versions = [
+            _Version(int(parts["number"]), parts["kind"], parts["label"], f"{self.path}/{name}")
+            for name in files.list_names(self.spark, self.path)
+            if (parts := _VERSION_NAME.fullmatch(name))
+        ]
         start = max((each.number for each in versions if each.kind == _FULL), default=0)
         return sorted(each for each in versions if each.number >= start)
 
 
 def store(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write the rows as the table at `path` and return them as read back from it."""
-    table = StoredTable(rows.sparkSession, path, file_format=file_format)
-    table.replace(rows)
-    return table.read()
+    return StoredTable(rows.sparkSession, path, file_format=file_format).replace(rows)

@@ -44,10 +44,11 @@ class CorrectionStream:
 
     def _create_missing_tables(self) -> None:
         if not self._spellings.exists():
-            counted = self._plays.dropna(subset=["artist_id", "play_count"]).groupBy("artist_id")
-            self._spellings.replace(
-                counted.agg(F.count("*").alias("play_rows"), F.sum("play_count").alias("play_total"))
+            counted = self._plays.dropna(subset=["artist_id", "play_count"])
+            as_spelt = counted.groupBy("artist_id").agg(
+                F.count("*").alias("play_rows"), F.sum("play_count").alias("play_total")
             )
+            self._spellings.replace(as_spelt)
         if not self._totals.exists():
             self._totals.replace(self._spellings.read())
         if not self._aliases.exists():

@@ -1,8 +1,10 @@
 """What the streaming jobs share: a landing folder as source, and restart-safe sinks."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -19,6 +21,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark skips, without notice, files that are a week older than the newest.
+_ANY_AGE = "36500d"
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,21 +49,40 @@ class Feed:
         """The folder's text files as a stream of `file` and `line`."""
         return self._reader(spark).text(self.folder).select(*file_and_line())
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str
+    ) -> StreamingQuery:
         """Start or resume a query on this feed."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = dict(_STATE_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = self.state_partitions
-        with session_settings(spark, settings):
+        # A query copies the session's settings as it starts, so they can be restored at once.
+        with _starting, session_settings(spark, settings):
             return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True
         )
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, where later rows with the same key are exact copies.
+
+    Streaming deduplication has no map-side step, so a flood of copies of one row would all reach
+    one task. Each task therefore first drops the copies within its own Arrow batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.cast(rows.schema).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def batch_label(batch_id: int) -> str:
     """The label under which a stored table remembers that it holds a batch."""
     return f"batch-{batch_id}"

@@ -13,7 +13,7 @@ from larkwood.functions.numbers import utc_date
 from larkwood.operators.listening.aliases import correct_artists
 from larkwood.operators.listening.plays import PAIR
 from larkwood.sources.stored import StoredTable
-from larkwood.streaming.feed import Feed, merge_into
+from larkwood.streaming.feed import Feed, first_sightings, merge_into
 
 _DAY_AND_ARTIST = ["play_day", "artist_id"]
 
@@ -44,8 +44,8 @@ class PlayCountStream(_RunningTotals):
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume counting the feed's submissions."""
         songs = feed.rows(self._spark, "submissions").dropna(subset=PAIR)
-        corrected = correct_artists(songs.dropDuplicates(["submission_id"]), self._aliases)
-        totals = corrected.groupBy(*PAIR).agg(
+        new_songs = first_sightings(songs.drop("received_at"), ["submission_id"])
+        totals = correct_artists(new_songs, self._aliases).groupBy(*PAIR).agg(
             F.count("*").alias("play_count"), F.max("played_at").alias("last_played_at")
         )
         return self._follow(totals, feed)
@@ -65,17 +65,13 @@ class DailyPlayStream(_RunningTotals):
         plain counts, and no state row grows with an artist's audience.
         """
         songs = feed.rows(self._spark, "submissions").dropna(subset=["artist_id", "played_at"])
-        facts = songs.select(
-            utc_date("played_at").alias("play_day"),
-            "artist_id",
-            (utc_date("received_at") > utc_date("played_at")).alias("is_late"),
-            F.expr("stack(2, true, submission_id, false, user_id) AS (is_song, id)"),
-        )
-        new_facts = facts.where("id IS NOT NULL").dropDuplicates([*_DAY_AND_ARTIST, "is_song", "id"])
-        is_song = F.col("is_song")
-        totals = new_facts.groupBy(*_DAY_AND_ARTIST).agg(
-            F.count_if(is_song).alias("songs"),
-            F.count_if(~is_song).alias("listeners"),
-            F.count_if(is_song & F.col("is_late")).alias("late_songs"),
+        day, fact = utc_date("played_at"), F.col("fact")
+        song = F.when(utc_date("received_at") > day, "late_song").otherwise("song")
+        both = F.stack(F.lit(2), song, "submission_id", F.lit("listener"), "user_id")
+        facts = songs.select(day.alias("play_day"), "artist_id", both.alias("fact", "id")).dropna()
+        totals = first_sightings(facts, facts.columns).groupBy(*_DAY_AND_ARTIST).agg(
+            F.count_if(fact != "listener").alias("songs"),
+            F.count_if(fact == "listener").alias("listeners"),
+            F.count_if(fact == "late_song").alias("late_songs"),
         )
         return self._follow(totals, feed)

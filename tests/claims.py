@@ -13,8 +13,9 @@ def same_rows(one: str, other: str) -> str:
 
 def full_lists(owner: str, item: str, owners: str, score: str = "score") -> list[str]:
     """Exactly the ids in `owners` have lists, each of five distinct items by falling score."""
+    ids = f"SELECT DISTINCT {owner} FROM"
     return [
-        same_rows(f"SELECT DISTINCT {owner} FROM result", f"SELECT DISTINCT {owner} FROM ({owners})"),
+        same_rows(f"{ids} result", f"{ids} ({owners})"),
         f"""
         SELECT bool_and(ranks = [1, 2, 3, 4, 5]), bool_and(items = 5),
                bool_and(scores = list_reverse_sort(scores))

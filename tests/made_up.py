@@ -78,12 +78,13 @@ def cell_values(count: int, seed: int = 2) -> list[list[int]]:
     """Sound cells whose cover type follows from elevation and soil, apart from some noise."""
     chance, cells = random.Random(seed), []
     for _ in range(count):
-        elevation, area, soil = chance.randint(2000, 3599), chance.randrange(4), chance.randrange(40)
+        elevation = chance.randint(2000, 3599)
+        area, soil = chance.randrange(4), chance.randrange(40)
         cover_type = 7 if elevation > 3200 else 1 if elevation > 2600 else 5 if soil % 3 else 2
         if chance.random() < 0.05:
             cover_type = chance.choice([1, 2, 3, 5, 7])
         measures = [elevation, *(chance.randint(0, 90) for _ in range(9))]
-        areas, soils = ([int(at == on) for at in range(size)] for on, size in ((area, 4), (soil, 40)))
+        areas, soils = [int(at == area) for at in range(4)], [int(at == soil) for at in range(40)]
         cells.append([*measures, *areas, *soils, cover_type])
     return cells
 
@@ -157,7 +158,8 @@ def _submissions() -> list[tuple]:
 def _cells() -> list[tuple]:
     cells = cell_values(120)
     damage = [(0, None), (1, 361), (1, 360), (2, -1), (3, -9999), (3, 0), (4, -50), (7, 256)]
-    damage += [(9, -1), (10, None), (11, 2), (12, 1), (20, 1), (30, None), (54, None), (54, 0), (54, 9)]
+    damage += [(9, -1), (10, None), (11, 2), (12, 1), (20, 1), (30, None)]
+    damage += [(54, None), (54, 0), (54, 9)]
     for cell, (position, value) in zip(cells, damage):
         cell[position] = value
     cells[30][10:54] = [0] * 44

@@ -49,11 +49,11 @@ def test_routing_cells_through_the_rules_gives_each_node_and_prediction(spark, c
             left = [cell for cell in here if VALUES[cell][FEATURES.index(feature)] <= threshold]
             reached |= {f"{path}/l": left, f"{path}/r": sorted(set(here) - set(left))}
     assert not reached
-    predicted = tree.predict(cells, probabilities=True).select("cell_id", "prediction", "probabilities")
+    predicted = tree.predict(cells, probabilities=True).drop(*FEATURES, LABEL)
     assert {cell: tuple(result) for cell, *result in rows_of(predicted)} == expected
 
 
-def test_a_stored_forest_scores_rows_without_a_label_and_skips_incomplete_ones(spark, cells, tmp_path):
+def test_a_stored_forest_needs_no_label_and_skips_incomplete_rows(spark, cells, tmp_path):
     forest = fit_trees(cells, COVER, TreeSettings(trees=3))
     forest.save(spark, str(tmp_path / "model"))
     loaded = TreeModel.load(spark, str(tmp_path / "model"))
@@ -79,7 +79,7 @@ def test_cutting_back_one_tree_equals_fitting_each_setting(spark, cells):
     limits = [(2, 0.0), (5, 0.0), (9, 0.0), (9, 0.025), (4, 0.3)]
     family = [TreeSettings(max_depth=depth, min_gain=gain) for depth, gain in limits]
     is_test = F.col("cell_id") % 4 == 0
-    outcomes = dict(tuning.judge_nested_trees(cells, COVER, family, is_test))
+    outcomes = tuning.judge_nested_trees(cells, COVER, family, is_test)
     assert len(set(outcomes.values())) > 3
     for settings in family:
         model = fit_trees(cells.where(~is_test), COVER, settings)
@@ -90,7 +90,18 @@ def test_cutting_back_one_tree_equals_fitting_each_setting(spark, cells):
 
 def test_trees_that_split_differently_are_not_nested(cells):
     with pytest.raises(ValueError, match="differ only"):
-        dict(tuning.judge_nested_trees(cells, COVER, [FIRST_TREE, TreeSettings("entropy")], F.lit(False)))
+        tuning.judge_nested_trees(cells, COVER, [FIRST_TREE, TreeSettings("entropy")], F.lit(False))
+
+
+def test_an_empty_side_has_no_accuracy_and_no_rows_give_no_model(cells):
+    def judge(is_held_out):
+        outcomes = tuning.judge_nested_trees(cells, COVER, [FIRST_TREE], F.lit(is_held_out))
+        return outcomes[FIRST_TREE]
+
+    assert judge(is_held_out=False).held_out_accuracy is None
+    assert judge(is_held_out=True) == (0, None, None)
+    with pytest.raises(ValueError, match="no rows"):
+        fit_trees(cells.limit(0), COVER, FIRST_TREE)
 
 
 def test_a_stopped_search_fits_only_what_is_unfinished(cells, tmp_path):
@@ -124,14 +135,15 @@ def test_categories_are_indexed_within_the_bins_and_unseen_ones_are_still_scored
     decoded = decode_indicators(cells)
     settings = TreeSettings(max_depth=4, max_bins=40)
     model = fit_trees(decoded, DECODED_COVER, settings)
-    assert model.predict(decoded.withColumn("soil", F.lit(77))).where("prediction IS NULL").isEmpty()
+    on_unseen_soil = model.predict(decoded.withColumn("soil", F.lit(77)))
+    assert on_unseen_soil.where("prediction IS NULL").isEmpty()
     with pytest.raises(ValueError, match="bins"):
         fit_trees(decoded, DECODED_COVER, replace(settings, max_bins=30))
 
     fitted = model.pipeline.stages[1].categoryMaps
-    indexes = profiles.category_indexes(decoded, DECODED_COVER.features, 40).drop("rows")
-    entries = [(DECODED_COVER.features[at], *entry) for at in fitted for entry in fitted[at].items()]
-    assert_rows(indexes, entries)
+    features = DECODED_COVER.features
+    entries = [(features[at], *entry) for at in fitted for entry in fitted[at].items()]
+    assert_rows(profiles.category_indexes(decoded, features, 40).drop("rows"), entries)
 
 
 def test_a_left_out_group_is_unknown_to_its_own_model(cells):
@@ -149,7 +161,7 @@ def test_class_report_equals_the_mllib_evaluator(cells, tree):
     predicted = tree.predict(cells)
     counts = metrics.confusion_counts(predicted, COVER, cells=F.lit(True))
     report = metrics.class_report(counts, "cells").first()
-    as_doubles = predicted.selectExpr(f"double({LABEL}) AS label", "double(prediction) AS prediction")
+    as_doubles = predicted.selectExpr(f"double({LABEL}) label", "double(prediction) prediction")
     for column, metric in (("accuracy", "accuracy"), ("weighted_f1", "f1")):
         expected = MulticlassClassificationEvaluator(metricName=metric).evaluate(as_doubles)
         assert report[column] == pytest.approx(expected)

@@ -30,8 +30,8 @@ def stored(spark, path: Path):
 
 
 def write_dump(folder: Path, play_lines):
-    contents = {"plays": play_lines, "artists": made_up.ARTIST_LINES, "aliases": made_up.ALIAS_LINES}
-    return [made_up.write_lines(folder / f"{name}.txt", lines) for name, lines in contents.items()]
+    files = {"plays": play_lines, "artists": made_up.ARTIST_LINES, "aliases": made_up.ALIAS_LINES}
+    return [made_up.write_lines(folder / f"{name}.txt", lines) for name, lines in files.items()]
 
 
 @pytest.fixture
@@ -54,7 +54,8 @@ def test_loading_a_dump_again_after_a_stop_leaves_the_same_rows(spark, tmp_path)
         music_dump.load_dump(spark, *paths, str(output))
     report = music_dump.load_dump(spark, *paths, str(output))
 
-    assert_rows(report, [("plays", 22, 16, 6, 4), ("artists", 14, 7, 7, 6), ("aliases", 14, 10, 3, 3)])
+    counts = [("plays", 22, 16, 6, 4), ("artists", 14, 7, 7, 6), ("aliases", 14, 10, 3, 3)]
+    assert_rows(report, counts)
     assert_rows(stored(spark, output / "aliases"), [(20, 10), (30, 20), (40, 40)])
     plays = [(1, 10, 5), (1, 10, 5), (1, 10, 3), (2, 7, 0), (2, 20, -4), (-(2**31), 2**31 - 1, 1)]
     assert_rows(stored(spark, output / "plays"), plays)
@@ -63,9 +64,10 @@ def test_loading_a_dump_again_after_a_stop_leaves_the_same_rows(spark, tmp_path)
     assert all(file.endswith("plays.txt") for _, file in rejected)
 
 
-def test_the_recommender_job_serves_the_busiest_users_and_writes_its_results(spark, taste_dump, tmp_path):
+def test_the_recommender_job_serves_the_busiest_users(spark, taste_dump, tmp_path):
     output = tmp_path / "out"
-    rows = rows_of(music.recommend_from_files(spark, *taste_dump, str(output), settings=SMALL_MODEL))
+    result = music.recommend_from_files(spark, *taste_dump, str(output), settings=SMALL_MODEL)
+    rows = rows_of(result)
     assert [row[:2] for row in rows] == [(user, rank) for user in range(5) for rank in range(1, 6)]
     styles = {(spelt % 3, {20: 10, 30: 20}.get(spelt, spelt)) for spelt in range(45)}
     assert {(user % 3, artist) for user, _, artist, *_ in rows} <= styles
@@ -81,10 +83,11 @@ def test_the_recommender_job_serves_the_busiest_users_and_writes_its_results(spa
 
 def test_the_spot_check_shows_history_beside_recommendations(spark, taste_dump, tmp_path):
     rows = rows_of(music.spot_check_from_files(spark, *taste_dump, str(tmp_path)))
-    played = sorted({artist for user, artist, _ in made_up.taste_pairs(users=150) if user == 1} | {10})
+    in_style = {artist for user, artist, _ in made_up.taste_pairs(users=150) if user == 1}
+    played = sorted(in_style | {10})
     history = [("history", position, 1, artist) for position, artist in enumerate(played, start=1)]
     assert [row[:4] for row in rows[:-5]] == history
-    assert [row[:3] for row in rows[-5:]] == [("recommended", position, 1) for position in range(1, 6)]
+    assert [row[:3] for row in rows[-5:]] == [("recommended", rank, 1) for rank in range(1, 6)]
     scores = [row[-1] for row in rows]
     assert scores == [None] * len(played) + sorted(scores[-5:], reverse=True)
     assert Factors.load(spark, str(tmp_path / "factors")).users.count == 151
@@ -118,7 +121,7 @@ def test_overlapping_and_interrupted_merges_count_each_song_once(spark, awkward_
 def test_a_refresh_replaces_whole_lists_of_active_users_or_nothing(spark, tmp_path):
     plays = small_table(spark, made_up.taste_pairs(), SCHEMAS["plays"])
     songs = [(1, 0, 1), (1, 0, 1), (2, 900, 4), (3, 5, None), (4, None, 4)]
-    submissions = small_table(spark, songs, "submission_id bigint, user_id bigint, artist_id bigint")
+    submissions = small_table(spark, songs, "submission_id long, user_id long, artist_id long")
     lists = list_store.ListStore(spark, str(tmp_path), SMALL_MODEL)
     lists.create(plays)
     first = rows_of(lists.read())
@@ -167,11 +170,12 @@ def test_the_first_tree_report_follows_from_its_own_confusion_matrix(spark, cell
     assert accuracy == pytest.approx(hits.total() / train.total())
     assert weighted_f1 == pytest.approx(f1_mass / train.total())
     assert by_chance == pytest.approx(matches / train.total() / test.total())
-    assert stored(spark, tmp_path / "rules").where("path = 'root'").first()["cells"] == train.total()
-    assert stored(spark, tmp_path / "importances").where("place = 1").first()["feature"] == "elevation"
+    rules, importances = (stored(spark, tmp_path / name) for name in ("rules", "importances"))
+    assert rules.where("path = 'root'").first()["cells"] == train.total()
+    assert importances.where("place = 1").first()["feature"] == "elevation"
 
 
-def test_the_classifier_job_predicts_each_line_without_training_on_test_lines(spark, cell_file, tmp_path):
+def test_the_classifier_job_predicts_lines_it_was_not_trained_on(spark, cell_file, tmp_path):
     grid, forest = [TreeSettings(max_depth=1), TreeSettings(max_depth=4)], TreeSettings(trees=5)
     with calls_to(cover, "fit_trees") as forests, calls_to(tuning, "fit_trees") as trees:
         result = cover.classify_from_file(spark, cell_file, str(tmp_path), grid, forest)

@@ -18,12 +18,14 @@ from tests.claims import full_lists, same_rows
 from tests.comparing import assert_holds, run_queries
 from tests.test_sql_agreement import STATED
 
-PAIRS, CORRECTED, SUBMITTED = (f"({sql})" for sql in (PAIRS_SQL, CORRECTED_PAIRS_SQL, SUBMITTED_PAIRS_SQL))
+PAIRS = f"({PAIRS_SQL})"
+CORRECTED = f"({CORRECTED_PAIRS_SQL})"
+SUBMITTED = f"({SUBMITTED_PAIRS_SQL})"
 CHART = f"(SELECT artist_id, count(*) AS listeners FROM {PAIRS} GROUP BY ALL)"
 HAS_USER = f"user_id IN (SELECT user_id FROM {PAIRS})"
 HAS_ARTIST = f"artist_id IN (SELECT artist_id FROM {PAIRS})"
 POSITIVES = f"(FROM {SUBMITTED} WHERE {HAS_USER} AND {HAS_ARTIST})"
-EVERYONE = "FROM (SELECT user_id FROM plays UNION SELECT user_id FROM submissions) WHERE user_id NOTNULL"
+EVERYONE = "FROM (FROM plays UNION ALL BY NAME FROM submissions) WHERE user_id NOTNULL"
 TRAINABLE = f"(FROM ({LISTED_CELLS_SQL}) WHERE is_complete AND cover_type BETWEEN 1 AND 7)"
 TEST_CELLS = f"(SELECT count(*) FROM {TRAINABLE} WHERE cell_id % 10 = 0)"
 
@@ -56,7 +58,8 @@ SAMPLES_AND_SKETCHES = {
     "sample_negatives": [
         f"SELECT count(play_count) = 0, bool_and({HAS_ARTIST}) FROM {beside(PAIRS)}",
         f"""
-        SELECT bool_and(draws = owned OR (draws < owned AND 5 * owned > (SELECT count(*) FROM {CHART})))
+        SELECT bool_and(draws = owned
+                        OR (draws < owned AND 5 * owned > (SELECT count(*) FROM {CHART})))
         FROM (SELECT user_id, count(*) AS owned FROM {PAIRS} GROUP BY ALL) p,
              (SELECT count(*) AS draws FROM result WHERE user_id = p.user_id)
         """,
@@ -85,7 +88,8 @@ SAMPLES_AND_SKETCHES = {
     ],
     "play_count_quantiles_approx": [
         f"""
-        SELECT bool_and(n = play_rows), max(below) <= {share} + 0.005, min(through) >= {share} - 0.005
+        SELECT bool_and(n = play_rows), max(below) <= {share} + 0.005,
+               min(through) >= {share} - 0.005
         FROM (SELECT play_rows, count(*) AS n, avg((play_count < {name})::INTEGER) AS below,
                      avg((play_count <= {name})::INTEGER) AS through
               FROM plays JOIN result USING (artist_id) WHERE play_count > 0
@@ -95,7 +99,8 @@ SAMPLES_AND_SKETCHES = {
     ],
     "cover_quantiles_approx": [
         f"""
-        SELECT count(*) = 630, max(below - decile / 10) <= 0.005, min(through - decile / 10) >= -0.005
+        SELECT count(*) = 630, max(below - decile / 10) <= 0.005,
+               min(through - decile / 10) >= -0.005
         FROM (SELECT decile, avg((seen < value)::INTEGER) AS below,
                      avg((seen <= value)::INTEGER) AS through
               FROM (UNPIVOT cover_cells ON {", ".join(MEASURES)} INTO NAME measure VALUE seen)
@@ -108,8 +113,21 @@ RECOMMENDERS = {
     "als_factors": [
         same_rows(
             "SELECT kind, id, len(features) FROM result",
-            f"SELECT 'user', user_id, 40 FROM {PAIRS} UNION SELECT 'artist', artist_id, 40 FROM {PAIRS}",
-        )
+            f"""SELECT 'user', user_id, 40 FROM {PAIRS} UNION
+                SELECT 'artist', artist_id, 40 FROM {PAIRS}""",
+        ),
+        f"""
+        WITH scores AS (
+            SELECT u.id AS user_id, a.id AS artist_id, list_dot_product(u.features, a.features) AS s
+            FROM result u, result a WHERE u.kind = 'user' AND a.kind = 'artist'),
+        ranked AS (
+            SELECT user_id, play_count ISNULL AS is_new,
+                   count_if(is_new) OVER (own ORDER BY s) / count_if(is_new) OVER own AS beaten
+            FROM scores LEFT JOIN {PAIRS} USING (user_id, artist_id)
+            WINDOW own AS (PARTITION BY user_id))
+        SELECT avg(auc) > 0.93
+        FROM (SELECT avg(beaten) AS auc FROM ranked WHERE NOT is_new GROUP BY user_id)
+        """,
     ],
     "als_score_pairs": [
         same_rows(
@@ -146,8 +164,10 @@ RECOMMENDERS = {
     ],
     "recommend_with_fallback": [
         *full_lists("user_id", "artist_id", EVERYONE, score="-rank"),
-        f"""SELECT count(play_count) + count(songs) = 0, count(DISTINCT source) = 3,
-                   bool_and((source = 'model') = ({HAS_USER}))
+        f"""SELECT count(play_count) + count(songs) = 0, bool_and(source = CASE
+                WHEN {HAS_USER} THEN 'model'
+                WHEN user_id IN (SELECT user_id FROM {SUBMITTED} WHERE {HAS_ARTIST}) THEN 'fold_in'
+                ELSE 'popularity' END)
             FROM {beside(PAIRS)} LEFT JOIN {SUBMITTED} USING (user_id, artist_id)""",
     ],
     "als_similar_artists": [
@@ -164,7 +184,8 @@ RECOMMENDERS = {
         same_rows(
             "SELECT kind, id, len(features) FROM result",
             f"""SELECT 'artist', artist_id, 40 FROM {PAIRS} UNION
-                SELECT 'new_user', user_id, 40 FROM {SUBMITTED} WHERE {HAS_ARTIST} AND NOT {HAS_USER}""",
+                SELECT 'new_user', user_id, 40 FROM {SUBMITTED}
+                WHERE {HAS_ARTIST} AND NOT {HAS_USER}""",
         )
     ],
     "refresh_recommendations": [
@@ -191,18 +212,22 @@ RECOMMENDERS = {
             FROM result"""
     ],
     "als_cross_validate": [
-        f"""SELECT count(*) = 5, sum(test_pairs) = (SELECT count(*) FROM {PAIRS}), min(mean_auc) > 0.88,
-                   bool_and(test_pairs / total_pairs BETWEEN 0.19 AND 0.21)
+        f"""SELECT count(*) = 5, sum(test_pairs) = (SELECT count(*) FROM {PAIRS}),
+                   min(mean_auc) > 0.88, bool_and(test_pairs / total_pairs BETWEEN 0.19 AND 0.21)
             FROM result"""
     ],
     "als_train_to_convergence": [
-        """SELECT bool_and(is_last = coalesce(loss > 0.99 * earlier, false)), bool_and(loss <= earlier)
+        """SELECT bool_and(is_last = coalesce(loss > 0.99 * earlier, false)),
+                  bool_and(loss <= earlier)
            FROM (SELECT *, lag(loss) OVER (ORDER BY iteration) AS earlier FROM result)"""
     ],
 }
 
 CLASSIFIERS = {
-    "tree_predict": [*predictions(0.7, 0.7), "SELECT count(DISTINCT probabilities) <= 32 FROM result"],
+    "tree_predict": [
+        *predictions(0.7, 0.7),
+        "SELECT count(DISTINCT probabilities) <= 32 FROM result",
+    ],
     "forest_predict": predictions(0.88, 0.77),
     "tree_class_metrics": [
         f"SELECT count(*) = 7, sum(actual_cells) = {TEST_CELLS}, min(accuracy) > 0.75 FROM result"

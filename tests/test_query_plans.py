@@ -46,5 +46,6 @@ def test_wide_cell_queries_generate_code_that_gets_compiled(spark, awkward_table
 
 def test_pairing_users_with_artists_takes_only_equi_joins(spark, awkward_tables, explain):
     vectors = spark.range(10).withColumn("features", F.array(F.col("id") / 2))
-    for rows in (top_scores(vectors, vectors, 5), baselines.unplayed_candidates(spark, awkward_tables)):
+    candidates = baselines.unplayed_candidates(spark, awkward_tables)
+    for rows in (top_scores(vectors, vectors, 5), candidates):
         assert not re.search("Cartesian|NestedLoop|SinglePartition", explain(rows))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larkwood.jobs.convergence import train_to_convergence
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import HalfStep
+from larkwood.operators.recommender.serving import serve_everyone
 from larkwood.operators.recommender.settings import AlsSettings
 from larkwood.operators.recommender.training import PlayMatrix, fit_recommender, fold_in_users
 from larkwood.sources.literals import small_table
@@ -90,12 +91,30 @@ def test_folding_in_solves_for_new_users_only(spark, any_limits):
         assert vector == pytest.approx(best_user_vector(user, pairs, artists, SETTINGS), rel=1e-5)
 
 
+def test_everyone_is_served_from_the_best_source_at_hand(spark):
+    factors = Factors(
+        small_table(spark, [(1, [1.0, 0.0])], "user_id bigint, features array<float>"),
+        small_table(
+            spark,
+            [(10, [1.0, 0.0]), (11, [0.9, 0.0]), (20, [0.0, 1.0]), (21, [0.0, 0.9])],
+            "artist_id bigint, features array<float>",
+        ),
+    )
+    plays = small_table(spark, [(1, 10, 5), (1, 20, 1), (4, 10, 0), (None, 10, 1)], PLAYS)
+    songs = [(1, 2, 20), (2, 3, 999), (3, 5, None)]
+    submissions = small_table(spark, songs, "submission_id long, user_id long, artist_id long")
+    lists = serve_everyone(factors, plays, submissions, 1, replace(SETTINGS, rank=2))
+    generic = [(user, 1, 20, "popularity") for user in (3, 4, 5)]
+    assert_rows(lists, [(1, 1, 11, "model"), (2, 1, 21, "fold_in"), *generic])
+
+
 def test_training_resumes_after_a_stop_and_reports_the_true_loss(spark, tmp_path):
     pairs = [*PAIRS, (6, 1, made_up.HUGE_COUNT)]
     settings, tolerance = replace(SETTINGS, iterations=20), 0.1
 
     def train():
-        return train_to_convergence(small_table(spark, pairs, PLAYS), str(tmp_path), settings, tolerance)
+        table = small_table(spark, pairs, PLAYS)
+        return train_to_convergence(table, str(tmp_path), settings, tolerance)
 
     with calls_to(HalfStep, "solve", stop_at=4), pytest.raises(Stopped):
         train()

@@ -29,10 +29,11 @@ def test_lookup_equals_a_plain_join(spark, any_limits, how):
     assert_rows(Lookup(table).join(rows, "key", how), rows_of(rows.join(table, "key", how)))
 
 
-def test_lookup_counts_text_towards_the_broadcast_limit(spark):
+def test_lookup_counts_text_towards_the_broadcast_limit(spark, capsys):
     def is_broadcast(length):
         table = spark.range(3).withColumn("text", F.repeat(F.lit("x"), length))
-        return "_salt" not in Lookup(table).join(spark.range(5), "id")._jdf.queryExecution().toString()
+        Lookup(table).join(spark.range(5), "id").explain()
+        return "BroadcastHashJoin" in capsys.readouterr().out
 
     with session_settings(spark, {"spark.larkwood.broadcastBytes": 1000}):
         assert is_broadcast(10)
@@ -48,7 +49,7 @@ def test_a_large_lookup_spreads_identical_hot_rows(spark, cramped):
 
 def test_running_sums_equal_plain_accumulation(spark, any_limits):
     chance = random.Random(0)
-    groups = {key: [chance.randint(-5, 9) for _ in range(size)] for key, size in enumerate([90, 1, 13, 5])}
+    groups = {key: chance.choices(range(-5, 10), k=size) for key, size in enumerate([90, 1, 13, 5])}
     data = [(key, -at, value) for key, values in groups.items() for at, value in enumerate(values)]
     summed = by_group_size(
         small_table(spark, data, "key int, at int, value int"),
@@ -79,14 +80,15 @@ def test_group_code_sees_each_group_whole_and_in_order_but_in_bounded_chunks(spa
     def describe(key, chunks):
         parts = [chunk["value"] for chunk in chunks]
         if key != "silent":
-            yield {"text": [",".join(map(str, np.concatenate(parts)))], "most": [max(map(len, parts))]}
+            text = ",".join(map(str, np.concatenate(parts)))
+            yield {"text": [text], "most": [max(map(len, parts))]}
         yield {"text": [], "most": []}
 
     data = [("hot", value) for value in range(25)] + [(None, 1), ("silent", 2)]
     rows = small_table(spark, data, "key string, value int")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        described = flat_map_groups(rows, "key", [F.desc("value")], describe, "text string, most int")
-        assert_rows(described, [("hot", ",".join(map(str, range(24, -1, -1))), 4), (None, "1", 1)])
+        seen = flat_map_groups(rows, "key", [F.desc("value")], describe, "text string, most int")
+        assert_rows(seen, [("hot", ",".join(map(str, range(24, -1, -1))), 4), (None, "1", 1)])
 
 
 def test_row_code_may_return_nothing(spark):

@@ -4,7 +4,6 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from larkwood.sources import files
 from larkwood.sources.literals import small_table
@@ -45,7 +44,7 @@ def test_a_table_without_keys_appends_and_can_be_replaced(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(3))
-    failing = spark.range(100).where(F.when(F.col("id") == 99, F.raise_error("stop")).otherwise(True))
+    failing = spark.range(100).where("if(id = 99, raise_error('stop'), true)")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert_rows(table.read(), [(0,), (1,), (2,)])

@@ -41,7 +41,7 @@ def test_play_lines_keep_repeats_and_counts_of_any_sign(spark):
 
 
 def test_artist_names_lose_only_spaces_and_control_characters_at_their_ends(spark):
-    texts = ["10\t Blue Anvil \t", "11\tA\tB", "12\t", "13\t\x00\u00a0x\u3000\x1f", "14 \tPadded id"]
+    texts = ["10\t Blue Anvil \t", "11\tA\tB", "12\t", "13\t\x00\u00a0x\u3000\x1f", "14 \tPadded"]
     assert_rows(
         ARTIST_LINES.parse(lines(spark, *texts)),
         [(10, "Blue Anvil"), (11, "A\tB"), (12, ""), (13, "\u00a0x\u3000")],

@@ -1,12 +1,17 @@
 """Searches and label comparisons against scoring every combination in NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from larkwood.functions.vectors import from_matrix
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.vectors import search
 from larkwood.operators.vectors.blocks import cut_into_blocks
 from larkwood.operators.vectors.label_ranks import label_comparisons
+from larkwood.operators.vectors.maxima import best_in_tile
 from larkwood.sources.literals import small_table
 from tests.comparing import assert_rows, rows_of
 
@@ -40,6 +45,33 @@ def best_by_brute_force(queries, items, count, barred=frozenset()):
         yield from ((query, rank, item, scores[item]) for rank, item in enumerate(best, start=1))
 
 
+@settings(deadline=None)
+@given(
+    seed=st.integers(0, 10**6),
+    item_count=st.integers(1, 1200),
+    count=st.integers(1, 7),
+    scale=st.sampled_from([1e-30, 1.0, 1e30]),
+    jitter=st.sampled_from([0.0, 1e-9, 1.0]),
+)
+def test_screening_a_tile_never_loses_a_best_item(seed, item_count, count, scale, jitter):
+    """The items tie exactly, differ by less than single precision can tell, or differ widely."""
+    chance = np.random.default_rng(seed)
+    queries = chance.normal(size=(9, 6)) * chance.integers(2, size=(9, 1))
+    items = chance.normal(size=(20, 6))[chance.integers(20, size=item_count)]
+    items = (items + jitter * chance.normal(size=items.shape)) * scale
+    is_barred = chance.random((9, item_count)) < chance.choice([0, 0.5, 1], size=(9, 1))
+    floors = np.where(chance.random(9) < 0.5, -np.inf, all_scores(queries, items).max(axis=1))
+    left = {"features": from_matrix(queries), "barred": list(map(np.flatnonzero, is_barred))}
+    right = {"features": from_matrix(items), "block": np.zeros(item_count, int)}
+    found = best_in_tile(
+        pa.table(left | {"id": np.arange(9), "floor": floors}),
+        pa.table(right | {"id": np.arange(item_count)}).take(chance.permutation(item_count)),
+        count,
+    )
+    best = best_by_brute_force(queries, items, count, set(zip(*is_barred.nonzero())))
+    assert_rows(found, [(q, item, 0, score) for q, _, item, score in best if score >= floors[q]])
+
+
 def test_exact_search_with_ties_zero_vectors_and_barred_items(spark, any_limits):
     queries, items = awkward(70, seed=1), awkward(300, seed=2)
     barred = {(0, item) for item in range(300)} | {(2, item) for item in range(3, 300)}
@@ -66,7 +98,7 @@ def test_lists_are_short_only_for_lack_of_items(spark, find, query_count, item_c
 def test_block_bounds_hold_and_rule_out_most_blocks_of_clustered_vectors(spark, cramped):
     queries, items = clustered(50, seed=7), clustered(600, seed=8)
     blocked, rings = cut_into_blocks(vectors(spark, items), cells=18)
-    homes = np.searchsorted(rings.block, [home for _, home in rows_of(blocked.select("id", "block"))])
+    homes = np.searchsorted(rings.block, blocked.toArrow().sort_by("id")["block"])
     scores, bounds = all_scores(queries, items), rings.highest_scores(queries)
     assert rings.size.max() <= 24
     assert (scores <= bounds[:, homes]).all()
@@ -77,7 +109,8 @@ def test_block_bounds_hold_and_rule_out_most_blocks_of_clustered_vectors(spark,
 def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, spread):
     queries, items = clustered(600, 9, spread, width=32), clustered(500, 10, spread, width=32)
     scores = all_scores(queries, items)
-    found = rows_of(search.approximate_top_scores(vectors(spark, queries), vectors(spark, items), 5))
+    lists = search.approximate_top_scores(vectors(spark, queries), vectors(spark, items), 5)
+    found = rows_of(lists)
     assert len({(query, item) for query, _, item, _ in found}) == len(found) == 3000
     assert all(score == scores[query, item] for query, _, item, score in found)
     fifth_best = np.sort(scores)[:, -5]
@@ -89,7 +122,8 @@ def test_similar_artists_are_nearest_by_cosine_and_never_themselves(spark):
     factors = Factors(vectors(spark, artists[:0], "user_id"), vectors(spark, artists, "artist_id"))
     directions = artists / np.maximum(np.linalg.norm(artists, axis=1, keepdims=True), 1e-300)
     themselves = {(artist, artist) for artist in range(41)}
-    assert_rows(factors.similar_artists(), best_by_brute_force(directions, directions, 5, themselves))
+    nearest = best_by_brute_force(directions, directions, 5, themselves)
+    assert_rows(factors.similar_artists(), nearest)
 
 
 def test_label_comparisons_equal_comparing_every_two_items(spark, any_limits):
