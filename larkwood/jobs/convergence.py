@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import Alternation, total_loss
 from larkwood.operators.recommender.settings import UNTUNED, AlsSettings
+from larkwood.operators.relational.lookup import Lookup
 from larkwood.sources.literals import small_table
 from larkwood.sources.progress import Progress
-from larkwood.sources.scratch import materialize
 from larkwood.sources.stored import StoredTable
 
 _UP_TO_TWENTY = replace(UNTUNED, iterations=20)
@@ -25,18 +25,18 @@ def train_to_convergence(
     in double precision. Returns `iteration`, `loss` and `is_last`.
     """
     spark = pairs.sparkSession
-    pairs = materialize(pairs)
-    # The iteration limit is no part of the fingerprint, so raising it extends an earlier run.
-    progress = Progress(f"{output}/progress", pairs, replace(settings, iterations=1))
     alternation = Alternation(pairs, settings)
+    # The iteration limit is no part of the fingerprint, so raising it extends an earlier run.
+    progress = Progress(f"{output}/progress", alternation.pairs, replace(settings, iterations=1))
 
     def vectors(side: str, iteration: int) -> StoredTable:
         return StoredTable(spark, f"{progress.folder}/iteration-{iteration}/{side}")
 
     def iterate(number: int) -> dict:
-        start = vectors("users", number - 1).read() if number > 1 else alternation.random_users()
+        earlier = vectors("users", number - 1)
+        start = Lookup(earlier.read()) if number > 1 else alternation.random_users()
         artists = vectors("artists", number).replace(alternation.for_artists.solve(start))
-        users = vectors("users", number).replace(alternation.for_users.solve(artists))
+        users = vectors("users", number).replace(alternation.for_users.solve(Lookup(artists)))
         return progress.record(f"iteration-{number}", {"loss": total_loss(users, artists)})
 
     losses = []

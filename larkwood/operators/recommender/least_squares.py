@@ -1,7 +1,7 @@
 """One half of an ALS iteration: the best vectors for one side, given those of the other.
 
 MLlib's ALS cannot start from given vectors, report its loss or split a hot id. This step can, and
-serves for folding in new users, for resumable training and for very skewed play counts.
+serves for folding in new users, for resumable training and for play counts beyond MLlib's limits.
 
 An id's normal equations are a sum over its pairs. Pairs are arranged in blocks once; each solve
 then sends a given vector to every block that needs it, and a task builds and solves the block's
@@ -14,30 +14,38 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from larkwood.functions.chance import random_share
 from larkwood.functions.numbers import sum_or_zero
-from larkwood.functions.vectors import to_matrix
+from larkwood.functions.vectors import from_matrix, to_matrix
 from larkwood.limits import GROUP_ROWS, task_count
+from larkwood.operators.listening.plays import PAIR
 from larkwood.operators.recommender.settings import AlsSettings
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.vectors.sums import gram_matrix, sum_vectors
+from larkwood.session import side_by_side
 from larkwood.sources.scratch import materialize
 
 _LEAST_PAIRS_PER_BLOCK = 25_000
-_MOST_PAIRS_PER_BLOCK = 1_000_000
+_MOST_PAIRS_PER_BLOCK = 500_000
+_IDS_AT_ONCE = 1024
 
 # A solved id has no `terms`; the share of a split id has nothing else.
-_SOLUTION = "id bigint, features array<double>, misfit double, penalty double, terms array<double>"
+_SOLUTION = "id bigint, features array<double>, misfit double, penalty double"
+_SOLUTION_OR_SHARE = f"{_SOLUTION}, terms array<double>"
+
+
+def stored_pairs(plays: DataFrame) -> DataFrame:
+    """One row per pair: its summed `play_count`, and its `copies`, which all count in the loss."""
+    totals = [F.sum("play_count").alias("play_count"), F.count("*").alias("copies")]
+    return materialize(plays.groupBy(*PAIR).agg(*totals))
 
 
 class HalfStep:
     """Solves for the vectors of the column `solved` from those of the column `given`."""
 
     def __init__(self, pairs: DataFrame, solved: str, given: str, settings: AlsSettings):
-        """`pairs` is read several times, so it should be stored."""
+        """`pairs` comes from `stored_pairs`."""
         spark = pairs.sparkSession
         self._solved, self._given, self._settings = pairs.schema[solved], given, settings
         self._blocks = task_count(
@@ -51,42 +59,40 @@ class HalfStep:
         block = F.pmod(F.hash(solved) + share, F.lit(self._blocks)).cast("int")
         entry = F.struct(
             F.col(solved).cast("long").alias("id"),
-            F.col("play_count").cast("double").alias("plays"),
             F.col("shares").isNotNull().alias("is_split"),
+            "play_count",
+            "copies",
         )
         grouped = hot.join(pairs, solved, "left").groupBy(block.alias("block"), given)
         self._links = materialize(grouped.agg(F.collect_list(entry).alias("entries")))
 
-    def solve(self, vectors: DataFrame) -> DataFrame:
+    def solve(self, vectors: Lookup) -> DataFrame:
         """Each id's `features` and its shares of the loss, `misfit` and `penalty`.
 
-        `vectors` holds the given side's `features` and is read twice. Pairs without one count
-        for nothing.
+        `vectors` holds the given side's `features`. Pairs without one count for nothing.
         """
         settings = self._settings
-        gram = gram_matrix(vectors, "features", settings.rank)
-        schema = to_arrow_schema(StructType.fromDDL(_SOLUTION))
+        gram = gram_matrix(vectors.table, "features", settings.rank)
 
         def solve_block(links: pa.Table) -> pa.Table:
-            rows = [
-                {"id": owner} | ({"terms": terms} if is_split else _minimum(terms, gram, settings))
-                for owner, is_split, terms in _terms_per_id(links, settings.alpha)
-            ]
-            return pa.Table.from_pylist(rows, schema)
+            parts = []
+            for ids, is_split, terms in _terms_per_id(links, settings.alpha):
+                parts.append(_minima(ids[~is_split], terms[~is_split], gram, settings))
+                parts.append(pa.table({"id": ids[is_split], "terms": from_matrix(terms[is_split])}))
+            return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
         def solve_summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                summed = zip(batch["id"].to_pylist(), to_matrix(batch["terms"]))
-                rows = [{"id": owner} | _minimum(terms, gram, settings) for owner, terms in summed]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                ids, terms = batch["id"].to_numpy(), to_matrix(batch["terms"])
+                yield from _minima(ids, terms, gram, settings).to_batches()
 
-        linked = self._links.join(vectors.select(self._given, "features"), self._given)
+        linked = vectors.join(self._links, self._given).select("block", "entries", "features")
         blocks = linked.repartitionById(self._blocks, "block").groupBy("block")
-        found = blocks.applyInArrow(solve_block, _SOLUTION)
+        found = blocks.applyInArrow(solve_block, _SOLUTION_OR_SHARE)
         if self._has_split_ids:
             found = materialize(found)
             split = sum_vectors(found, "id", "terms").mapInArrow(solve_summed, _SOLUTION)
-            found = found.where("terms IS NULL").unionByName(split)
+            found = found.where("terms IS NULL").drop("terms").unionByName(split)
         owner = F.col("id").cast(self._solved.dataType).alias(self._solved.name)
         return found.select(owner, "features", "misfit", "penalty")
 
@@ -94,26 +100,31 @@ class HalfStep:
 class Alternation:
     """Both half steps of ALS. An iteration solves for all artists and then for all users."""
 
-    def __init__(self, pairs: DataFrame, settings: AlsSettings):
-        self._pairs, self._settings = pairs, settings
-        self.for_artists = HalfStep(pairs, "artist_id", "user_id", settings)
-        self.for_users = HalfStep(pairs, "user_id", "artist_id", settings)
+    def __init__(self, plays: DataFrame, settings: AlsSettings):
+        self.pairs, self._settings = stored_pairs(plays), settings
+        self.for_artists, self.for_users = side_by_side(
+            plays.sparkSession,
+            [
+                lambda: HalfStep(self.pairs, "artist_id", "user_id", settings),
+                lambda: HalfStep(self.pairs, "user_id", "artist_id", settings),
+            ],
+        )
 
-    def random_users(self) -> DataFrame:
+    def random_users(self) -> Lookup:
         """Random user vectors of about unit length to start from."""
         rank, seed = self._settings.rank, self._settings.seed
         draws = (random_share("start", ["user_id", F.lit(index)], seed) for index in range(rank))
         features = F.array(*((draw - 0.5) * (12 / rank) ** 0.5 for draw in draws))
-        users = self._pairs.select("user_id").distinct()
-        return materialize(users.withColumn("features", features))
+        users = self.pairs.select("user_id").distinct()
+        return Lookup(users.withColumn("features", features))
 
     def fit(self) -> tuple[DataFrame, DataFrame]:
         """The user and the artist vectors after all iterations."""
         users, artists = self.random_users(), None
         for _ in range(self._settings.iterations):
-            artists = materialize(self.for_artists.solve(users))
-            users = materialize(self.for_users.solve(artists))
-        return users, artists
+            artists = Lookup(self.for_artists.solve(users))
+            users = Lookup(self.for_users.solve(artists))
+        return users.table, artists.table
 
 
 def total_loss(users: DataFrame, artists: DataFrame) -> float:
@@ -122,31 +133,41 @@ def total_loss(users: DataFrame, artists: DataFrame) -> float:
     return shares.agg(sum_or_zero("loss")).first()[0]
 
 
-def _terms_per_id(links: pa.Table, alpha: float) -> Iterator[tuple[int, bool, np.ndarray]]:
-    """For each id of a block, the sums over its pairs that `_minimum` needs, as one vector."""
+def _terms_per_id(links: pa.Table, alpha: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of a block's ids, whether each is split, and its sums for `_minima` as one row.
+
+    Ids with equally many pairs form a batch, so that their sums are one stacked matrix product.
+    """
     vectors = to_matrix(links["features"])
     lists = links["entries"].combine_chunks()
     partner = lists.value_parent_indices().to_numpy()
-    ids, plays, is_split = (
+    ids, is_split, plays, copies = (
         field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()
     )
-    order = np.argsort(ids, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(ids[order])) + 1):
-        partners, boost = vectors[partner[own]], alpha * plays[own]
-        outer, pull = (partners.T * boost) @ partners, (1 + boost) @ partners
-        terms = np.concatenate([outer.ravel(), pull, [len(own), len(own) + boost.sum()]])
-        yield ids[own[0]], is_split[own[0]], terms
-
-
-def _minimum(terms: np.ndarray, gram: np.ndarray, settings: AlsSettings) -> dict:
-    """Minimise one id's loss: `x'(gram + outer)x - 2 pull'x + confidence + ridge x'x`."""
+    by_id = np.argsort(ids, kind="stable")
+    _, starts, sizes = np.unique(ids[by_id], return_index=True, return_counts=True)
+    for size in np.unique(sizes):
+        alike = starts[sizes == size]
+        for batch in np.split(alike, range(_IDS_AT_ONCE, len(alike), _IDS_AT_ONCE)):
+            own = by_id[batch[:, None] + np.arange(size)]
+            partners, boost = vectors[partner[own]], alpha * plays[own]
+            confidence = copies[own] + boost
+            outer = (partners.mT * boost[:, None]) @ partners
+            pull = np.einsum("ip,ipr->ir", confidence, partners)
+            terms = [outer.reshape(len(own), -1), pull, copies[own].sum(1), confidence.sum(1)]
+            yield ids[own[:, 0]], is_split[own[:, 0]], np.column_stack(terms)
+
+
+def _minima(
+    ids: np.ndarray, terms: np.ndarray, gram: np.ndarray, settings: AlsSettings
+) -> pa.Table:
+    """Minimise each id's loss: `x'(gram + outer)x - 2 pull'x + confidence + ridge x'x`."""
     rank = settings.rank
-    outer, pull = terms[: rank * rank].reshape(rank, rank), terms[rank * rank : -2]
-    pair_count, confidence = terms[-2:]
-    curvature, ridge = gram + outer, settings.regularisation * pair_count
-    best = np.linalg.solve(curvature + ridge * np.eye(rank), pull)
-    return {
-        "features": best,
-        "misfit": best @ (curvature @ best - 2 * pull) + confidence,
-        "penalty": ridge * (best @ best),
-    }
+    outer, pull = terms[:, : rank * rank].reshape(-1, rank, rank), terms[:, rank * rank : -2]
+    ridge, confidence = settings.regularisation * terms[:, -2], terms[:, -1]
+    curvature = gram + outer
+    best = np.linalg.solve(curvature + ridge[:, None, None] * np.eye(rank), pull[..., None])[..., 0]
+    misfit = np.vecdot(best, np.vecdot(curvature, best[:, None]) - 2 * pull) + confidence
+    penalty = ridge * np.vecdot(best, best)
+    columns = {"id": ids, "features": from_matrix(best), "misfit": misfit, "penalty": penalty}
+    return pa.table(columns)

@@ -10,7 +10,7 @@ from larkwood.functions.numbers import INT_MAX, sum_or_zero
 from larkwood.limits import ALS_ROWS_PER_ID, task_count
 from larkwood.operators.listening.plays import PAIR
 from larkwood.operators.recommender.factors import Factors
-from larkwood.operators.recommender.least_squares import Alternation, HalfStep
+from larkwood.operators.recommender.least_squares import Alternation, HalfStep, stored_pairs
 from larkwood.operators.recommender.settings import TUNED, AlsSettings
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.running import with_position
@@ -112,8 +112,8 @@ def fold_in_users(factors: Factors, pairs: DataFrame, settings: AlsSettings = TU
 
     Users who played no trained artist get no row.
     """
-    arrivals = materialize(factors.users.join(pairs, "user_id", "anti"))
-    solved = HalfStep(arrivals, "user_id", "artist_id", settings).solve(factors.artists.table)
+    arrivals = stored_pairs(factors.users.join(pairs, "user_id", "anti"))
+    solved = HalfStep(arrivals, "user_id", "artist_id", settings).solve(factors.artists)
     return solved.select("user_id", F.col("features").cast("array<float>"))
 
 

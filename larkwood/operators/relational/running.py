@@ -66,7 +66,7 @@ def running_sums(rows: DataFrame, key: str | None, order: Order, /, **amounts: C
     running = {
         name: F.col(f"_{name}") + F.sum(value).over(in_piece) for name, value in amounts.items()
     }
-    summed = ranged.join(carried, [key, "_range"]).withColumns(running)
+    summed = ranged.join(carried, [key, "_range"], "left").withColumns(running)
     return summed.drop("_range", *(f"_{name}" for name in amounts))
 
 

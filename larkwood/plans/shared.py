@@ -12,10 +12,11 @@ def read_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return play_pairs(read_table(spark, tables, "plays"))
 
 
-PAIRS_SQL = """
-    SELECT user_id, artist_id, sum(play_count)::BIGINT AS play_count FROM plays
+_PAIRS_OF_SQL = """
+    SELECT user_id, artist_id, sum(play_count)::BIGINT AS play_count FROM {plays}
     WHERE user_id IS NOT NULL AND artist_id IS NOT NULL AND play_count > 0 GROUP BY ALL
 """
+PAIRS_SQL = _PAIRS_OF_SQL.format(plays="plays")
 
 
 def read_aliases(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,7 +46,7 @@ def read_corrected_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return play_pairs(read_corrected_plays(spark, tables))
 
 
-CORRECTED_PAIRS_SQL = PAIRS_SQL.replace("FROM plays", f"FROM ({CORRECTED_PLAYS_SQL})")
+CORRECTED_PAIRS_SQL = _PAIRS_OF_SQL.format(plays=f"({CORRECTED_PLAYS_SQL})")
 
 ARTIST_NAMES_SQL = "SELECT artist_id, min(name) AS name FROM artists GROUP BY ALL"
 

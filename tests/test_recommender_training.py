@@ -31,13 +31,14 @@ def as_dict(side):
 
 
 def best_user_vector(user, pairs, artists, settings):
-    """Weighted ridge regression over every artist, played or not."""
-    counts = {artist: count for owner, artist, count in pairs if owner == user}
-    plays = np.array([counts.get(artist, 0) for artist in artists])
-    matrix, confidence = np.array(list(artists.values())), 1 + settings.alpha * plays
-    ridge = settings.regularisation * np.count_nonzero(plays) * np.eye(settings.rank)
-    weighted = matrix.T * confidence
-    return np.linalg.solve(weighted @ matrix + ridge, weighted @ (plays > 0))
+    """Weighted ridge regression over every artist, played or not; each row of a pair counts."""
+    own = [(artist, count) for owner, artist, count in pairs if owner == user]
+    counts = [[count for played, count in own if played == artist] for artist in artists]
+    rows = np.array([len(each) for each in counts])
+    boost = np.array([settings.alpha * sum(each) for each in counts])
+    matrix = np.array(list(artists.values()))
+    ridge = settings.regularisation * rows.sum() * np.eye(settings.rank)
+    return np.linalg.solve(matrix.T * (1 + boost) @ matrix + ridge, matrix.T @ (rows + boost))
 
 
 def dense_loss(pairs, users, artists, settings):
@@ -52,12 +53,13 @@ def dense_loss(pairs, users, artists, settings):
 
 
 def test_both_solvers_keep_odd_ids_apart_and_end_on_optimal_user_vectors(spark, any_limits):
-    factors = fit_recommender(small_table(spark, PAIRS, PLAYS), SETTINGS)
+    rows = PAIRS + 300 * PAIRS[:1]
+    factors = fit_recommender(small_table(spark, rows, PLAYS), SETTINGS)
     users, artists = as_dict(factors.users.table), as_dict(factors.artists.table)
     assert (set(users), set(artists)) == tuple({pair[side] for pair in PAIRS} for side in (0, 1))
     assert (factors.users.count, factors.artists.count) == (len(users), len(artists))
     for user, vector in users.items():
-        assert vector == pytest.approx(best_user_vector(user, PAIRS, artists, SETTINGS), abs=1e-4)
+        assert vector == pytest.approx(best_user_vector(user, rows, artists, SETTINGS), abs=1e-4)
 
 
 def test_a_fit_learns_taste_and_knows_nothing_of_rows_kept_from_it(spark):

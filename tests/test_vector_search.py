@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from larkwood.functions.vectors import from_matrix
+from larkwood.functions.vectors import from_matrix, is_finite_vector
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.vectors import search
 from larkwood.operators.vectors.blocks import cut_into_blocks
@@ -45,6 +45,13 @@ def best_by_brute_force(queries, items, count, barred=frozenset()):
         yield from ((query, rank, item, scores[item]) for rank, item in enumerate(best, start=1))
 
 
+def test_only_vectors_of_the_right_length_and_finite_numbers_are_sound(spark):
+    cases = [[1.0, -2.0], None, [], [1.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
+    table = small_table(spark, enumerate(cases), "id int, features array<double>")
+    verdicts = table.select("id", is_finite_vector("features", 2))
+    assert_rows(verdicts, [(number, number == 0) for number in range(len(cases))])
+
+
 @settings(deadline=None)
 @given(
     seed=st.integers(0, 10**6),
