@@ -38,12 +38,14 @@ class TreeSettings:
     seed: int = DEFAULT_SEED
 
 
+# An untuned tree, the best known tree, a forest of such trees, and the two for regression.
 FIRST_TREE = TreeSettings()
 TUNED_TREE = TreeSettings(impurity="entropy", max_depth=30, max_bins=40)
 FOREST = replace(TUNED_TREE, trees=25)
 REGRESSION_TREE = TreeSettings(impurity="variance")
 REGRESSION_FOREST = replace(REGRESSION_TREE, trees=25)
 
+# The sixteen settings that tuning tries.
 SEARCH_GRID = tuple(
     TreeSettings(impurity, max_depth, max_bins, min_gain)
     for impurity, max_depth, max_bins, min_gain in product(

@@ -26,6 +26,7 @@ class AlsSettings:
             raise ValueError(f"alpha must not be negative, and the rest must be positive: {self}")
 
 
+# The settings of a first look, the best known ones, and the grid in which those were found.
 UNTUNED = AlsSettings(rank=10, regularisation=0.01, alpha=1.0)
 TUNED = AlsSettings(rank=40, regularisation=5.0, alpha=50.0)
 SEARCH_GRID = tuple(

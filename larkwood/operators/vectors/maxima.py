@@ -21,39 +21,54 @@ def best_in_tile(queries: pa.Table, items: pa.Table, count: int) -> pa.Table:
     items = items.sort_by("id")
     left, right = to_matrix(queries["features"]), to_matrix(items["features"])
     floors, barred = queries["floor"].to_numpy(), _barred_by_strip(queries, items)
-    best_scores = np.full((len(left), count), -np.inf)
-    best_items = np.zeros((len(left), count), np.int64)
-
     wanted, least = _screen(left, right, floors, barred, count)
+
+    best = _Shortlists(left, right, count)
     for strip, is_wanted in enumerate(wanted):
         visitors, first_item = np.flatnonzero(is_wanted), strip * _STRIP
         for start, scores in score_slices(left[visitors], right[first_item : first_item + _STRIP]):
             rows = visitors[start : start + len(scores)]
             _strike_out(scores, rows, barred[strip])
+            # Each query takes the strip's items from the top until one misses its shortlist.
             while len(rows):
-                top = np.arange(len(rows)), scores.argmax(axis=1)
-                item = first_item + top[1]
-                # Summed in a fixed order, so that a score is the same in whichever tile it arises.
-                exact = (left[rows] * right[item]).cumsum(axis=1)[:, -1] + 0.0
-                wins = (scores[top] > least[rows]) & (exact > best_scores[rows, -1])
+                places = scores.argmax(axis=1)
+                top = np.arange(len(rows)), places
+                is_taken = best.offer(rows, first_item + places, scores[top] > least[rows])
                 scores[top] = -np.inf
-                rows, scores = rows[wins], scores[wins]
-                best_scores[rows, -1], best_items[rows, -1] = exact[wins], item[wins]
-                order = rows[:, None], np.argsort(-best_scores[rows], kind="stable")
-                best_scores[rows], best_items[rows] = best_scores[order], best_items[order]
+                rows, scores = rows[is_taken], scores[is_taken]
 
-    is_found = (best_scores > -np.inf) & (best_scores >= floors[:, None])
-    found = items.select(["id", "block"]).take(best_items[is_found])
+    is_found = (best.scores > -np.inf) & (best.scores >= floors[:, None])
+    found = items.select(["id", "block"]).take(best.items[is_found])
     return pa.table(
         {
             "query_id": queries["id"].take(is_found.nonzero()[0]),
             "item_id": found["id"],
             "block": found["block"].cast(pa.int64()),
-            "score": best_scores[is_found],
+            "score": best.scores[is_found],
         }
     )
 
 
+class _Shortlists:
+    """Each query's best `items` so far and their `scores`, best first."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, count: int):
+        self._left, self._right = left, right
+        self.scores = np.full((len(left), count), -np.inf)
+        self.items = np.zeros((len(left), count), np.int64)
+
+    def offer(self, rows: np.ndarray, items: np.ndarray, is_allowed: np.ndarray) -> np.ndarray:
+        """Put each allowed item on its query's list if it beats the last; say which did."""
+        # Summed in a fixed order, so that a score is the same in whichever tile it arises.
+        scores = (self._left[rows] * self._right[items]).cumsum(axis=1)[:, -1] + 0.0
+        is_taken = is_allowed & (scores > self.scores[rows, -1])
+        rows = rows[is_taken]
+        self.scores[rows, -1], self.items[rows, -1] = scores[is_taken], items[is_taken]
+        order = rows[:, None], np.argsort(-self.scores[rows], kind="stable")
+        self.scores[rows], self.items[rows] = self.scores[order], self.items[order]
+        return is_taken
+
+
 def _screen(
     left: np.ndarray, right: np.ndarray, floors: np.ndarray, barred: list[np.ndarray], count: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ ties going to the smaller item id. Vectors must be finite and equally long.
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,16 @@ from larkwood.operators.vectors.tiles import apply_to_tiles
 from larkwood.sources.scratch import materialize
 
 _RESULT = ["query_id", "rank", "item_id", "score"]
-_NO_FLOOR = float("-inf")
 
+# Exact bounds gain most from narrow rings, approximate probes from many small cells.
 _RINGS_PER_CELL = 2
+_APPROXIMATE_CELLS_PER_BLOCK = 4
 _LEAST_APPROXIMATE_CELLS = 16
+
 _CALIBRATION_QUERIES = 200
 _CHOICES_AT_ONCE = 1_000_000
 
-# Given query vectors and the score each must beat, says which blocks each query visits.
+# Given query vectors and the score each must reach, says which blocks each query visits.
 BlockChoice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -41,29 +44,18 @@ def top_scores(
     Items that fit one block are searched directly. Otherwise each query searches its most
     promising block first, and then only the blocks whose bound reaches the worst score it kept.
     """
-    queries = queries.select("id", "features", F.lit(_NO_FLOOR).alias("floor"))
-    item_count = items.count()
-    block_count = math.ceil(item_count / BLOCK_VECTORS.of(items.sparkSession))
+    queries = _without_floor(queries)
+    block_count = math.ceil(items.count() / BLOCK_VECTORS.of(items.sparkSession))
     if block_count <= 1:
-        routed = queries.withColumn("blocks", F.array_repeat(F.lit(0), block_count))
         # Stored, or Spark would fold the constant key and plan a nested loop instead of a join.
         blocked = materialize(items.select(F.lit(0).alias("block"), "id", "features"))
-        barred_lists = None if barred is None else _barred_lists(barred, blocked)
-        return _ranked(_search(routed, blocked, count, barred_lists), count).select(_RESULT)
-
-    blocked, rings = cut_into_blocks(items, math.ceil(block_count / _RINGS_PER_CELL))
-    barred_lists = None if barred is None else _barred_lists(barred, blocked)
-    scouting = materialize(_route(queries, rings, _most_promising(rings, 1, count)))
-    scouted = materialize(_search(scouting, blocked, count, barred_lists))
-    floors = _ranked(scouted, count).where(F.col("rank") == count)
-    informed = scouting.join(floors.select(F.col("query_id").alias("id"), "score"), "id", "left")
-    informed = informed.select(
-        "id", "features", F.coalesce("score", "floor").alias("floor"), F.col("blocks").alias("seen")
-    )
-    routed = _route(informed, rings, lambda query, floor: rings.highest_scores(query) >= floor)
-    routed = routed.withColumn("blocks", F.array_except("blocks", "seen")).drop("seen")
-    found = scouted.unionByName(_search(routed, blocked, count, barred_lists))
-    return _ranked(found, count).select(_RESULT)
+        search = _BlockSearch(blocked, count, barred)
+        found = search.run(queries.withColumn("blocks", F.array_repeat(F.lit(0), block_count)))
+    else:
+        blocked, rings = cut_into_blocks(items, math.ceil(block_count / _RINGS_PER_CELL))
+        search = _BlockSearch(blocked, count, barred)
+        found = _search_in_two_passes(queries, search, rings)
+    return search.ranked(found).select(_RESULT)
 
 
 def approximate_top_scores(
@@ -75,25 +67,68 @@ def approximate_top_scores(
     random sample of queries is searched in full, and all queries then visit as many blocks as
     the sample needed to find the share `recall` of its true best items.
     """
-    item_count = items.count()
-    if item_count == 0:
+    block_count = math.ceil(items.count() / BLOCK_VECTORS.of(items.sparkSession))
+    if block_count == 0:
         return top_scores(queries, items, count)
-    cells = max(_LEAST_APPROXIMATE_CELLS, 4 * item_count // BLOCK_VECTORS.of(items.sparkSession))
+    cells = max(_LEAST_APPROXIMATE_CELLS, _APPROXIMATE_CELLS_PER_BLOCK * block_count)
     blocked, rings = cut_into_blocks(items, cells)
-    queries = queries.select("id", "features", F.lit(_NO_FLOOR).alias("floor"))
-    probes = _probes_for_recall(queries, blocked, rings, count, recall)
-    routed = _route(queries, rings, _most_promising(rings, probes, count))
-    return _ranked(_search(routed, blocked, count), count).select(_RESULT)
+    queries, search = _without_floor(queries), _BlockSearch(blocked, count)
+    probes = _probes_for_recall(queries, search, rings, recall)
+    found = search.run(_route(queries, rings, _most_promising(rings, probes, count)))
+    return search.ranked(found).select(_RESULT)
+
+
+class _BlockSearch:
+    """Searches blocked items for the `count` best that are not barred."""
+
+    def __init__(self, blocked: DataFrame, count: int, barred: DataFrame | None = None):
+        self._blocked, self.count, self._barred = blocked, count, None
+        if barred is not None:
+            # Listed per query and block, so that no list can outgrow a block.
+            homes = Lookup(blocked.select(F.col("id").alias("item_id"), "block"))
+            visits = homes.join(barred, "item_id").groupBy(F.col("query_id").alias("id"), "block")
+            self._barred = visits.agg(F.collect_set("item_id").alias("barred"))
+
+    def run(self, routed: DataFrame) -> DataFrame:
+        """From each of a query's `blocks`, the best items that score at least its `floor`."""
+        query_type, item_type = (dict(side.dtypes)["id"] for side in (routed, self._blocked))
+        return apply_to_tiles(
+            routed,
+            self._blocked,
+            partial(best_in_tile, count=self.count),
+            f"query_id {query_type}, item_id {item_type}, block bigint, score double",
+            per_visit=self._barred,
+        )
+
+    def ranked(self, found: DataFrame) -> DataFrame:
+        """The best of what each query found in all its blocks, with their `rank`."""
+        return top_per_group(found, "query_id", [F.desc("score"), "item_id"], self.count)
+
+
+def _without_floor(queries: DataFrame) -> DataFrame:
+    return queries.select("id", "features", F.lit(-math.inf).alias("floor"))
+
+
+def _search_in_two_passes(queries: DataFrame, search: _BlockSearch, rings: Rings) -> DataFrame:
+    first_pass = materialize(_route(queries, rings, _most_promising(rings, 1, search.count)))
+    first_finds = materialize(search.run(first_pass))
+    last_kept = search.ranked(first_finds).where(F.col("rank") == search.count)
+    floors = last_kept.selectExpr("query_id AS id", "score")
+    informed = first_pass.join(floors, "id", "left").select(
+        "id", "features", F.coalesce("score", "floor").alias("floor"), F.col("blocks").alias("seen")
+    )
+    in_reach = _route(informed, rings, lambda query, floor: rings.highest_scores(query) >= floor)
+    second_pass = in_reach.withColumn("blocks", F.array_except("blocks", "seen")).drop("seen")
+    return first_finds.unionByName(search.run(second_pass))
 
 
 def _probes_for_recall(
-    queries: DataFrame, blocked: DataFrame, rings: Rings, count: int, recall: float
+    queries: DataFrame, search: _BlockSearch, rings: Rings, recall: float
 ) -> int:
     sample = sample_vectors(queries, _CALIBRATION_QUERIES)
-    everywhere = sample.withColumn("blocks", F.lit(rings.block))
-    truth = _ranked(_search(everywhere, blocked, count), count)
-    found = truth.join(sample.withColumnRenamed("id", "query_id"), "query_id")
-    found = found.select("features", "block").toArrow()
+    truth = search.ranked(search.run(sample.withColumn("blocks", F.lit(rings.block))))
+    with_query = truth.join(sample.withColumnRenamed("id", "query_id"), "query_id")
+    found = with_query.select("features", "block").toArrow()
     if not len(found):
         return 1
     expected = rings.expected_scores(to_matrix(found["features"]))
@@ -128,28 +163,3 @@ def _route(queries: DataFrame, rings: Rings, choose: BlockChoice) -> DataFrame:
         return pa.array(lists, pa.list_(pa.int64()))
 
     return queries.withColumn("blocks", blocks("features", "floor"))
-
-
-def _barred_lists(barred: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Each query's barred items per block; no list can outgrow a block."""
-    homes = Lookup(blocked.select(F.col("id").alias("item_id"), "block"))
-    by_visit = homes.join(barred, "item_id").groupBy(F.col("query_id").alias("id"), "block")
-    return by_visit.agg(F.collect_set("item_id").alias("barred"))
-
-
-def _ranked(found: DataFrame, count: int) -> DataFrame:
-    return top_per_group(found, "query_id", [F.desc("score"), "item_id"], count)
-
-
-def _search(
-    routed: DataFrame, blocked: DataFrame, count: int, barred_lists: DataFrame | None = None
-) -> DataFrame:
-    """The best items of each visited block that score at least the query's `floor`."""
-    query_type, item_type = (dict(side.dtypes)["id"] for side in (routed, blocked))
-    return apply_to_tiles(
-        routed,
-        blocked,
-        lambda queries, items: best_in_tile(queries, items, count),
-        f"query_id {query_type}, item_id {item_type}, block bigint, score double",
-        per_visit=barred_lists,
-    )
