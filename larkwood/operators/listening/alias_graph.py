@@ -76,6 +76,8 @@ def linked_groups(corrections: DataFrame) -> DataFrame:
         first = F.min_by("near", random_bits("contraction", ["near"], seed=step))
         names = Lookup(around.groupBy("node").agg(first.alias("name")))
         members = _rename(members, "node", names)
+        if not names.is_small:
+            members = materialize(members)
         links = _distinct_links(_rename(_rename(links, "node", names), "other", names))
 
     members = materialize(members)

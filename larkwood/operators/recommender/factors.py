@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larkwood.functions.vectors import dot
 from larkwood.operators.relational.lookup import Lookup
-from larkwood.operators.vectors.search import approximate_top_scores, top_scores
+from larkwood.operators.vectors.search import top_scores
 from larkwood.sources.stored import StoredTable
 
 _USER = "user"
@@ -52,12 +52,17 @@ class Factors:
         return with_both.select(*pairs.columns, dot("_taste", "_style").alias("score"))
 
     def recommend(
-        self, count: int = 5, users: DataFrame | None = None, exclude: DataFrame | None = None
+        self,
+        count: int = 5,
+        users: DataFrame | None = None,
+        exclude: DataFrame | None = None,
+        recall: float = 1.0,
     ) -> DataFrame:
-        """Each user's exact best artists: `user_id`, `rank`, `artist_id` and `score`.
+        """Each user's best artists: `user_id`, `rank`, `artist_id` and `score`.
 
         `users` limits whom to serve; those without a vector get no rows. The pairs in `exclude`
-        are never recommended, and lists are filled up with the next best artists.
+        are never recommended, and lists are filled up with the next best artists. Lists are exact
+        unless `recall` asks for only about that share of the best artists, which is cheaper.
         """
         wanted = None if users is None else Lookup(users.select("user_id").distinct())
 
@@ -67,13 +72,7 @@ class Factors:
         if exclude is not None:
             exclude = of_served(exclude).selectExpr("user_id AS query_id", "artist_id AS item_id")
         served = _as_vectors(of_served(self.users.table))
-        best = top_scores(served, _as_vectors(self.artists.table), count, exclude)
-        return best.toDF("user_id", "rank", "artist_id", "score")
-
-    def recommend_approximately(self, count: int = 5, recall: float = 0.97) -> DataFrame:
-        """As `recommend` for all users, but finding only about `recall` of their best artists."""
-        users, artists = _as_vectors(self.users.table), _as_vectors(self.artists.table)
-        best = approximate_top_scores(users, artists, count, recall)
+        best = top_scores(served, _as_vectors(self.artists.table), count, exclude, recall)
         return best.toDF("user_id", "rank", "artist_id", "score")
 
     def audience(self, count: int = 5) -> DataFrame:

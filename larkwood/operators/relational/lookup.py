@@ -27,7 +27,7 @@ class Lookup:
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
         self.count, size = self.table.agg(F.count("*"), sum_or_zero(_row_bytes(table))).first()
-        self._is_small = size <= BROADCAST_BYTES.of(table.sparkSession)
+        self.is_small = size <= BROADCAST_BYTES.of(table.sparkSession)
 
     def renamed(self, **new_names: str) -> "Lookup":
         """The same table with columns renamed, given as `old="new"`."""
@@ -36,9 +36,12 @@ class Lookup:
         return view
 
     def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `rows`, as the left side, to this table: inner, left, semi or anti."""
+        """Join `rows`, as the left side, to this table: inner, left, semi or anti.
+
+        Unless the table is small, the keys of `rows` are first read once to find frequent ones.
+        """
         keys = [on] if isinstance(on, str) else list(on)
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
         if rows.isStreaming:
             # A stream's frequent keys are not known beforehand, but its batches are bounded.

@@ -1,11 +1,12 @@
 """Cutting a table of vectors into blocks of similar direction, so that searches can skip blocks.
 
 Vectors join the *cell* of the nearest of some centre directions. Each cell is cut, by angle from
-its centre, into *rings* of at most `BLOCK_VECTORS`; a ring is a block. By the triangle inequality
+its centre, into *rings* of a bounded size; a ring is a block. By the triangle inequality
 on angles, a ring's extent bounds the score that any of its vectors can give a query (after
 Abuzaid et al., "To Index or Not to Index", 2019).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from larkwood.functions.chance import random_share
 from larkwood.functions.vectors import to_matrix, unit_rows
-from larkwood.limits import BLOCK_VECTORS
 from larkwood.operators.relational.running import with_position
 from larkwood.sources.scratch import materialize
 
+_RINGS_PER_CELL = 3
+
 # Centres come from a sample of fixed size. They decide how much can be skipped, never the result
 # of an exact search.
 _MOST_CELLS = 2048
@@ -43,17 +45,27 @@ class Rings:
     longest: np.ndarray
     mean_reach: np.ndarray
 
-    def expected_scores(self, queries: np.ndarray) -> np.ndarray:
-        """Per query and block, an estimate of the block's mean score."""
-        return (queries @ self.centres.T)[:, self.cell] * self.mean_reach
+    def promising(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """Per query, the block with the best expected score, and more until they hold `count`."""
+        order = np.argsort(-self._expected_scores(queries), axis=1, kind="stable")
+        sizes, chosen = self.size[order], np.empty(order.shape, bool)
+        np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < count, axis=1)
+        return chosen
+
+    def bounds(self, queries: np.ndarray, caution: float = 1.0) -> np.ndarray:
+        """Per query and block, a score that no vector of the block exceeds.
 
-    def highest_scores(self, queries: np.ndarray) -> np.ndarray:
-        """Per query and block, a score that no vector of the block exceeds."""
+        Less `caution` gives up that guarantee and moves towards the expected score, reached at 0.
+        """
         to_centre = _angles(unit_rows(queries) @ self.centres.T)[:, self.cell]
         gap = np.maximum(to_centre - self.outer_angle, self.inner_angle - to_centre)
         cosine = np.cos(np.maximum(gap, 0.0)) + _ANGLE_SLACK
         length = np.where(cosine > 0, self.longest, self.shortest)
-        return np.linalg.norm(queries, axis=1, keepdims=True) * length * cosine
+        highest = np.linalg.norm(queries, axis=1, keepdims=True) * length * cosine
+        return caution * highest + (1 - caution) * self._expected_scores(queries)
+
+    def _expected_scores(self, queries: np.ndarray) -> np.ndarray:
+        return (queries @ self.centres.T)[:, self.cell] * self.mean_reach
 
 
 def sample_vectors(vectors: DataFrame, size: int) -> DataFrame:
@@ -63,9 +75,13 @@ def sample_vectors(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.where(draw * vectors.count() < 2 * size).orderBy(draw).limit(size)
 
 
-def cut_into_blocks(vectors: DataFrame, cells: int) -> tuple[DataFrame, Rings]:
-    """The vectors, of which there must be at least one, with their `block`; and the outlines."""
-    centres = _choose_centres(vectors, min(cells, _MOST_CELLS))
+def cut_into_blocks(vectors: DataFrame, blocks: int) -> tuple[DataFrame, Rings]:
+    """The vectors, of which there must be at least one, with their `block`; and the outlines.
+
+    No block is larger than if there were `blocks` equal ones; a cell's last ring may be smaller.
+    """
+    block_size = math.ceil(vectors.count() / blocks)
+    centres = _choose_centres(vectors, min(math.ceil(blocks / _RINGS_PER_CELL), _MOST_CELLS))
 
     @F.arrow_udf("cell bigint, angle double, length double")
     def locate(features: pa.Array) -> pa.Array:
@@ -75,7 +91,7 @@ def cut_into_blocks(vectors: DataFrame, cells: int) -> tuple[DataFrame, Rings]:
         return pa.StructArray.from_arrays(found, ["cell", "angle", "length"])
 
     located = vectors.withColumn("found", locate("features")).select("id", "features", "found.*")
-    ring = F.floor(F.col("position") / BLOCK_VECTORS.of(vectors.sparkSession))
+    ring = F.floor(F.col("position") / block_size)
     ordered = with_position(materialize(located), ["angle", "id"], key="cell")
     blocked = materialize(ordered.withColumn("block", ring * len(centres) + F.col("cell")))
     outlines = blocked.groupBy("block", "cell").agg(

@@ -1,8 +1,4 @@
-"""For each query vector, the item vectors with the highest dot products.
-
-Both searches return `query_id`, `rank`, `item_id` and the true `score` in double precision, with
-ties going to the smaller item id. Vectors must be finite and equally long.
-"""
+"""For each query vector, the item vectors with the highest dot products."""
 
 import math
 from collections.abc import Callable
@@ -22,12 +18,8 @@ from larkwood.operators.vectors.maxima import best_in_tile
 from larkwood.operators.vectors.tiles import apply_to_tiles
 from larkwood.sources.scratch import materialize
 
-_RESULT = ["query_id", "rank", "item_id", "score"]
-
-# Exact bounds gain most from narrow rings, approximate probes from many small cells.
-_RINGS_PER_CELL = 2
-_APPROXIMATE_CELLS_PER_BLOCK = 4
-_LEAST_APPROXIMATE_CELLS = 16
+# An approximate search saves work only by skipping blocks, so it needs some to skip.
+_LEAST_APPROXIMATE_BLOCKS = 8
 
 _CALIBRATION_QUERIES = 200
 _CHOICES_AT_ONCE = 1_000_000
@@ -37,51 +29,46 @@ BlockChoice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def top_scores(
-    queries: DataFrame, items: DataFrame, count: int, barred: DataFrame | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    count: int,
+    barred: DataFrame | None = None,
+    recall: float = 1.0,
 ) -> DataFrame:
-    """Each query's exact best items, leaving out the `query_id` and `item_id` rows of `barred`.
+    """Each query's best items, leaving out the `query_id` and `item_id` rows of `barred`.
+
+    Returns `query_id`, `rank`, `item_id` and the true `score` in double precision, with ties going
+    to the smaller item id. Vectors must be finite and equally long.
 
     Items that fit one block are searched directly. Otherwise each query searches its most
-    promising block first, and then only the blocks whose bound reaches the worst score it kept.
+    promising block first. The worst score it keeps there is its *floor*, and it then searches only
+    the blocks whose bound reaches that floor, which is exact. With a `recall` below 1 the bounds
+    are lowered, as far as a random sample of queries can bear and still find that share of its
+    true best items.
     """
-    queries = _without_floor(queries)
+    queries = queries.select("id", "features", F.lit(-math.inf).alias("floor"))
     block_count = math.ceil(items.count() / BLOCK_VECTORS.of(items.sparkSession))
+    if block_count and recall < 1:
+        block_count = max(block_count, _LEAST_APPROXIMATE_BLOCKS)
+
     if block_count <= 1:
         # Stored, or Spark would fold the constant key and plan a nested loop instead of a join.
         blocked = materialize(items.select(F.lit(0).alias("block"), "id", "features"))
         search = _BlockSearch(blocked, count, barred)
         found = search.run(queries.withColumn("blocks", F.array_repeat(F.lit(0), block_count)))
     else:
-        blocked, rings = cut_into_blocks(items, math.ceil(block_count / _RINGS_PER_CELL))
+        blocked, rings = cut_into_blocks(items, block_count)
         search = _BlockSearch(blocked, count, barred)
-        found = _search_in_two_passes(queries, search, rings)
-    return search.ranked(found).select(_RESULT)
-
-
-def approximate_top_scores(
-    queries: DataFrame, items: DataFrame, count: int, recall: float = 0.97
-) -> DataFrame:
-    """Each query's best items among its most promising blocks only.
-
-    How many blocks that takes depends on how clustered the vectors are, so it is measured: a
-    random sample of queries is searched in full, and all queries then visit as many blocks as
-    the sample needed to find the share `recall` of its true best items.
-    """
-    block_count = math.ceil(items.count() / BLOCK_VECTORS.of(items.sparkSession))
-    if block_count == 0:
-        return top_scores(queries, items, count)
-    cells = max(_LEAST_APPROXIMATE_CELLS, _APPROXIMATE_CELLS_PER_BLOCK * block_count)
-    blocked, rings = cut_into_blocks(items, cells)
-    queries, search = _without_floor(queries), _BlockSearch(blocked, count)
-    probes = _probes_for_recall(queries, search, rings, recall)
-    found = search.run(_route(queries, rings, _most_promising(rings, probes, count)))
-    return search.ranked(found).select(_RESULT)
+        informed, found = _first_pass(queries, search, rings)
+        caution = 1.0 if recall >= 1 else _caution_for(recall, informed, found, search, rings)
+        found = found.unionByName(_second_pass(informed, search, rings, caution))
+    return search.ranked(found).select("query_id", "rank", "item_id", "score")
 
 
 class _BlockSearch:
     """Searches blocked items for the `count` best that are not barred."""
 
-    def __init__(self, blocked: DataFrame, count: int, barred: DataFrame | None = None):
+    def __init__(self, blocked: DataFrame, count: int, barred: DataFrame | None):
         self._blocked, self.count, self._barred = blocked, count, None
         if barred is not None:
             # Listed per query and block, so that no list can outgrow a block.
@@ -105,50 +92,44 @@ class _BlockSearch:
         return top_per_group(found, "query_id", [F.desc("score"), "item_id"], self.count)
 
 
-def _without_floor(queries: DataFrame) -> DataFrame:
-    return queries.select("id", "features", F.lit(-math.inf).alias("floor"))
-
-
-def _search_in_two_passes(queries: DataFrame, search: _BlockSearch, rings: Rings) -> DataFrame:
-    first_pass = materialize(_route(queries, rings, _most_promising(rings, 1, search.count)))
-    first_finds = materialize(search.run(first_pass))
-    last_kept = search.ranked(first_finds).where(F.col("rank") == search.count)
-    floors = last_kept.selectExpr("query_id AS id", "score")
-    informed = first_pass.join(floors, "id", "left").select(
+def _first_pass(
+    queries: DataFrame, search: _BlockSearch, rings: Rings
+) -> tuple[DataFrame, DataFrame]:
+    """The queries with their `floor` and the blocks they have `seen`; and what they found there."""
+    count = search.count
+    routed = materialize(_route(queries, rings, lambda query, _: rings.promising(query, count)))
+    found = materialize(search.run(routed))
+    last_kept = search.ranked(found).where(F.col("rank") == count)
+    informed = routed.join(last_kept.selectExpr("query_id AS id", "score"), "id", "left").select(
         "id", "features", F.coalesce("score", "floor").alias("floor"), F.col("blocks").alias("seen")
     )
-    in_reach = _route(informed, rings, lambda query, floor: rings.highest_scores(query) >= floor)
-    second_pass = in_reach.withColumn("blocks", F.array_except("blocks", "seen")).drop("seen")
-    return first_finds.unionByName(search.run(second_pass))
-
-
-def _probes_for_recall(
-    queries: DataFrame, search: _BlockSearch, rings: Rings, recall: float
-) -> int:
-    sample = sample_vectors(queries, _CALIBRATION_QUERIES)
-    truth = search.ranked(search.run(sample.withColumn("blocks", F.lit(rings.block))))
-    with_query = truth.join(sample.withColumnRenamed("id", "query_id"), "query_id")
-    found = with_query.select("features", "block").toArrow()
-    if not len(found):
-        return 1
-    expected = rings.expected_scores(to_matrix(found["features"]))
-    holder = np.searchsorted(rings.block, found["block"].to_numpy())
-    needed = (expected >= expected[np.arange(len(found)), holder, None]).sum(axis=1)
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _most_promising(rings: Rings, probes: int, count: int) -> BlockChoice:
-    """The first `probes` blocks by expected score, and more while they hold under `count` items."""
-
-    def choose(queries: np.ndarray, _floors: np.ndarray) -> np.ndarray:
-        order = np.argsort(-rings.expected_scores(queries), axis=1, kind="stable")
-        sizes = rings.size[order]
-        wanted = (np.arange(order.shape[1]) < probes) | (sizes.cumsum(axis=1) - sizes < count)
-        chosen = np.empty_like(wanted)
-        np.put_along_axis(chosen, order, wanted, axis=1)
-        return chosen
-
-    return choose
+    return informed, found
+
+
+def _second_pass(
+    informed: DataFrame, search: _BlockSearch, rings: Rings, caution: float
+) -> DataFrame:
+    in_reach = _route(informed, rings, lambda query, floor: rings.bounds(query, caution) >= floor)
+    return search.run(in_reach.withColumn("blocks", F.array_except("blocks", "seen")).drop("seen"))
+
+
+def _caution_for(
+    recall: float, informed: DataFrame, found: DataFrame, search: _BlockSearch, rings: Rings
+) -> float:
+    """The least caution at which a sample of queries reaches enough of its true best items."""
+    sample = materialize(sample_vectors(informed, _CALIBRATION_QUERIES))
+    everything = found.unionByName(_second_pass(sample, search, rings, caution=1.0))
+    truth = search.ranked(everything.join(sample.withColumnRenamed("id", "query_id"), "query_id"))
+    is_seen = F.array_contains("seen", F.col("block"))
+    features, *others = truth.select("features", "floor", "block", is_seen).toArrow().columns
+    if not len(features):
+        return 1.0
+    floors, blocks, seen = (column.to_numpy() for column in others)
+    holders = np.arange(len(blocks)), np.searchsorted(rings.block, blocks)
+    low, high = (rings.bounds(to_matrix(features), caution)[holders] for caution in (0.0, 1.0))
+    needed = np.divide(floors - low, high - low, out=np.zeros(len(low)), where=~seen & (high > low))
+    # Many copies of one query may all need just this much, so leave room for numerical error.
+    return float(np.clip(np.quantile(needed, recall, method="higher") + 1e-6, 0.0, 1.0))
 
 
 def _route(queries: DataFrame, rings: Rings, choose: BlockChoice) -> DataFrame:

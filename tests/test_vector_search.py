@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 
 from larkwood.functions.vectors import from_matrix, is_finite_vector
 from larkwood.operators.recommender.factors import Factors
-from larkwood.operators.vectors import search
 from larkwood.operators.vectors.blocks import cut_into_blocks
 from larkwood.operators.vectors.label_ranks import label_comparisons
 from larkwood.operators.vectors.maxima import best_in_tile
+from larkwood.operators.vectors.search import top_scores
 from larkwood.sources.literals import small_table
 from tests.comparing import assert_rows, rows_of
 
@@ -84,30 +84,30 @@ def test_exact_search_with_ties_zero_vectors_and_barred_items(spark, any_limits)
     barred = {(0, item) for item in range(300)} | {(2, item) for item in range(3, 300)}
     barred |= {(query, item) for query, _, item, _ in best_by_brute_force(queries[:30], items, 8)}
     table = small_table(spark, [*barred, (3, 999), (999, 3)], "query_id bigint, item_id bigint")
-    found = search.top_scores(vectors(spark, queries), vectors(spark, items), 5, table)
+    found = top_scores(vectors(spark, queries), vectors(spark, items), 5, table)
     assert_rows(found, best_by_brute_force(queries, items, 5, barred))
 
 
 def test_exact_search_when_every_score_is_negative(spark, cramped):
     queries, items = -np.abs(clustered(20, seed=3)), np.abs(clustered(100, seed=4))
-    found = search.top_scores(vectors(spark, queries), vectors(spark, items), 5)
+    found = top_scores(vectors(spark, queries), vectors(spark, items), 5)
     assert_rows(found, best_by_brute_force(queries, items, 5))
 
 
-@pytest.mark.parametrize("find", [search.top_scores, search.approximate_top_scores])
+@pytest.mark.parametrize("recall", [1.0, 0.97])
 @pytest.mark.parametrize(("query_count", "item_count"), [(4, 3), (4, 0), (0, 3)])
-def test_lists_are_short_only_for_lack_of_items(spark, find, query_count, item_count):
+def test_lists_are_short_only_for_lack_of_items(spark, recall, query_count, item_count):
     queries, items = clustered(query_count, seed=5), clustered(item_count, seed=6)
-    found = find(vectors(spark, queries), vectors(spark, items), 5)
+    found = top_scores(vectors(spark, queries), vectors(spark, items), 5, recall=recall)
     assert_rows(found, best_by_brute_force(queries, items, 5))
 
 
-def test_block_bounds_hold_and_rule_out_most_blocks_of_clustered_vectors(spark, cramped):
+def test_block_bounds_hold_and_rule_out_most_blocks_of_clustered_vectors(spark):
     queries, items = clustered(50, seed=7), clustered(600, seed=8)
-    blocked, rings = cut_into_blocks(vectors(spark, items), cells=18)
+    blocked, rings = cut_into_blocks(vectors(spark, items), blocks=54)
     homes = np.searchsorted(rings.block, blocked.toArrow().sort_by("id")["block"])
-    scores, bounds = all_scores(queries, items), rings.highest_scores(queries)
-    assert rings.size.max() <= 24
+    scores, bounds = all_scores(queries, items), rings.bounds(queries)
+    assert rings.size.max() <= 12
     assert (scores <= bounds[:, homes]).all()
     assert (bounds >= np.sort(scores)[:, [-5]]).mean() < 0.35
 
@@ -116,7 +116,7 @@ def test_block_bounds_hold_and_rule_out_most_blocks_of_clustered_vectors(spark,
 def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, spread):
     queries, items = clustered(600, 9, spread, width=32), clustered(500, 10, spread, width=32)
     scores = all_scores(queries, items)
-    lists = search.approximate_top_scores(vectors(spark, queries), vectors(spark, items), 5)
+    lists = top_scores(vectors(spark, queries), vectors(spark, items), 5, recall=0.97)
     found = rows_of(lists)
     assert len({(query, item) for query, _, item, _ in found}) == len(found) == 3000
     assert all(score == scores[query, item] for query, _, item, score in found)
