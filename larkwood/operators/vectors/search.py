@@ -18,9 +18,6 @@ from larkwood.operators.vectors.maxima import best_in_tile
 from larkwood.operators.vectors.tiles import apply_to_tiles
 from larkwood.sources.scratch import materialize
 
-# An approximate search saves work only by skipping blocks, so it needs some to skip.
-_LEAST_APPROXIMATE_BLOCKS = 8
-
 _CALIBRATION_QUERIES = 200
 _CHOICES_AT_ONCE = 1_000_000
 
@@ -48,9 +45,6 @@ def top_scores(
     """
     queries = queries.select("id", "features", F.lit(-math.inf).alias("floor"))
     block_count = math.ceil(items.count() / BLOCK_VECTORS.of(items.sparkSession))
-    if block_count and recall < 1:
-        block_count = max(block_count, _LEAST_APPROXIMATE_BLOCKS)
-
     if block_count <= 1:
         # Stored, or Spark would fold the constant key and plan a nested loop instead of a join.
         blocked = materialize(items.select(F.lit(0).alias("block"), "id", "features"))

@@ -15,7 +15,7 @@ from larkwood.operators.recommender.export import export_lists
 from larkwood.operators.relational.custom import Chunk, flat_map_groups
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.ranking import first_rows, top_per_group
-from larkwood.operators.relational.running import joined_values
+from larkwood.operators.relational.running import joined_values, running_sums, split_hot_groups
 from larkwood.plans.shared import (
     ARTIST_NAMES_SQL,
     CORRECTED_PAIRS_SQL,
@@ -196,15 +196,25 @@ COLD_START_REPORT_SQL = f"""
 
 
 def heavy_rotation(spark: SparkSession, tables: str) -> DataFrame:
-    """The most-played artists that make up half of each user's plays, found by per-user code."""
-    total = F.sum("play_count").over(Window.partitionBy("user_id"))
-    return flat_map_groups(
-        read_pairs(spark, tables).withColumn("total", total),
+    """The most-played artists that make up half of each user's plays, found by per-user code.
+
+    Such code runs in one task per user, so users with too many artists for that get the same
+    answer from running sums instead.
+    """
+    ordinary, hot = split_hot_groups(materialize(read_pairs(spark, tables)), "user_id")
+    order = [F.desc("play_count"), "artist_id"]
+    by_code = flat_map_groups(
+        ordinary.withColumn("total", F.sum("play_count").over(Window.partitionBy("user_id"))),
         key="user_id",
-        order=[F.desc("play_count"), "artist_id"],
+        order=order,
         code=_until_half_of_total,
         schema="position int, artist_id bigint, play_count bigint, running_total bigint",
     )
+    if hot is None:
+        return by_code
+    summed = running_sums(hot, "user_id", order, position=F.lit(1), plays=F.col("play_count"))
+    needed = summed.where("2 * (plays - play_count) < plays_total")
+    return by_code.union(needed.withColumnRenamed("plays", "running_total").to(by_code.schema))
 
 
 def _until_half_of_total(_user_id: object, chunks: Iterator[Chunk]) -> Iterator[Chunk]:

@@ -20,6 +20,7 @@ CRAMPED = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 3,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
 }
 
 WIDE = 2**32

@@ -7,11 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from larkwood.functions.vectors import from_matrix, is_finite_vector
+from larkwood.limits import BLOCK_VECTORS
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.vectors.blocks import cut_into_blocks
 from larkwood.operators.vectors.label_ranks import label_comparisons
 from larkwood.operators.vectors.maxima import best_in_tile
 from larkwood.operators.vectors.search import top_scores
+from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
 from tests.comparing import assert_rows, rows_of
 
@@ -94,11 +96,12 @@ def test_exact_search_when_every_score_is_negative(spark, cramped):
     assert_rows(found, best_by_brute_force(queries, items, 5))
 
 
-@pytest.mark.parametrize("recall", [1.0, 0.97])
+@pytest.mark.parametrize(("recall", "block_size"), [(1.0, 100), (0.97, 1)])
 @pytest.mark.parametrize(("query_count", "item_count"), [(4, 3), (4, 0), (0, 3)])
-def test_lists_are_short_only_for_lack_of_items(spark, recall, query_count, item_count):
+def test_lists_are_short_only_for_lack_of_items(spark, recall, block_size, query_count, item_count):
     queries, items = clustered(query_count, seed=5), clustered(item_count, seed=6)
-    found = top_scores(vectors(spark, queries), vectors(spark, items), 5, recall=recall)
+    with session_settings(spark, {BLOCK_VECTORS.setting: block_size}):
+        found = top_scores(vectors(spark, queries), vectors(spark, items), 5, recall=recall)
     assert_rows(found, best_by_brute_force(queries, items, 5))
 
 
@@ -113,7 +116,7 @@ def test_block_bounds_hold_and_rule_out_most_blocks_of_clustered_vectors(spark):
 
 
 @pytest.mark.parametrize("spread", [0.3, 30.0])
-def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, spread):
+def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, cramped, spread):
     queries, items = clustered(600, 9, spread, width=32), clustered(500, 10, spread, width=32)
     scores = all_scores(queries, items)
     lists = top_scores(vectors(spark, queries), vectors(spark, items), 5, recall=0.97)
@@ -121,7 +124,7 @@ def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, spr
     assert len({(query, item) for query, _, item, _ in found}) == len(found) == 3000
     assert all(score == scores[query, item] for query, _, item, score in found)
     fifth_best = np.sort(scores)[:, -5]
-    assert np.mean([score >= fifth_best[query] for query, _, _, score in found]) > 0.93
+    assert 0.93 < np.mean([score >= fifth_best[query] for query, _, _, score in found]) < 1
 
 
 def test_similar_artists_are_nearest_by_cosine_and_never_themselves(spark):
