@@ -1,15 +1,23 @@
-"""The command line: run a job on files, or a named query on a folder of tables."""
+"""The command line: run a job on files, a named query on tables, or a streaming job."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larkwood.jobs import cover, music, music_dump
 from larkwood.plans import artists, baselines, cells, classifier, listening, recommender, text_lines
+from larkwood.plans.shared import read_aliases
 from larkwood.session import start_session
+from larkwood.sources.literals import small_table
 from larkwood.sources.stored import store
+from larkwood.sources.tables import read_table
+from larkwood.streaming.cells import CellScoringStream
+from larkwood.streaming.corrections import CorrectionStream
+from larkwood.streaming.feed import Feed, wait_for
+from larkwood.streaming.play_files import PlayFileStream
+from larkwood.streaming.submissions import DailyPlayStream, PlayCountStream
 
 _DUMP = ("plays", "artists", "aliases")
 
@@ -25,6 +33,21 @@ _JOBS = {
     "classify": (cover.classify_from_file, ("cells",)),
 }
 
+_STREAMS = {
+    "follow-play-files": PlayFileStream,
+    "follow-play-counts": PlayCountStream,
+    "follow-daily-plays": DailyPlayStream,
+    "follow-corrections": CorrectionStream,
+    "follow-cells": CellScoringStream,
+}
+
+# What a streaming job may need beside its feed: a description, and how to load it from a path.
+_STATIC_INPUTS = {
+    "aliases": ("folder that holds artist_aliases.parquet", read_aliases),
+    "plays": ("folder that holds plays.parquet", lambda spark, at: read_table(spark, at, "plays")),
+    "model_path": ("folder of a stored model", lambda _, at: at),
+}
+
 _ROWS_SHOWN = 50
 
 
@@ -40,40 +63,77 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
-    options = _parser().parse_args(arguments)
-    spark = start_session(f"larkwood {options.command}")
-    if options.command == "query":
-        result = named_queries()[options.name](spark, options.tables)
-        if options.output:
-            result = store(result, options.output, options.format)
-    else:
-        job, inputs = _JOBS[options.command]
-        result = job(spark, *(getattr(options, name) for name in inputs), options.output)
-    result.show(_ROWS_SHOWN)
+    parser = argparse.ArgumentParser(prog="larkwood", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (job, inputs) in _JOBS.items():
+        _describe_job(commands.add_parser(name, help=_summary(job)), job, inputs)
+    for name, stream in _STREAMS.items():
+        _describe_stream(commands.add_parser(name, help=_summary(stream)), stream)
+    _describe_query(commands.add_parser("query", help="Run a named query on Parquet tables."))
 
+    options = parser.parse_args(arguments)
+    options.run(start_session(f"larkwood {options.command}"), options).show(_ROWS_SHOWN)
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
 
+def _summary(documented: Callable) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+def _takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="larkwood", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, inputs) in _JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for dataset in inputs:
-            command.add_argument(dataset, help=f"text file, or folder of them, with the {dataset}")
-        command.add_argument("output", help="folder for the job's tables")
 
+def _describe_job(command: argparse.ArgumentParser, job: Callable, inputs: Sequence[str]) -> None:
+    def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+        paths = [getattr(options, name) for name in (*inputs, "output")]
+        if not options.users:
+            return job(spark, *paths)
+        return job(spark, *paths, users=small_table(spark, zip(options.users), "user_id int"))
+
+    command.description = inspect.getdoc(job)
+    for name in inputs:
+        command.add_argument(name, help=f"text file, or folder of them, with the {name}")
+    command.add_argument("output", help="folder for the job's tables")
+    if _takes(job, "users"):
+        command.add_argument("--users", type=int, nargs="+", help="ids of the users to serve")
+    command.set_defaults(run=run, users=None)
+
+
+def _describe_stream(command: argparse.ArgumentParser, stream: type) -> None:
+    needs = {name: source for name, source in _STATIC_INPUTS.items() if _takes(stream, name)}
+
+    def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+        static = {name: load(spark, getattr(options, name)) for name, (_, load) in needs.items()}
+        job = stream(spark, options.output, **static)
+        wait_for(job.start(Feed(options.landing, interval=options.interval)))
+        return job.read()
+
+    command.description = inspect.getdoc(stream)
+    command.add_argument("landing", help="folder in which new files land")
+    for name, (description, _) in needs.items():
+        command.add_argument(name, help=description)
+    command.add_argument("output", help="folder for the job's tables and checkpoint")
+    command.add_argument("--interval", help="keep running at this pace, such as '1 minute'")
+    command.set_defaults(run=run)
+
+
+def _describe_query(command: argparse.ArgumentParser) -> None:
     queries = named_queries()
-    query = commands.add_parser(
-        "query",
-        help="Run a named query on a folder of Parquet tables.",
-        epilog="\n".join(f"{name}: {_summary(function)}" for name, function in queries.items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
+
+    def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+        query = queries[options.name]
+        if not options.output:
+            return query(spark, options.tables)
+        own_folder = {"output": f"{options.output}/stored"} if _takes(query, "output") else {}
+        return store(query(spark, options.tables, **own_folder), options.output, options.format)
+
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}: {_summary(query)}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    command.add_argument("tables", help="folder that holds <table>.parquet")
+    command.add_argument(
+        "--output",
+        help="store the whole result here; a query's own tables and progress go to stored/ within",
     )
-    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    query.add_argument("tables", help="folder that holds <table>.parquet")
-    query.add_argument("--output", help="store the whole result as a table in this folder")
-    query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
-    return parser
+    command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    command.set_defaults(run=run)

@@ -15,7 +15,7 @@ _AMOUNTS = ("play_rows", "play_total")
 
 
 class CorrectionStream:
-    """Maintains three tables under one folder.
+    """Keeps the alias map and each corrected artist's totals, in three tables under one folder.
 
     `spellings` holds the totals per artist id as it was played and is written once, so no batch
     reads the plays again. `aliases` holds the latest correction of each misspelt id, and `totals`

@@ -67,6 +67,17 @@ class Feed:
         )
 
 
+def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Block until a job's queries have ended. If one fails, stop the others and raise its error."""
+    running = [started] if isinstance(started, StreamingQuery) else list(started)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row, where later rows with the same key are exact copies.
 

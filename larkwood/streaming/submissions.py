@@ -35,7 +35,7 @@ class _RunningTotals:
 
 
 class PlayCountStream(_RunningTotals):
-    """`play_count` and `last_played_at` per user and corrected artist."""
+    """Keeps the submissions' `play_count` and `last_played_at` per user and corrected artist."""
 
     def __init__(self, spark: SparkSession, output: str, aliases: DataFrame):
         super().__init__(spark, output, PAIR)
@@ -52,7 +52,7 @@ class PlayCountStream(_RunningTotals):
 
 
 class DailyPlayStream(_RunningTotals):
-    """`songs`, distinct `listeners` and `late_songs` per artist and UTC day of playing."""
+    """Keeps `songs`, distinct `listeners` and `late_songs` per artist and UTC day of playing."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output, _DAY_AND_ARTIST)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from larkwood.operators.classifier.features import arrange
 from larkwood.operators.classifier.nodes import root_node, rule_table
 from larkwood.operators.classifier.settings import FIRST_TREE, TreeSettings
 from larkwood.operators.classifier.trees import TreeModel, fit_trees
+from larkwood.session import side_by_side
 from larkwood.sources.literals import small_table
 from larkwood.sources.tables import COVER_TYPES, FEATURES, LABEL, SCHEMAS
 from tests import made_up
@@ -81,11 +83,14 @@ def test_cutting_back_one_tree_equals_fitting_each_setting(spark, cells):
     is_test = F.col("cell_id") % 4 == 0
     outcomes = tuning.judge_nested_trees(cells, COVER, family, is_test)
     assert len(set(outcomes.values())) > 3
-    for settings in family:
+
+    def fit_directly(settings):
         model = fit_trees(cells.where(~is_test), COVER, settings)
         sides = (metrics.accuracy(LABEL, among=side) for side in (~is_test, is_test))
-        direct = (root_node(spark, model).leaves, *model.predict(cells).agg(*sides).first())
-        assert outcomes[settings] == pytest.approx(direct)
+        return root_node(spark, model).leaves, *model.predict(cells).agg(*sides).first()
+
+    direct = side_by_side(spark, (partial(fit_directly, settings) for settings in family))
+    assert list(outcomes.values()) == list(map(pytest.approx, direct))
 
 
 def test_trees_that_split_differently_are_not_nested(cells):

@@ -148,6 +148,12 @@ def test_the_command_line_loads_cells_and_quarantines_the_rest(spark, cell_file,
     assert_rows(stored(spark, tmp_path / "quarantine").select("line"), [("",), ("1,2,3",)])
 
 
+def test_the_command_line_serves_the_users_it_is_given(spark, taste_dump, tmp_path):
+    cli.main(["recommend", *taste_dump, str(tmp_path), "--users", "70", "71", "70", "99999"])
+    lines = StoredTable(spark, str(tmp_path / "recommendations"), file_format="text").read()
+    assert [line.split()[1] for (line,) in rows_of(lines)] == ["70", "71"]
+
+
 def test_the_command_line_stores_a_named_query(spark, awkward_tables, tmp_path):
     cli.main(["query", "user_activity", awkward_tables, "--output", str(tmp_path)])
     assert_matches_sql(stored(spark, tmp_path), USER_ACTIVITY_SQL, awkward_tables)
