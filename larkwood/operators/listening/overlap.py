@@ -39,6 +39,9 @@ def most_similar_listeners(pairs: DataFrame, targets: DataFrame, count: int = 5)
         .groupBy("user_id", "other_user_id")
         .agg(F.count("artist_id").alias("met"))
     )
+    if not others.is_small:
+        # A join to a large table reads its rows twice, and these are costly to make.
+        candidates = materialize(candidates)
 
     shared = F.col("met") + F.bit_count(_shared_stars())
     compared = others.join(chosen.join(candidates, "user_id"), "other_user_id").withColumns(
