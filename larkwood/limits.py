@@ -23,7 +23,7 @@ class Limit:
 
 
 # Largest measured table that is broadcast; larger ones are joined by a salted shuffle.
-BROADCAST_BYTES = Limit("spark.larkwood.broadcastBytes", 64 * 2**20)
+BROADCAST_BYTES = Limit("spark.larkwood.broadcastBytes", 32 * 2**20)
 
 # Most rows of one key that a single task orders or solves; larger groups are split.
 GROUP_ROWS = Limit("spark.larkwood.groupRows", 100_000)

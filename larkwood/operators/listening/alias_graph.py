@@ -3,13 +3,11 @@
 Both jobs need a number of passes that is logarithmic in the longest path, and store each pass.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkwood.functions.chance import random_bits
 from larkwood.operators.listening.aliases import complete_corrections
+from larkwood.operators.relational.components import connected_components
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.sources.scratch import materialize
 
@@ -58,40 +56,9 @@ def chain_ends(aliases: DataFrame) -> DataFrame:
 def linked_groups(corrections: DataFrame) -> DataFrame:
     """The connected groups of artists, where every complete correction is a two-way link.
 
-    Returns `artist_id`, `group_id` (the group's smallest id) and `group_size`. The method is
-    randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node takes the
-    name of whichever of itself and its neighbours comes first in a new random order, until no
-    link joins two different names. A hub costs one pre-aggregated minimum, not a large group.
+    Returns `artist_id`, `group_id` (the group's smallest id) and `group_size`.
     """
-    complete = complete_corrections(corrections)
-    ids = complete.select(F.explode(F.array("bad_id", "good_id")).alias("artist_id")).distinct()
-    members = ids.withColumn("node", F.col("artist_id"))
-    links = _distinct_links(complete.selectExpr("bad_id AS node", "good_id AS other"))
-    for step in count():
-        if links.isEmpty():
-            break
-        around = links.selectExpr(
-            "stack(4, node, other, other, node, node, node, other, other) AS (node, near)"
-        )
-        first = F.min_by("near", random_bits("contraction", ["near"], seed=step))
-        names = Lookup(around.groupBy("node").agg(first.alias("name")))
-        members = _rename(members, "node", names)
-        if not names.is_small:
-            members = materialize(members)
-        links = _distinct_links(_rename(_rename(links, "node", names), "other", names))
-
-    members = materialize(members)
-    groups = members.groupBy("node").agg(
-        F.min("artist_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return Lookup(groups).join(members, "node").drop("node")
-
-
-def _distinct_links(links: DataFrame) -> DataFrame:
-    ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-    return materialize(links.where("node <> other").select(*ends).distinct())
-
-
-def _rename(rows: DataFrame, column: str, names: Lookup) -> DataFrame:
-    named = names.renamed(node=column).join(rows, column, "left")
-    return named.withColumn(column, F.coalesce("name", column)).drop("name")
+    links = complete_corrections(corrections).selectExpr("bad_id AS node", "good_id AS other")
+    members = materialize(connected_components(links)).toDF("artist_id", "group_id")
+    sizes = Lookup(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    return sizes.join(members, "group_id").select("artist_id", "group_id", "group_size")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkwood.functions.vectors import dot
-from larkwood.operators.relational.lookup import Lookup
+from larkwood.operators.relational.lookup import Lookup, join_each
 from larkwood.operators.vectors.search import top_scores
 from larkwood.sources.stored import StoredTable
 
@@ -47,8 +47,12 @@ class Factors:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the `score` of each row's user and artist, null if either has no vector."""
-        with_taste = self.users.renamed(features="_taste").join(pairs, "user_id", "left")
-        with_both = self.artists.renamed(features="_style").join(with_taste, "artist_id", "left")
+        with_both = join_each(
+            pairs,
+            "left",
+            user_id=self.users.renamed(features="_taste"),
+            artist_id=self.artists.renamed(features="_style"),
+        )
         return with_both.select(*pairs.columns, dot("_taste", "_style").alias("score"))
 
     def recommend(

@@ -9,11 +9,14 @@ from pyspark.sql import types as T
 
 from larkwood.functions.numbers import sum_or_zero
 from larkwood.limits import BROADCAST_BYTES
-from larkwood.sources.scratch import materialize
+from larkwood.sources.scratch import materialize, rereadable
 
 # Keys that hold this share of the rows are salted, so there are at most a thousand of them.
 _HOT_SHARE = 0.001
 
+# Where frequent keys cannot be known, every key is salted and the table copied this many times.
+_BLIND_SALTS = 32
+
 _WORD_BYTES = 8
 
 
@@ -26,7 +29,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table = materialize(table)
-        self.count, size = self.table.agg(F.count("*"), sum_or_zero(_row_bytes(table))).first()
+        row_bytes = _bytes(F.struct("*"), table.schema)
+        self.count, size = self.table.agg(F.count("*"), sum_or_zero(row_bytes)).first()
         self.is_small = size <= BROADCAST_BYTES.of(table.sparkSession)
 
     def renamed(self, **new_names: str) -> "Lookup":
@@ -38,32 +42,62 @@ class Lookup:
     def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to this table: inner, left, semi or anti.
 
-        Unless the table is small, the keys of `rows` are first read once to find frequent ones.
+        Unless the table is small, the keys of `rows` are first scanned to find frequent ones.
+        Rows that take more than a scan to compute are stored for that, and not computed twice.
+        """
+        return _join_in_turn(rows, [(self, [on] if isinstance(on, str) else list(on))], how)
+
+    def join_stream(self, rows: DataFrame, on: str, how: str, spread_by: str) -> DataFrame:
+        """As `join`, for a stream, whose frequent keys are not known beforehand.
+
+        Unless the table is small, the rows of every key are spread by their value of `spread_by`.
         """
-        keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
-            return rows.join(F.broadcast(self.table), keys, how)
-        if rows.isStreaming:
-            # A stream's frequent keys are not known beforehand, but its batches are bounded.
-            return rows.join(self.table, keys, how)
-        return _salted_join(rows, self.table, keys, how)
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    """The size of a row in Spark's binary format: a word per column, plus text and arrays."""
-    size = F.lit(_WORD_BYTES * (len(table.columns) + 1)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            content = F.octet_length(field.name)
-        elif isinstance(field.dataType, T.AtomicType):
-            continue
-        elif isinstance(getattr(field.dataType, "elementType", None), T.NumericType):
-            is_float = field.dataType.elementType == T.FloatType()
-            content = F.array_size(field.name) * (4 if is_float else _WORD_BYTES)
+            return self.join(rows, on, how)
+        salt = F.pmod(F.hash(spread_by), F.lit(_BLIND_SALTS))
+        return _salted_join(rows, salt, self.table, F.lit(_BLIND_SALTS), [on], how)
+
+
+def join_each(rows: DataFrame, how: str = "inner", /, **tables: Lookup) -> DataFrame:
+    """Join several tables, each on the column that names it, with one scan for frequent keys."""
+    return _join_in_turn(rows, [(table, [key]) for key, table in tables.items()], how)
+
+
+def _join_in_turn(rows: DataFrame, joins: list[tuple[Lookup, list[str]]], how: str) -> DataFrame:
+    shuffled = [keys for lookup, keys in joins if not lookup.is_small]
+    if shuffled:
+        rows = rereadable(rows)
+        hashes = rows.select(*(_key_hash(rows, keys).alias(keys[0]) for keys in shuffled))
+        frequent = iter(hashes.freqItems(hashes.columns, _HOT_SHARE).first())
+    for lookup, keys in joins:
+        if lookup.is_small:
+            rows = rows.join(F.broadcast(lookup.table), keys, how)
         else:
-            raise TypeError(f"cannot measure column {field.name} of type {field.dataType}")
-        size += F.coalesce(content + 2 * _WORD_BYTES, F.lit(0))
-    return size
+            rows = _join_spreading(rows, lookup.table, keys, next(frequent), how)
+    return rows
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes in Spark's binary format, beyond the word that every column has."""
+    if isinstance(kind, T.StructType):
+        words = F.lit(_WORD_BYTES * (len(kind) + 1)).cast("long")
+        varying = (field for field in kind if not _fits_word(field.dataType))
+        return sum((_bytes(value[field.name], field.dataType) for field in varying), words)
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value).cast("long")
+    elif not isinstance(kind, T.ArrayType):
+        raise TypeError(f"cannot measure values of type {kind}")
+    elif _fits_word(kind.elementType):
+        width = 4 if kind.elementType == T.FloatType() else _WORD_BYTES
+        content = F.array_size(value).cast("long") * width
+    else:
+        sizes = F.transform(value, lambda item: _bytes(item, kind.elementType) + _WORD_BYTES)
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    return F.coalesce(content + 2 * _WORD_BYTES, F.lit(0))
+
+
+def _fits_word(kind: T.DataType) -> bool:
+    return isinstance(kind, T.AtomicType) and not isinstance(kind, T.StringType | T.BinaryType)
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -72,13 +106,19 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("long") if is_whole[key] else key for key in keys))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hashes = rows.select(_key_hash(rows, keys).alias("key"))
-    frequent = hashes.freqItems(["key"], _HOT_SHARE).first()[0]
+def _join_spreading(
+    rows: DataFrame, table: DataFrame, keys: list[str], frequent: list[int], how: str
+) -> DataFrame:
+    """A shuffled join that spreads the keys with `frequent` hashes over all tasks."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salting by input partition spreads even identical rows, and a retried task repeats it.
-    own_salt = F.when(_key_hash(rows, keys).isin(frequent), F.spark_partition_id() % salts)
-    last_salt = F.when(_key_hash(table, keys).isin(frequent), salts - 1)
-    salted = rows.withColumn("_salt", own_salt.otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt.otherwise(0))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salt = F.when(_key_hash(rows, keys).isin(frequent), F.spark_partition_id() % salts)
+    copies = F.when(_key_hash(table, keys).isin(frequent), salts)
+    return _salted_join(rows, salt.otherwise(0), table, copies.otherwise(1), keys, how)
+
+
+def _salted_join(
+    rows: DataFrame, salt: Column, table: DataFrame, salts: Column, keys: list[str], how: str
+) -> DataFrame:
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -4,12 +4,15 @@ import tempfile
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from larkwood.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROW_BY_ROW_STEPS = ("Project", "Filter", "Generate", "SubqueryAlias")
+
 _choosing_folder = threading.Lock()
 
 
@@ -37,6 +40,48 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, store them in the shared folder and cut their lineage."""
+    """Compute the rows once, store them in the shared folder and cut their lineage.
+
+    Rows that are mere columns of a stored table are returned as they are.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    while _only_picks_columns(plan):
+        plan = plan.child()
+    if _is_stored(plan):
+        return rows
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again: a scan of a stored table, or else a copy."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in _ROW_BY_ROW_STEPS:
+        plan = plan.child()
+    return rows if _is_stored(plan) else materialize(rows)
+
+
+def scratch_table(rows: DataFrame, name: str) -> DataFrame:
+    """As `materialize`, in Parquet: smaller, and read column by column, but never cleaned up."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _only_picks_columns(plan: JavaObject) -> bool:
+    if plan.nodeName() != "Project":
+        return False
+    picked = plan.projectList()
+    columns = (picked.apply(index) for index in range(picked.size()))
+    values = (column.child() if column.nodeName() == "Alias" else column for column in columns)
+    return all(value.nodeName() == "AttributeReference" for value in values)
+
+
+def _is_stored(plan: JavaObject) -> bool:
+    match plan.nodeName():
+        case "LogicalRDD":
+            return plan.rdd().isCheckpointed()
+        case "LogicalRelation":
+            return not plan.isStreaming() and plan.relation().toString() == "parquet"
+        case name:
+            return name == "LocalRelation"
