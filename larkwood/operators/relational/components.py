@@ -43,6 +43,7 @@ def _first_names(offers: DataFrame, step: int) -> Lookup:
 
 
 def _rename(rows: DataFrame, names: Lookup, *columns: str) -> DataFrame:
+    """Replace nodes by their names. Those of finished components have none, and stay."""
     tables = {column: names.renamed(node=column, name=f"new_{column}") for column in columns}
-    renamed = join_each(rows, **tables).drop(*columns)
-    return renamed.withColumnsRenamed({f"new_{column}": column for column in columns})
+    latest = {column: F.coalesce(f"new_{column}", column) for column in columns}
+    return join_each(rows, "left", **tables).withColumns(latest).select(rows.columns)
