@@ -17,7 +17,7 @@ from larkwood.functions.chance import DEFAULT_SEED, random_below, random_bits
 from larkwood.functions.numbers import sum_or_zero
 from larkwood.llm.corpus import packed, unpacked
 from larkwood.operators.relational.lookup import Lookup
-from larkwood.operators.relational.running import running_sums, with_position
+from larkwood.operators.relational.running import Order, running_sums, with_position
 from larkwood.sources.scratch import materialize
 
 
@@ -76,7 +76,7 @@ def assign_shards(
 
     both_ways = "stack(2, node, other, other, node) AS (node, other)"
     arcs = materialize(links.where("node <> other").selectExpr(both_ways))
-    linked = arcs.select("node").distinct()
+    linked = arcs.groupBy("node").agg(F.count("*").alias("degree"))
     start = random_below(shards, "shard", ["node"], settings.seed).cast("int")
     placed = Lookup(nodes.join(linked, "node").withColumn("shard", start))
     loads = _loads(placed.table, shards)
@@ -92,13 +92,13 @@ def assign_shards(
             idle_sweeps = 1
             continue
         moved = placed.table.join(moves, "node", "left")
-        placed = Lookup(moved.select("node", "weight", F.coalesce("goal", "shard").alias("shard")))
+        placed = Lookup(moved.withColumn("shard", F.coalesce("goal", "shard")).drop("goal"))
         loads, idle_sweeps = _loads(placed.table, shards), 0
 
     staying = placed.table
     if any(load > capacity for load, capacity in zip(loads, capacities)):
         attached = _neighbours(placed, arcs).groupBy("node", "weight", "shard").agg(_at_home())
-        ranked = _within(materialize(attached), "shard", F.desc("at_home"), capacities)
+        ranked = _within(materialize(attached), "shard", [F.desc("at_home")], capacities)
         staying = materialize(ranked)
         loads = _loads(staying, shards)
     rooms = [capacity - load for capacity, load in zip(capacities, loads)]
@@ -112,10 +112,14 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
 
 
 def _neighbours(placed: Lookup, arcs: DataFrame) -> DataFrame:
-    """Each placed node with each shard, `goal`, that holds some of its neighbours, and how many."""
+    """Each placed node with each shard, `goal`, that holds some of its `neighbours`.
+
+    Their `need` of the node is the share of their links that lead to it.
+    """
     homes = placed.renamed(node="other", shard="goal").join(arcs, "other")
     counts = homes.groupBy("node", "goal").agg(
         F.count("*").alias("neighbours"),
+        F.sum(1 / F.col("degree").cast("decimal(18)")).alias("need"),
         F.min("other").alias("lowest"),
         F.max("other").alias("highest"),
     )
@@ -134,21 +138,23 @@ def _wishes(placed: Lookup, arcs: DataFrame, sweep: int) -> DataFrame:
     neighbours never just trade places.
     """
     may_follow = F.expr("highest > node" if sweep % 2 else "lowest < node")
-    offer = F.struct("neighbours", F.hash("node", "goal", F.lit(sweep)), "goal")
+    offer = F.struct("neighbours", "need", F.hash("node", "goal", F.lit(sweep)), "goal")
     choices = _neighbours(placed, arcs).groupBy("node", "weight")
     best = choices.agg(_at_home(), F.max(F.when(may_follow, offer)).alias("best"))
-    gains = best.selectExpr("node", "weight", "best.goal", "best.neighbours - at_home AS gain")
-    return materialize(gains.where("gain > 0"))
+    gains = best.withColumn("gain", F.col("best.neighbours") - F.col("at_home")).where("gain > 0")
+    return materialize(gains.select("node", "weight", "gain", "best.goal", "best.need"))
 
 
 def _admitted(wishes: DataFrame, quotas: Sequence[int]) -> DataFrame:
-    granted = wishes if wishes.isEmpty() else _within(wishes, "goal", F.desc("gain"), quotas)
+    """Among equal gains need decides, so that a huge group does not crowd out many small ones."""
+    priority = [F.desc("gain"), F.desc("need")]
+    granted = wishes if wishes.isEmpty() else _within(wishes, "goal", priority, quotas)
     return materialize(granted.select("node", "goal"))
 
 
-def _within(nodes: DataFrame, shard: str, priority: Column, limits: Sequence[int]) -> DataFrame:
+def _within(nodes: DataFrame, shard: str, priority: Order, limits: Sequence[int]) -> DataFrame:
     """Each shard's nodes in order of `priority`, as far as their weight stays within its limit."""
-    queued = running_sums(nodes, shard, [priority, "node"], load=F.col("weight"))
+    queued = running_sums(nodes, shard, [*priority, "node"], load=F.col("weight"))
     return queued.where(F.col("load") <= F.get(F.lit(list(limits)), shard))
 
 
