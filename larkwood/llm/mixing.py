@@ -65,7 +65,7 @@ class Mix:
 
         words = round(self._targets.table.agg(sum_or_zero("target")).first()[0])
         self.block_words = max(words // max(settings.blocks_per_source * self._targets.count, 1), 1)
-        self._seats = Lookup(self._apportion(round(words / self.block_words)))
+        self._seats = Lookup(self._apportion(-(-words // self.block_words)))
 
     def quotas(self) -> DataFrame:
         """The number of `blocks` that each `shard` takes from each `source`."""
