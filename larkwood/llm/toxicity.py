@@ -28,7 +28,16 @@ TOXIC_FROM = 0.7
 
 _WINDOW_WORDS = 64
 _DICTIONARY_BYTES = 2**15
-_COMPRESSION_LEVEL = 5
+
+# A compression level would pick its search by the dictionary's size, and so favour one of the two.
+_MATCH_SEARCH = {
+    "strategy": zstandard.STRATEGY_GREEDY,
+    "min_match": 6,
+    "search_log": 6,
+    "hash_log": 17,
+    "chain_log": 16,
+    "window_log": 16,
+}
 
 # Zstandard finds no match in the last bytes of its input, and stores a window unchanged unless it
 # shrinks by some percent. A tail of zero words takes care of both.
@@ -207,13 +216,14 @@ class _Trainer:
         )
 
     def _dictionary(self, texts: np.ndarray, telling: np.ndarray) -> bytes:
-        kept = texts[self._owner] & telling[self._word]
-        codes = self._codes[kept]
-        if codes.nbytes <= _DICTIONARY_BYTES:
-            return codes.tobytes()
+        codes = self._codes[texts[self._owner] & telling[self._word]]
+        if not len(codes):
+            return b""
+        # The trainer needs more text than a dictionary holds, so a short excerpt is repeated.
+        codes = np.tile(codes, 2 * _DICTIONARY_BYTES // codes.nbytes + 1)
         samples = [part.tobytes() for part in np.array_split(codes, len(codes) // _WINDOW_WORDS)]
         trained = zstandard.train_dictionary(
-            _DICTIONARY_BYTES, samples, k=4 * codes.itemsize, d=codes.itemsize, split_point=1.0
+            _DICTIONARY_BYTES, samples, k=2 * codes.itemsize, d=codes.itemsize, split_point=1.0
         )
         return trained.as_bytes()
 
@@ -231,8 +241,9 @@ def _compressed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
     # As raw content a dictionary brings no entropy tables, so that only its matches count.
     padded = content + bytes(_PADDING_WORDS * windows.itemsize)
     dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
-    compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary).compress
+    search = zstandard.ZstdCompressionParameters(**_MATCH_SEARCH)
+    dictionary.precompute_compress(compression_params=search)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
