@@ -1,10 +1,10 @@
 """Describing and maintaining the play counts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkwood.jobs.play_store import PlayStore
@@ -12,10 +12,10 @@ from larkwood.operators.listening import plays, sketches
 from larkwood.operators.listening.catalogue import with_names
 from larkwood.operators.listening.overlap import most_similar_listeners
 from larkwood.operators.recommender.export import export_lists
-from larkwood.operators.relational.custom import Chunk, flat_map_groups
+from larkwood.operators.relational.custom import Chunk, GroupCode, flat_map_groups
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.ranking import first_rows, top_per_group
-from larkwood.operators.relational.running import joined_values, running_sums, split_hot_groups
+from larkwood.operators.relational.running import joined_values
 from larkwood.plans.shared import (
     ARTIST_NAMES_SQL,
     CORRECTED_PAIRS_SQL,
@@ -195,28 +195,6 @@ COLD_START_REPORT_SQL = f"""
 """
 
 
-def heavy_rotation(spark: SparkSession, tables: str) -> DataFrame:
-    """The most-played artists that make up half of each user's plays, found by per-user code.
-
-    Such code runs in one task per user, so users with too many artists for that get the same
-    answer from running sums instead.
-    """
-    ordinary, hot = split_hot_groups(materialize(read_pairs(spark, tables)), "user_id")
-    order = [F.desc("play_count"), "artist_id"]
-    by_code = flat_map_groups(
-        ordinary.withColumn("total", F.sum("play_count").over(Window.partitionBy("user_id"))),
-        key="user_id",
-        order=order,
-        code=_until_half_of_total,
-        schema="position int, artist_id bigint, play_count bigint, running_total bigint",
-    )
-    if hot is None:
-        return by_code
-    summed = running_sums(hot, "user_id", order, position=F.lit(1), plays=F.col("play_count"))
-    needed = summed.where("2 * (plays - play_count) < plays_total")
-    return by_code.union(needed.withColumnRenamed("plays", "running_total").to(by_code.schema))
-
-
 def _until_half_of_total(_user_id: object, chunks: Iterator[Chunk]) -> Iterator[Chunk]:
     rows_so_far = plays_so_far = 0
     for chunk in chunks:
@@ -234,6 +212,24 @@ def _until_half_of_total(_user_id: object, chunks: Iterator[Chunk]) -> Iterator[
         rows_so_far, plays_so_far = rows_so_far + taken, running[-1]
 
 
+def heavy_rotation(
+    spark: SparkSession,
+    tables: str,
+    code: GroupCode = _until_half_of_total,
+    schema: str = "position int, artist_id bigint, play_count bigint, running_total bigint",
+    order: Sequence[Column | str] | None = None,
+) -> DataFrame:
+    """Run code over each user's pairs, by default to find the artists behind half of their plays.
+
+    The code gets all of a user's `artist_id`, `play_count` and `total` in bounded chunks, by
+    `order` or else most played first, and yields the columns of `schema`.
+    """
+    pairs = read_pairs(spark, tables)
+    totalled = pairs.withColumn("total", F.sum("play_count").over(Window.partitionBy("user_id")))
+    order = order or [F.desc("play_count"), "artist_id"]
+    return flat_map_groups(totalled, "user_id", order, code, schema)
+
+
 HEAVY_ROTATION_SQL = f"""
     SELECT user_id, row_number() OVER so_far::INTEGER AS position, artist_id, play_count,
            sum(play_count) OVER so_far::BIGINT AS running_total

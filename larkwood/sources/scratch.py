@@ -54,10 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
-    """The rows in a form that is cheap to read again: a scan of a stored table, or else a copy."""
+    """The rows in a form that is cheap to read again.
+
+    They are stored, unless they already come from a stored table row by row, without a shuffle.
+    """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in _ROW_BY_ROW_STEPS:
-        plan = plan.child()
+    while plan.nodeName() in _ROW_BY_ROW_STEPS or _broadcasts_right_side(plan):
+        plan = plan.children().head()
     return rows if _is_stored(plan) else materialize(rows)
 
 
@@ -77,6 +80,10 @@ def _only_picks_columns(plan: JavaObject) -> bool:
     return all(value.nodeName() == "AttributeReference" for value in values)
 
 
+def _broadcasts_right_side(plan: JavaObject) -> bool:
+    return plan.nodeName() == "Join" and "broadcast" in plan.hint().rightHint().toString()
+
+
 def _is_stored(plan: JavaObject) -> bool:
     match plan.nodeName():
         case "LogicalRDD":

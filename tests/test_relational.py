@@ -8,12 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkwood.functions.chance import held_out
+from larkwood.limits import GROUP_ROWS
 from larkwood.operators.relational.custom import flat_map_groups, map_vectors
-from larkwood.operators.relational.lookup import Lookup
+from larkwood.operators.relational.lookup import Lookup, join_each
 from larkwood.operators.relational.running import by_group_size, running_sums, with_position
+from larkwood.plans.listening import heavy_rotation
+from larkwood.plans.shared import read_pairs
 from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
+from larkwood.sources.scratch import materialize
 from tests.comparing import assert_rows, rows_of
+from tests.stopping import calls_to
 
 
 def largest_partition_share(rows):
@@ -47,6 +52,26 @@ def test_a_large_lookup_spreads_identical_hot_rows(spark, cramped):
         assert largest_partition_share(joined) < 0.2
 
 
+def test_stored_tables_are_not_copied_and_frequent_keys_are_found_once(spark, cramped, tmp_path):
+    table = materialize(spark.range(5).withColumn("half", F.col("id") / 2))
+    spark.range(20).selectExpr("id % 5 AS a", "id % 3 AS b").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    with calls_to(type(rows), "checkpoint") as copies, calls_to(type(rows), "freqItems") as scans:
+        halves = {key: Lookup(table.toDF(key, f"half_{key}")) for key in "ab"}
+        joined = join_each(rows.where("a > 0"), **halves).select("half_a", "half_b")
+    assert (len(copies), len(scans)) == (0, 1)
+    assert_rows(joined, [(n % 5 / 2, n % 3 / 2) for n in range(20) if n % 5])
+
+
+def test_the_callers_code_also_runs_for_users_with_very_many_pairs(spark, awkward_tables, cramped):
+    def count_artists(_user_id, chunks):
+        yield {"artists": [sum(len(chunk["artist_id"]) for chunk in chunks)]}
+
+    expected = rows_of(read_pairs(spark, awkward_tables).groupBy("user_id").count())
+    assert max(artists for _, artists in expected) > GROUP_ROWS.of(spark)
+    assert_rows(heavy_rotation(spark, awkward_tables, count_artists, "artists bigint"), expected)
+
+
 def test_running_sums_equal_plain_accumulation(spark, any_limits):
     chance = random.Random(0)
     groups = {key: chance.choices(range(-5, 10), k=size) for key, size in enumerate([90, 1, 13, 5])}
