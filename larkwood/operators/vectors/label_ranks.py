@@ -1,20 +1,33 @@
-"""How well dot products rank the items of a query's own label above all others, exactly."""
+"""How well dot products rank the items of a query's own label above all others, exactly.
+
+Items are dealt into parts, and every query scores every part once. A query's scores are then
+regrouped into *bands* of score, with limits taken from a sample of items so that a band holds about
+as many scores as a part. Comparisons within a band are counted from its sorted scores, and those
+across bands from the bands' totals, so no task needs all of a query's scores.
+"""
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkwood.functions.vectors import to_matrix
-from larkwood.limits import BLOCK_VECTORS
-from larkwood.operators.relational.lookup import Lookup
-from larkwood.operators.relational.running import with_position
+from larkwood.functions.vectors import from_matrix, to_matrix
+from larkwood.limits import BLOCK_VECTORS, task_count
+from larkwood.operators.vectors.blocks import sample_vectors
 from larkwood.operators.vectors.tiles import apply_to_tiles, score_slices
 from larkwood.sources.scratch import materialize
 
-_COUNTS = ("comparisons", "correct", "tied")
+_MOST_BANDS = 4096
+_SAMPLE_PER_BAND = 8
+
+_LEAST_SCORES_PER_TASK = 100_000
+_MOST_SCORES_PER_TASK = 4_000_000
+
+# Ascending distinct scores, each with the number of items of the query's label and of others.
+_RUN = "id bigint, band bigint, scores array<double>, own array<bigint>, others array<bigint>"
+_BAND = "id bigint, band bigint, own bigint, others bigint, correct bigint, tied bigint"
 
 
 def label_comparisons(queries: DataFrame, items: DataFrame) -> DataFrame:
@@ -23,45 +36,100 @@ def label_comparisons(queries: DataFrame, items: DataFrame) -> DataFrame:
     Returns the query's `id`, its number of `comparisons`, and how many of them are `correct`
     (the item with the label scores higher) and `tied`. Queries with nothing to compare are left
     out, as are rows without a label.
-
-    Items are cut into parts in label order, so one label lies in a run of adjacent parts. A block
-    is two parts: one supplies the items with the label, the other their rivals. Counts add up
-    over blocks, so no task needs all of a query's scores.
     """
-    part_size = BLOCK_VECTORS.of(items.sparkSession)
-    ordered = with_position(items.where("label IS NOT NULL"), ["label", "id"])
-    parted = materialize(ordered.withColumn("part", F.floor(F.col("position") / part_size)))
-    parts = max(1, math.ceil(parted.count() / part_size))
-
-    runs = parted.groupBy("label").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    own_blocks = F.sequence(F.col("low") * parts, (F.col("high") + 1) * parts - 1)
-    routed = Lookup(runs).join(queries, "label")
-    routed = routed.select("id", "label", "features", own_blocks.alias("blocks"))
-
-    part, block = F.col("part"), F.col("block")
-    as_supplier = F.sequence(part * parts, (part + 1) * parts - 1)
-    as_rival = F.sequence(part, part + parts * (parts - 1), F.lit(parts))
-    blocked = parted.withColumn("block", F.explode(F.array_union(as_supplier, as_rival))).select(
-        "block",
+    spark, queries = items.sparkSession, queries.where("label IS NOT NULL")
+    alike = items.where("label IS NOT NULL").groupBy("label", "features")
+    distinct = materialize(alike.agg(F.count("*").alias("copies"), F.min("id").alias("id")))
+    item_count = distinct.count()
+    parts = math.ceil(item_count / BLOCK_VECTORS.of(spark)) or 1
+
+    # Equal vectors share a part, which gives them exactly equal scores.
+    parted = distinct.withColumn("block", F.pmod(F.xxhash64("features"), F.lit(parts)))
+    routed = queries.select(
+        F.col("id").cast("long"),
         "label",
         "features",
-        (F.floor(block / parts) == part).alias("supplies"),
-        (block % parts == part).alias("rivals"),
+        _band_limits(distinct, min(parts, _MOST_BANDS)).alias("limits"),
+        F.sequence(F.lit(0), F.lit(parts - 1)).alias("blocks"),
+    )
+    tile_queries = math.ceil(_MOST_SCORES_PER_TASK * parts / max(item_count, 1))
+    runs = apply_to_tiles(routed, parted, _sorted_runs, _RUN, most_visits=tile_queries)
+
+    scores = queries.count() * item_count
+    tasks = task_count(spark, scores, _LEAST_SCORES_PER_TASK, _MOST_SCORES_PER_TASK)
+    dealt = runs.withColumn("task", F.pmod(F.hash("id", "band"), F.lit(tasks)))
+    bands = dealt.groupBy("task").applyInArrow(_count_in_bands, _BAND)
+    lower = F.sum("others").over(Window.partitionBy("id").orderBy("band")) - F.col("others")
+    summed = bands.withColumn("lower", lower).groupBy("id").agg(
+        (F.sum("own") * F.sum("others")).alias("comparisons"),
+        F.sum(F.col("correct") + F.col("own") * F.col("lower")).alias("correct"),
+        F.sum("tied").alias("tied"),
     )
-    schema = ", ".join(f"{name} bigint" for name in ("id", *_COUNTS))
-    counted = apply_to_tiles(routed, blocked, _count_in_tile, schema)
-    summed = counted.groupBy("id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     return summed.where("comparisons > 0")
 
 
-def _count_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
-    labels, supplies, rivals = (items[name].to_numpy() for name in ("label", "supplies", "rivals"))
-    query_labels = queries["label"].to_numpy()
-    counts = np.zeros((len(_COUNTS), len(queries)), np.int64)
-    for start, scores in score_slices(to_matrix(queries["features"]), to_matrix(items["features"])):
-        for row, score in enumerate(scores, start):
-            is_own = labels == query_labels[row]
-            own, other = np.sort(score[is_own & supplies]), np.sort(score[~is_own & rivals])
-            below, through = (np.searchsorted(other, own, side).sum() for side in ("left", "right"))
-            counts[:, row] = len(own) * len(other), below, through - below
-    return pa.table({"id": queries["id"].cast(pa.int64()), **dict(zip(_COUNTS, counts))})
+def _band_limits(items: DataFrame, bands: int) -> Column:
+    """For a query's `features`, the scores at which its second and later bands begin."""
+    if bands == 1:
+        return F.array().cast("array<double>")
+    sample = to_matrix(sample_vectors(items, bands * _SAMPLE_PER_BAND).toArrow()["features"])
+    places = np.arange(1, bands) * len(sample) // bands
+
+    @F.arrow_udf("array<double>")
+    def limits(features: pa.Array) -> pa.Array:
+        slices = score_slices(to_matrix(features), sample)
+        return from_matrix(np.concatenate([np.sort(scores)[:, places] for _, scores in slices]))
+
+    return limits("features")
+
+
+def _sorted_runs(queries: pa.Table, items: pa.Table) -> pa.Table:
+    """One row for each query and band that holds any of the tile's scores."""
+    # A part may be empty, since parts are dealt by hash.
+    scores = np.empty((len(queries), len(items)))
+    if scores.size:
+        sides = (to_matrix(side["features"]) for side in (queries, items))
+        for start, some in score_slices(*sides):
+            scores[start : start + len(some)] = some
+    limits = to_matrix(queries["limits"])
+    order = np.argsort(np.hstack([limits, scores]), axis=1, kind="stable") - limits.shape[1]
+    query, place = np.nonzero(order >= 0)
+    item, band = order[query, place], np.cumsum(order < 0, axis=1)[query, place]
+
+    score, copies = scores[query, item], items["copies"].to_numpy()[item]
+    is_own = queries["label"].to_numpy()[query] == items["label"].to_numpy()[item]
+    firsts = _run_starts(query, score)
+    columns = {
+        "scores": score[firsts],
+        "own": np.add.reduceat(copies * is_own, firsts),
+        "others": np.add.reduceat(copies * ~is_own, firsts),
+    }
+    starts = _run_starts(query[firsts], band[firsts])
+    bounds, heads = np.append(starts, len(firsts)), firsts[starts]
+    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+    return pa.table({"id": queries["id"].take(query[heads]), "band": band[heads], **lists})
+
+
+def _count_in_bands(runs: pa.Table) -> pa.Table:
+    """Merge the runs of each query and band, and count the comparisons inside."""
+    lists = [runs[name].combine_chunks() for name in ("scores", "own", "others")]
+    keys = [runs[name].to_numpy()[lists[0].value_parent_indices()] for name in ("id", "band")]
+    values = [*keys, *(each.flatten().to_numpy() for each in lists)]
+    order = np.lexsort(values[2::-1])
+    ids, band, scores, own, others = (each[order] for each in values)
+
+    firsts = _run_starts(ids, band, scores)
+    ids, band = ids[firsts], band[firsts]
+    own, others = np.add.reduceat(own, firsts), np.add.reduceat(others, firsts)
+    starts, before = _run_starts(ids, band), np.cumsum(others) - others
+    lower = before - np.repeat(before[starts], np.diff(starts, append=len(before)))
+    counts = {"own": own, "others": others, "correct": own * lower, "tied": own * others}
+    sums = {name: np.add.reduceat(each, starts) for name, each in counts.items()}
+    return pa.table({"id": ids[starts], "band": band[starts], **sums})
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The positions at which any of the keys differs from the position before."""
+    opens = np.ones(len(keys[0]), bool)
+    opens[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(opens)

@@ -18,6 +18,9 @@ from larkwood.operators.vectors.maxima import best_in_tile
 from larkwood.operators.vectors.tiles import apply_to_tiles
 from larkwood.sources.scratch import materialize
 
+# An approximate search saves by skipping blocks, so it cuts even a small catalogue into this many.
+_LEAST_APPROXIMATE_BLOCKS = 48
+
 _CALIBRATION_QUERIES = 200
 _CHOICES_AT_ONCE = 1_000_000
 
@@ -37,14 +40,16 @@ def top_scores(
     Returns `query_id`, `rank`, `item_id` and the true `score` in double precision, with ties going
     to the smaller item id. Vectors must be finite and equally long.
 
-    Items that fit one block are searched directly. Otherwise each query searches its most
-    promising block first. The worst score it keeps there is its *floor*, and it then searches only
-    the blocks whose bound reaches that floor, which is exact. With a `recall` below 1 the bounds
-    are lowered, as far as a random sample of queries can bear and still find that share of its
-    true best items.
+    Each query searches its most promising block of items first. The worst score it keeps there is
+    its *floor*, and it then searches only the blocks whose bound reaches that floor, which is
+    exact. With a `recall` below 1 the bounds are lowered, at any size, as far as a random sample of
+    queries can bear and still find that share of its true best items.
     """
     queries = queries.select("id", "features", F.lit(-math.inf).alias("floor"))
-    block_count = math.ceil(items.count() / BLOCK_VECTORS.of(items.sparkSession))
+    item_count = items.count()
+    block_count = math.ceil(item_count / BLOCK_VECTORS.of(items.sparkSession))
+    if recall < 1:
+        block_count = max(block_count, min(item_count, _LEAST_APPROXIMATE_BLOCKS))
     if block_count <= 1:
         # Stored, or Spark would fold the constant key and plan a nested loop instead of a join.
         blocked = materialize(items.select(F.lit(0).alias("block"), "id", "features"))

@@ -29,18 +29,21 @@ def apply_to_tiles(
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     per_visit: DataFrame | None = None,
+    most_visits: float = math.inf,
 ) -> DataFrame:
     """Run `kernel(queries, items)` on every tile.
 
     Each query lists the `blocks` it visits and each item names its `block`. A popular block is
     copied into as many tiles as its visitors need; an unvisited one is not shuffled at all.
-    `per_visit` holds further columns for a query's `id` in one `block`.
+    `per_visit` holds further columns for a query's `id` in one `block`. A kernel with a large
+    output can lower the queries per tile to `most_visits`.
     """
     spark = queries.sparkSession
     visits = materialize(queries).withColumn("block", F.explode("blocks")).drop("blocks")
     demand = sorted(visits.groupBy("block").count().collect())
     total = sum(visitors for _, visitors in demand)
-    tasks = task_count(spark, total, _LEAST_VISITS_PER_TASK, BLOCK_VECTORS.of(spark))
+    per_tile = min(BLOCK_VECTORS.of(spark), most_visits)
+    tasks = task_count(spark, total, _LEAST_VISITS_PER_TASK, per_tile)
 
     layout, first_tile = [], 0
     for block, visitors in demand:

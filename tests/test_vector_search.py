@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from larkwood.functions.vectors import from_matrix, is_finite_vector
 from larkwood.limits import BLOCK_VECTORS
 from larkwood.operators.recommender.factors import Factors
+from larkwood.operators.vectors import label_ranks, search
 from larkwood.operators.vectors.blocks import cut_into_blocks
 from larkwood.operators.vectors.label_ranks import label_comparisons
 from larkwood.operators.vectors.maxima import best_in_tile
@@ -16,6 +17,7 @@ from larkwood.operators.vectors.search import top_scores
 from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
 from tests.comparing import assert_rows, rows_of
+from tests.stopping import calls_to
 
 
 def vectors(spark, matrix, name="id"):
@@ -47,6 +49,14 @@ def best_by_brute_force(queries, items, count, barred=frozenset()):
         yield from ((query, rank, item, scores[item]) for rank, item in enumerate(best, start=1))
 
 
+def scores_computed(tile_calls):
+    """The dot products that calls of `apply_to_tiles` ask for."""
+    return sum(
+        queries.selectExpr("explode(blocks) AS block").join(items, "block").count()
+        for queries, items, *_ in tile_calls
+    )
+
+
 def test_only_vectors_of_the_right_length_and_finite_numbers_are_sound(spark):
     cases = [[1.0, -2.0], None, [], [1.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
     table = small_table(spark, enumerate(cases), "id int, features array<double>")
@@ -116,7 +126,7 @@ def test_block_bounds_hold_and_rule_out_most_blocks_of_clustered_vectors(spark):
 
 
 @pytest.mark.parametrize("spread", [0.3, 30.0])
-def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, cramped, spread):
+def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, any_limits, spread):
     queries, items = clustered(600, 9, spread, width=32), clustered(500, 10, spread, width=32)
     scores = all_scores(queries, items)
     lists = top_scores(vectors(spark, queries), vectors(spark, items), 5, recall=0.97)
@@ -127,6 +137,15 @@ def test_approximate_search_keeps_its_recall_with_or_without_clusters(spark, cra
     assert 0.93 < np.mean([score >= fifth_best[query] for query, _, _, score in found]) < 1
 
 
+def test_approximate_search_skips_most_scores_of_a_small_clustered_catalogue(spark):
+    queries, items = clustered(2000, 14, width=32), clustered(1000, 15, width=32)
+    with calls_to(search, "apply_to_tiles") as calls:
+        found = rows_of(top_scores(vectors(spark, queries), vectors(spark, items), 5, recall=0.97))
+    fifth_best = np.sort(queries @ items.T)[:, -5] - 1e-9
+    assert np.mean([score >= fifth_best[query] for query, _, _, score in found]) > 0.9
+    assert scores_computed(calls) < 0.25 * len(queries) * len(items)
+
+
 def test_similar_artists_are_nearest_by_cosine_and_never_themselves(spark):
     artists = np.vstack([clustered(40, seed=11), np.zeros((1, 12))])
     factors = Factors(vectors(spark, artists[:0], "user_id"), vectors(spark, artists, "artist_id"))
@@ -155,3 +174,16 @@ def test_label_comparisons_equal_comparing_every_two_items(spark, any_limits):
             margins = scores[is_own, None] - scores[None, ~is_own]
             expected.append((query, margins.size, (margins > 0).sum(), (margins == 0).sum()))
     assert_rows(label_comparisons(*tables), expected)
+
+
+@pytest.mark.parametrize("block_size", [100, 20, 3])
+def test_label_comparisons_score_each_combination_once_at_any_block_size(spark, block_size):
+    queries, items = (
+        vectors(spark, clustered(count, seed=count)).selectExpr("*", "id % 3 AS label")
+        for count in (10, 60)
+    )
+    in_blocks = session_settings(spark, {BLOCK_VECTORS.setting: block_size})
+    with in_blocks, calls_to(label_ranks, "apply_to_tiles") as calls:
+        counts = label_comparisons(queries, items)
+    assert_rows(counts.select("id", "comparisons"), [(query, 20 * 40) for query in range(10)])
+    assert scores_computed(calls) == 10 * 60
