@@ -27,13 +27,17 @@ def alias_conflicts(corrections: DataFrame, order: str = "line_no") -> DataFrame
     )
 
 
-def correct_artists(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+def correct_artists(rows: DataFrame, aliases: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Replace each `artist_id` that has an alias, taking one hop and keeping every row.
 
-    `aliases` must have one row per `bad_id`, as `latest_aliases` returns. `rows` may be a stream.
+    `aliases` must have one row per `bad_id`, as `latest_aliases` returns. If `rows` is a stream,
+    `spread_by` must name a column of many values, by which a hot artist's rows can be split.
     """
     targets = Lookup(aliases.select(F.col("bad_id").alias("artist_id"), "good_id"))
-    matched = targets.join(rows, "artist_id", "left")
+    if spread_by:
+        matched = targets.join_stream(rows, "artist_id", "left", spread_by)
+    else:
+        matched = targets.join(rows, "artist_id", "left")
     return matched.withColumn("artist_id", F.coalesce("good_id", "artist_id")).select(rows.columns)
 
 

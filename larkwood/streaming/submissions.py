@@ -13,7 +13,7 @@ from larkwood.functions.numbers import utc_date
 from larkwood.operators.listening.aliases import correct_artists
 from larkwood.operators.listening.plays import PAIR
 from larkwood.sources.stored import StoredTable
-from larkwood.streaming.feed import Feed, first_sightings, merge_into
+from larkwood.streaming.feed import Feed, merge_into
 
 _DAY_AND_ARTIST = ["play_day", "artist_id"]
 
@@ -44,8 +44,9 @@ class PlayCountStream(_RunningTotals):
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume counting the feed's submissions."""
         songs = feed.rows(self._spark, "submissions").dropna(subset=PAIR)
-        new_songs = first_sightings(songs.drop("received_at"), ["submission_id"])
-        totals = correct_artists(new_songs, self._aliases).groupBy(*PAIR).agg(
+        new_songs = songs.drop("received_at").dropDuplicates(["submission_id"])
+        corrected = correct_artists(new_songs, self._aliases, spread_by="submission_id")
+        totals = corrected.groupBy(*PAIR).agg(
             F.count("*").alias("play_count"), F.max("played_at").alias("last_played_at")
         )
         return self._follow(totals, feed)
@@ -69,7 +70,7 @@ class DailyPlayStream(_RunningTotals):
         song = F.when(utc_date("received_at") > day, "late_song").otherwise("song")
         both = F.stack(F.lit(2), song, "submission_id", F.lit("listener"), "user_id")
         facts = songs.select(day.alias("play_day"), "artist_id", both.alias("fact", "id")).dropna()
-        totals = first_sightings(facts, facts.columns).groupBy(*_DAY_AND_ARTIST).agg(
+        totals = facts.dropDuplicates().groupBy(*_DAY_AND_ARTIST).agg(
             F.count_if(fact != "listener").alias("songs"),
             F.count_if(fact == "listener").alias("listeners"),
             F.count_if(fact == "late_song").alias("late_songs"),
