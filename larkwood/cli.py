@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +28,20 @@ _JOBS = {
     "spot-check": (music.spot_check_from_files, _DUMP),
     "tune-recommender": (music.tune_from_files, ("plays", "aliases")),
     "recommend": (music.recommend_from_files, _DUMP),
+    "publish": (music.publish_from_files, _DUMP),
     "load-cells": (cover.load_cells, ("cells",)),
+    "infer-cells": (cover.load_inferred_cells, ("cells",)),
     "first-tree": (cover.assess_first_tree, ("cells",)),
     "tune-categories": (cover.tune_on_categories, ("cells",)),
     "classify": (cover.classify_from_file, ("cells",)),
+    "release": (cover.release_from_file, ("cells", "survey")),
+}
+
+# Options of the jobs and queries that take a parameter of the same name.
+_OPTIONS = {
+    "users": {"type": int, "nargs": "+", "help": "ids of the users to serve"},
+    "strict": {"action": "store_true", "help": "fail on a malformed line instead of skipping it"},
+    "recall": {"type": float, "help": "find only about this share of the best artists, faster"},
 }
 
 _STREAMS = {
@@ -83,20 +94,26 @@ def _takes(function: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
 
 
+def _given_options(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
+    given = {name: getattr(options, name, None) for name in _OPTIONS}
+    if given["users"]:
+        given["users"] = small_table(spark, zip(given["users"]), "user_id int")
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _describe_job(command: argparse.ArgumentParser, job: Callable, inputs: Sequence[str]) -> None:
     def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         paths = [getattr(options, name) for name in (*inputs, "output")]
-        if not options.users:
-            return job(spark, *paths)
-        return job(spark, *paths, users=small_table(spark, zip(options.users), "user_id int"))
+        return job(spark, *paths, **_given_options(spark, options))
 
     command.description = inspect.getdoc(job)
     for name in inputs:
-        command.add_argument(name, help=f"text file, or folder of them, with the {name}")
+        command.add_argument(name, help=f"file, or folder of files, with the {name}")
     command.add_argument("output", help="folder for the job's tables")
-    if _takes(job, "users"):
-        command.add_argument("--users", type=int, nargs="+", help="ids of the users to serve")
-    command.set_defaults(run=run, users=None)
+    for name, description in _OPTIONS.items():
+        if _takes(job, name):
+            command.add_argument(f"--{name}", default=None, **description)
+    command.set_defaults(run=run)
 
 
 def _describe_stream(command: argparse.ArgumentParser, stream: type) -> None:
@@ -121,7 +138,9 @@ def _describe_query(command: argparse.ArgumentParser) -> None:
     queries = named_queries()
 
     def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-        query = queries[options.name]
+        query = partial(queries[options.name], **_given_options(spark, options))
+        if options.recall is not None and not _takes(query.func, "recall"):
+            command.error(f"{options.name} takes no --recall")
         if not options.output:
             return query(spark, options.tables)
         own_folder = {"output": f"{options.output}/stored"} if _takes(query, "output") else {}
@@ -135,5 +154,6 @@ def _describe_query(command: argparse.ArgumentParser) -> None:
         "--output",
         help="store the whole result here; a query's own tables and progress go to stored/ within",
     )
+    command.add_argument("--recall", **_OPTIONS["recall"])
     command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     command.set_defaults(run=run)

@@ -12,6 +12,15 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def direction(vector: Column | str) -> Column:
+    """The vector scaled to length 1, in double precision. A vector of zeros stays as it is."""
+
+    def scaled(square: Column) -> Column:
+        return F.transform(vector, lambda x: F.when(square > 0, x / F.sqrt(square)).otherwise(0.0))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x, scaled)
+
+
 def is_finite_vector(vector: Column | str, width: int) -> Column:
     """Whether the vector holds exactly `width` finite, non-null numbers."""
     is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))

@@ -25,7 +25,7 @@ def train_to_convergence(
     in double precision. Returns `iteration`, `loss` and `is_last`.
     """
     spark = pairs.sparkSession
-    alternation = Alternation(pairs, settings)
+    alternation = Alternation(pairs)
     # The iteration limit is no part of the fingerprint, so raising it extends an earlier run.
     progress = Progress(f"{output}/progress", alternation.pairs, replace(settings, iterations=1))
 
@@ -34,9 +34,10 @@ def train_to_convergence(
 
     def iterate(number: int) -> dict:
         earlier = vectors("users", number - 1)
-        start = Lookup(earlier.read()) if number > 1 else alternation.random_users()
-        artists = vectors("artists", number).replace(alternation.for_artists.solve(start))
-        users = vectors("users", number).replace(alternation.for_users.solve(Lookup(artists)))
+        start = Lookup(earlier.read()) if number > 1 else alternation.random_users(settings)
+        artists = vectors("artists", number).replace(alternation.for_artists.solve(start, settings))
+        solved = alternation.for_users.solve(Lookup(artists), settings)
+        users = vectors("users", number).replace(solved)
         return progress.record(f"iteration-{number}", {"loss": total_loss(users, artists)})
 
     losses = []

@@ -1,12 +1,15 @@
-"""Turning rows into what MLlib's models take: balanced partitions, vectors and class indexes."""
+"""Turning rows into what MLlib's models take: a bounded sample, vectors and class indexes."""
+
+import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larkwood.functions.chance import random_share
 from larkwood.functions.indicators import all_present
-from larkwood.limits import task_count
+from larkwood.limits import LEAST_TASKS
 from larkwood.operators.classifier.settings import Problem
 from larkwood.sources.scratch import materialize
 
@@ -14,17 +17,28 @@ VECTOR = "_vector"
 TARGET = "_target"
 
 # Each task of a tree fit ships a histogram per open node, which only pays off for enough rows.
-_LEAST_ROWS_PER_TASK = 3_000
-_MOST_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 12_000
 
 
-def arrange(rows: DataFrame, problem: Problem) -> DataFrame:
-    """Store the rows for repeated fits, spread evenly and ordered by key.
+def training_rows(
+    rows: DataFrame, problem: Problem, limit: int, seed: int, sharers: int = 1
+) -> DataFrame:
+    """The `limit` rows whose keys come first in a seeded order, or all, stored for a fit.
 
-    MLlib samples by partition and row order, so fixing both makes a seeded fit repeatable.
+    MLlib samples by partition and row order. Both follow from the keys and their number alone, so a
+    seeded fit is the same on any cluster. Fits that run side by side, `sharers`, use fewer tasks.
     """
-    tasks = task_count(rows.sparkSession, rows.count(), _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    return materialize(rows.repartition(tasks, problem.key).sortWithinPartitions(problem.key))
+    count = rows.count()
+    if count == 0:
+        raise ValueError(f"there are no rows from which to learn {problem.label}")
+    sample = rows.select(problem.key, *problem.features, problem.label)
+    if count > limit:
+        draw = random_share("training rows", [problem.key], seed)
+        # Thinned first, so that the final merge does not receive `limit` rows from every task.
+        sample = sample.where(draw * count < 2 * limit).orderBy(draw).limit(limit)
+    doublings = math.ceil(math.log2(min(count, limit) / _MOST_ROWS_PER_TASK / sharers))
+    spread = sample.repartition(max(2**doublings, LEAST_TASKS), problem.key)
+    return materialize(spread.sortWithinPartitions(problem.key))
 
 
 def assembler(problem: Problem) -> VectorAssembler:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkwood.operators.relational.running import running_sums
@@ -72,3 +72,30 @@ def category_indexes(rows: DataFrame, features: Sequence[str], max_categories: i
         (F.col("place") - 1).alias("category_index"),
         F.col("count").alias("rows"),
     )
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column's type and counts of rows, nulls and values; for numbers, their range and sum."""
+
+    def entry(name: str, kind: str) -> Column:
+        # Doubles cannot tell large whole numbers apart, so those are also compared as text.
+        text = F.lit(None) if kind == "double" else F.col(name)
+        number = F.lit(None) if kind == "string" else F.col(name)
+        values = [text.cast("string").alias("text"), number.cast("double").alias("number")]
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    entries = rows.select(F.inline(F.array(*(entry(*column) for column in rows.dtypes))))
+    is_null, count = F.col("text").isNull() & F.col("number").isNull(), F.col("count")
+    counts = {
+        "stored_rows": F.sum(count),
+        "null_rows": F.sum(F.when(is_null, count)),
+        "distinct_values": F.count_if(~is_null),
+    }
+    figures = entries.groupBy(entries.columns).count().groupBy("column_name").agg(
+        *(total.alias(name) for name, total in counts.items()),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        F.sum(F.col("number") * count).alias("total"),
+    )
+    columns = small_table(rows.sparkSession, rows.dtypes, "column_name string, stored_type string")
+    return columns.join(figures, "column_name", "left").fillna(0, list(counts))

@@ -18,7 +18,7 @@ from larkwood.functions.chance import DEFAULT_SEED
 from larkwood.functions.vectors import to_matrix
 from larkwood.operators.classifier import features
 from larkwood.operators.classifier.metrics import class_report, confusion_counts
-from larkwood.operators.classifier.settings import Problem
+from larkwood.operators.classifier.settings import Problem, TreeSettings
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.ranking import first_rows
 from larkwood.operators.vectors.sums import gram_matrix
@@ -84,8 +84,10 @@ def fit_network(
     hidden: Sequence[int] = (24,),
     iterations: int = 80,
     seed: int = DEFAULT_SEED,
+    max_training_rows: int = TreeSettings.max_training_rows,
 ) -> Predictor:
-    """A feed-forward neural network on standardised features."""
+    """A feed-forward neural network on standardised features, fitted to the same rows as trees."""
+    rows = features.training_rows(rows, problem, max_training_rows, seed)
     scaler = StandardScaler(inputCol=features.VECTOR, outputCol="_scaled", withMean=True)
     network = MultilayerPerceptronClassifier(
         featuresCol="_scaled",

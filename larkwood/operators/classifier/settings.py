@@ -26,7 +26,8 @@ class Problem:
 class TreeSettings:
     """The limits of a decision tree or, with more than one of `trees`, of a random forest.
 
-    A fitted tree is held in one process. On very large data, bound its size by `min_leaf_rows`.
+    A fitted model is held in one process and sent to every executor. It therefore learns from a
+    random sample of at most `max_training_rows`, which bounds a tree's leaves by the same number.
     """
 
     impurity: str = "gini"
@@ -36,6 +37,7 @@ class TreeSettings:
     min_leaf_rows: int = 1
     trees: int = 1
     seed: int = DEFAULT_SEED
+    max_training_rows: int = 600_000
 
 
 # An untuned tree, the best known tree, a forest of such trees, and the two for regression.

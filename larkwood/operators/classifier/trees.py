@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkwood.functions.indicators import all_present
-from larkwood.operators.classifier.features import TARGET, VECTOR, assembler, class_at, with_target
+from larkwood.operators.classifier.features import (
+    TARGET,
+    VECTOR,
+    assembler,
+    class_at,
+    training_rows,
+    with_target,
+)
 from larkwood.operators.classifier.settings import Problem, TreeSettings
 from larkwood.sources import files
 from larkwood.sources.literals import small_table
@@ -65,6 +72,13 @@ class TreeModel:
         leaf = F.col(_LEAF).cast("int").alias("leaf")
         return self.pipeline.transform(rows).select(*rows.columns, leaf)
 
+    def categories(self) -> dict[int, dict[int, float]]:
+        """For the position of each categorical feature, the value that each index stands for."""
+        if self.problem.max_categories is None:
+            return {}
+        maps = self.pipeline.stages[1].categoryMaps
+        return {at: {index: value for value, index in maps[at].items()} for at in maps}
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each `feature`'s share of the impurity drop, `importance`, and its `place` by that."""
         shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
@@ -73,10 +87,11 @@ class TreeModel:
         return small_table(spark, rows, "feature string, importance double, place int")
 
 
-def fit_trees(rows: DataFrame, problem: Problem, settings: TreeSettings) -> TreeModel:
-    """Fit a tree or forest to rows that have all features and a valid label."""
-    if rows.isEmpty():
-        raise ValueError(f"there are no rows from which to learn {problem.label}")
+def fit_trees(
+    rows: DataFrame, problem: Problem, settings: TreeSettings, sharers: int = 1
+) -> TreeModel:
+    """Fit a tree or forest to the `training_rows` of rows with all features and a valid label."""
+    rows = training_rows(rows, problem, settings.max_training_rows, settings.seed, sharers)
     if problem.max_categories is None:
         stages = [assembler(problem), _estimator(problem, settings, VECTOR)]
         return TreeModel(problem, Pipeline(stages=stages).fit(with_target(rows, problem)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkwood.functions.vectors import dot
+from larkwood.functions.vectors import direction, dot
 from larkwood.operators.relational.lookup import Lookup, join_each
 from larkwood.operators.vectors.search import top_scores
 from larkwood.sources.stored import StoredTable
@@ -86,13 +86,7 @@ class Factors:
 
     def similar_artists(self, count: int = 5) -> DataFrame:
         """Each artist's nearest others by cosine, which is 0 for a vector without length."""
-        length = F.col("length")
-        scaled = F.transform("features", lambda x: F.when(length > 0, x / length).otherwise(0.0))
-        directions = (
-            _as_vectors(self.artists.table)
-            .withColumn("length", F.sqrt(dot("features", "features")))
-            .select("id", scaled.alias("features"))
-        )
+        directions = _as_vectors(self.artists.table).withColumn("features", direction("features"))
         themselves = directions.selectExpr("id AS query_id", "id AS item_id")
         return top_scores(directions, directions, count, themselves).select(
             F.col("query_id").alias("artist_id"),

@@ -1,7 +1,7 @@
 """One half of an ALS iteration: the best vectors for one side, given those of the other.
 
-MLlib's ALS cannot start from given vectors, report its loss or split a hot id. This step can, and
-serves for folding in new users, for resumable training and for play counts beyond MLlib's limits.
+MLlib's ALS cannot take 64-bit ids, start from given vectors, report its loss or split a hot id.
+This step can, and serves every fit as well as folding in new users and resumable training.
 
 An id's normal equations are a sum over its pairs. Pairs are arranged in blocks once; each solve
 then sends a given vector to every block that needs it, and a task builds and solves the block's
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkwood.functions.chance import random_share
@@ -20,6 +20,7 @@ from larkwood.functions.numbers import sum_or_zero
 from larkwood.functions.vectors import from_matrix, to_matrix
 from larkwood.limits import GROUP_ROWS, task_count
 from larkwood.operators.listening.plays import PAIR
+from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.settings import AlsSettings
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.vectors.sums import gram_matrix, sum_vectors
@@ -44,10 +45,10 @@ def stored_pairs(plays: DataFrame) -> DataFrame:
 class HalfStep:
     """Solves for the vectors of the column `solved` from those of the column `given`."""
 
-    def __init__(self, pairs: DataFrame, solved: str, given: str, settings: AlsSettings):
+    def __init__(self, pairs: DataFrame, solved: str, given: str):
         """`pairs` comes from `stored_pairs`."""
         spark = pairs.sparkSession
-        self._solved, self._given, self._settings = pairs.schema[solved], given, settings
+        self._solved, self._given = pairs.schema[solved], given
         self._blocks = task_count(
             spark, pairs.count(), _LEAST_PAIRS_PER_BLOCK, _MOST_PAIRS_PER_BLOCK
         )
@@ -66,12 +67,11 @@ class HalfStep:
         grouped = hot.join(pairs, solved, "left").groupBy(block.alias("block"), given)
         self._links = materialize(grouped.agg(F.collect_list(entry).alias("entries")))
 
-    def solve(self, vectors: Lookup) -> DataFrame:
+    def solve(self, vectors: Lookup, settings: AlsSettings) -> DataFrame:
         """Each id's `features` and its shares of the loss, `misfit` and `penalty`.
 
         `vectors` holds the given side's `features`. Pairs without one count for nothing.
         """
-        settings = self._settings
         gram = gram_matrix(vectors.table, "features", settings.rank)
 
         def solve_block(links: pa.Table) -> pa.Table:
@@ -100,31 +100,34 @@ class HalfStep:
 class Alternation:
     """Both half steps of ALS. An iteration solves for all artists and then for all users."""
 
-    def __init__(self, plays: DataFrame, settings: AlsSettings):
-        self.pairs, self._settings = stored_pairs(plays), settings
+    def __init__(self, plays: DataFrame):
+        self.pairs = stored_pairs(plays)
         self.for_artists, self.for_users = side_by_side(
             plays.sparkSession,
             [
-                lambda: HalfStep(self.pairs, "artist_id", "user_id", settings),
-                lambda: HalfStep(self.pairs, "user_id", "artist_id", settings),
+                lambda: HalfStep(self.pairs, "artist_id", "user_id"),
+                lambda: HalfStep(self.pairs, "user_id", "artist_id"),
             ],
         )
 
-    def random_users(self) -> Lookup:
+    def random_users(self, settings: AlsSettings) -> Lookup:
         """Random user vectors of about unit length to start from."""
-        rank, seed = self._settings.rank, self._settings.seed
-        draws = (random_share("start", ["user_id", F.lit(index)], seed) for index in range(rank))
-        features = F.array(*((draw - 0.5) * (12 / rank) ** 0.5 for draw in draws))
-        users = self.pairs.select("user_id").distinct()
-        return Lookup(users.withColumn("features", features))
-
-    def fit(self) -> tuple[DataFrame, DataFrame]:
-        """The user and the artist vectors after all iterations."""
-        users, artists = self.random_users(), None
-        for _ in range(self._settings.iterations):
-            artists = Lookup(self.for_artists.solve(users))
-            users = Lookup(self.for_users.solve(artists))
-        return users.table, artists.table
+        rank, seed = settings.rank, settings.seed
+
+        def draw(index: Column) -> Column:
+            return (random_share("start", ["user_id", index], seed) - 0.5) * (12 / rank) ** 0.5
+
+        features = F.transform(F.sequence(F.lit(0), F.lit(rank - 1)), draw)
+        return Lookup(self.pairs.select("user_id").distinct().withColumn("features", features))
+
+    def fit(self, settings: AlsSettings) -> Factors:
+        """The user and the artist vectors after all iterations, in single precision."""
+        users, artists = self.random_users(settings), None
+        for _ in range(settings.iterations):
+            artists = Lookup(self.for_artists.solve(users, settings))
+            users = Lookup(self.for_users.solve(artists, settings))
+        features = F.col("features").cast("array<float>")
+        return Factors(*(side.table.withColumn("features", features) for side in (users, artists)))
 
 
 def total_loss(users: DataFrame, artists: DataFrame) -> float:

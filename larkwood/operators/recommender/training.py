@@ -1,110 +1,19 @@
 """Fitting the recommender to play counts."""
 
-import math
-
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkwood.functions.numbers import INT_MAX, sum_or_zero
-from larkwood.limits import ALS_ROWS_PER_ID, task_count
-from larkwood.operators.listening.plays import PAIR
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import Alternation, HalfStep, stored_pairs
 from larkwood.operators.recommender.settings import TUNED, AlsSettings
-from larkwood.operators.relational.lookup import Lookup
-from larkwood.operators.relational.running import with_position
-from larkwood.sources.scratch import materialize
-
-_LEAST_ROWS_PER_BLOCK = 20_000
-_MOST_ROWS_PER_BLOCK = 5_000_000
-# Every task of MLlib's ALS keeps a buffer for each combination of a user and an artist block.
-_MOST_BLOCKS = 1_000
 
 
-class PlayMatrix:
-    """Positive play counts, stored and examined once for any number of fits.
+def fit_recommender(plays: DataFrame, settings: AlsSettings = TUNED) -> Factors:
+    """Fit a model to rows with both ids and a positive `play_count`.
 
-    Fits use MLlib's ALS, which takes 32-bit ids and holds all rows of an id in one task. Ids that
-    are too wide or negative get negative codes for the fit; all others stand for themselves, so
-    the code table is usually tiny. If some id has more rows than `ALS_ROWS_PER_ID`, or all
-    rows exceed MLlib's blocks, the same model is fitted by `Alternation`, which has neither limit.
+    Repeated pairs count separately. To try several settings, fit one `Alternation` repeatedly.
     """
-
-    def __init__(self, plays: DataFrame):
-        self.rows = materialize(plays)
-        every_id = self.rows.select(F.explode(F.array(*PAIR)).alias("id"))
-        ids = materialize(every_id.groupBy("id").count())
-        needs_code = ~F.col("id").between(0, INT_MAX)
-        mentions, hot_ids, coded_ids = ids.agg(
-            sum_or_zero("count"),
-            F.count_if(F.col("count") > ALS_ROWS_PER_ID.of(plays.sparkSession)),
-            F.count_if(needs_code),
-        ).first()
-        self.count = mentions // len(PAIR)
-        fits_blocks = self.count <= _MOST_BLOCKS * _MOST_ROWS_PER_BLOCK
-        self._suits_mllib = fits_blocks and hot_ids == 0 and coded_ids <= INT_MAX
-        self._codes = None
-        if coded_ids and self._suits_mllib:
-            numbered = with_position(ids.where(needs_code), ["id"])
-            self._codes = Lookup(numbered.select("id", (-1 - F.col("position")).alias("code")))
-
-    def fit(
-        self, settings: AlsSettings = TUNED, where: Column | None = None, sharers: int = 1
-    ) -> Factors:
-        """Fit to all rows, or to those that satisfy `where`. Repeated pairs count separately.
-
-        If `sharers` fits run side by side, each uses fewer blocks and so shuffles fewer vectors.
-        """
-        rows = self.rows if where is None else self.rows.where(where)
-        if self._suits_mllib and not rows.isEmpty():
-            sides = self._fit_with_mllib(rows, settings, sharers)
-        else:
-            sides = Alternation(rows, settings).fit()
-        features = F.col("features").cast("array<float>")
-        users, artists = (
-            side.select(F.col(name).cast(rows.schema[name].dataType), features)
-            for side, name in zip(sides, PAIR)
-        )
-        return Factors(users, artists)
-
-    def _fit_with_mllib(
-        self, rows: DataFrame, settings: AlsSettings, sharers: int
-    ) -> list[DataFrame]:
-        spark = rows.sparkSession
-        tasks = task_count(spark, self.count, _LEAST_ROWS_PER_BLOCK, _MOST_ROWS_PER_BLOCK, sharers)
-        # ALS assigns an id to a block by its remainder; a prime keeps patterned ids balanced.
-        blocks = _prime_up_to(min(tasks, _MOST_BLOCKS))
-        for name in PAIR:
-            rows = self._translate(rows, name, known_as="id", into="code")
-        model = ALS(
-            userCol="user_id",
-            itemCol="artist_id",
-            ratingCol="play_count",
-            implicitPrefs=True,
-            rank=settings.rank,
-            regParam=settings.regularisation,
-            alpha=settings.alpha,
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(rows)
-        return [
-            self._translate(side.toDF(name, "features"), name, known_as="code", into="id")
-            for side, name in zip((model.userFactors, model.itemFactors), PAIR)
-        ]
-
-    def _translate(self, rows: DataFrame, column: str, known_as: str, into: str) -> DataFrame:
-        if self._codes is None:
-            return rows
-        matched = self._codes.renamed(**{known_as: column, into: "_new"}).join(rows, column, "left")
-        return matched.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def fit_recommender(plays: DataFrame, settings: AlsSettings = TUNED) -> Factors:
-    """Fit one model to rows with both ids and a positive `play_count`."""
-    return PlayMatrix(plays).fit(settings)
+    return Alternation(plays).fit(settings)
 
 
 def fold_in_users(factors: Factors, pairs: DataFrame, settings: AlsSettings = TUNED) -> DataFrame:
@@ -113,11 +22,5 @@ def fold_in_users(factors: Factors, pairs: DataFrame, settings: AlsSettings = TU
     Users who played no trained artist get no row.
     """
     arrivals = stored_pairs(factors.users.join(pairs, "user_id", "anti"))
-    solved = HalfStep(arrivals, "user_id", "artist_id", settings).solve(factors.artists)
+    solved = HalfStep(arrivals, "user_id", "artist_id").solve(factors.artists, settings)
     return solved.select("user_id", F.col("features").cast("array<float>"))
-
-
-def _prime_up_to(limit: int) -> int:
-    """The largest prime that is at most `limit`, but no less than 2."""
-    candidates = range(max(limit, 2), 1, -1)
-    return next(n for n in candidates if all(n % d for d in range(2, math.isqrt(n) + 1)))

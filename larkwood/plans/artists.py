@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkwood.operators.listening import alias_graph, catalogue
-from larkwood.operators.listening.aliases import alias_conflicts, correct_artists, merge_spellings
+from larkwood.operators.listening.aliases import (
+    alias_conflicts,
+    complete_corrections,
+    correct_artists,
+    merge_spellings,
+)
+from larkwood.operators.listening.lookalikes import likely_aliases
+from larkwood.operators.listening.plays import artist_totals
 from larkwood.plans.shared import (
     ALIASES_SQL,
     ARTIST_NAMES_SQL,
     CORRECTED_PLAYS_SQL,
     read_aliases,
     read_corrected_plays,
+    read_pairs,
 )
 from larkwood.sources.scratch import scratch_path
 from larkwood.sources.stored import store
@@ -110,6 +118,16 @@ ALIAS_GROUPS_SQL = """
 """
 
 
+def suggest_aliases(spark: SparkSession, tables: str) -> DataFrame:
+    """Corrections that the alias list lacks: artists named like a better-known one, or nearly."""
+    corrections = complete_corrections(read_table(spark, tables, "artist_aliases"))
+    corrected = corrections.selectExpr("bad_id AS artist_id").distinct()
+    names = catalogue.artist_names(read_table(spark, tables, "artists")).dropna()
+    listeners = artist_totals(read_pairs(spark, tables)).select("artist_id", "listeners")
+    uncorrected = names.join(corrected, "artist_id", "anti")
+    return likely_aliases(uncorrected.join(listeners, "artist_id", "left").fillna(0, "listeners"))
+
+
 def played_catalogue(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue entries of the artists that someone played, after corrections."""
     artists = read_table(spark, tables, "artists")

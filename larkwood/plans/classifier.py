@@ -1,7 +1,7 @@
 """Fitting and judging models of the forest cells.
 
-Every query uses all usable cells. Those whose id is divisible by ten are the test side, so that
-all models here are judged on the same cells.
+Every query predicts and counts all usable cells, and fits on up to `max_training_rows` of them.
+Those whose id is divisible by ten are the test side, so that all models are judged alike.
 """
 
 from dataclasses import replace
@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from larkwood.functions.indicators import all_present, first_one
 from larkwood.jobs.cover_models import score_cells, train_once, tune_resumably
 from larkwood.operators.classifier import metrics, rivals
-from larkwood.operators.classifier.cells import COVER, has_cover_type, trainable_cells
-from larkwood.operators.classifier.features import arrange
+from larkwood.operators.classifier.cells import (
+    COVER,
+    DECODED_COVER,
+    INDICATOR_GROUPS,
+    decode_indicators,
+    has_cover_type,
+    trainable_cells,
+)
 from larkwood.operators.classifier.nodes import rule_table
 from larkwood.operators.classifier.settings import (
     FIRST_TREE,
@@ -26,7 +32,11 @@ from larkwood.operators.classifier.settings import (
     TreeSettings,
 )
 from larkwood.operators.classifier.trees import fit_trees
-from larkwood.operators.classifier.tuning import judge_nested_trees, leave_groups_out
+from larkwood.operators.classifier.tuning import (
+    judge_nested_trees,
+    leave_groups_out,
+    leave_variables_out,
+)
 from larkwood.plans.cells import LISTED_CELLS_SQL
 from larkwood.session import side_by_side
 from larkwood.sources.literals import small_table
@@ -66,7 +76,7 @@ def _labelled(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _trainable(spark: SparkSession, tables: str) -> DataFrame:
-    return arrange(trainable_cells(read_table(spark, tables, "cover_cells")), COVER)
+    return trainable_cells(read_table(spark, tables, "cover_cells"))
 
 
 def random_guess_accuracy(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,7 +181,16 @@ def tree_class_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def tree_rules(spark: SparkSession, tables: str) -> DataFrame:
     """The splits and leaves of an untuned tree, as a table of readable rules."""
-    return rule_table(spark, fit_trees(_trainable(spark, tables), COVER, FIRST_TREE))
+    tree = fit_trees(_trainable(spark, tables), COVER, FIRST_TREE)
+    return rule_table(spark, tree).drop("left_categories")
+
+
+def categorical_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """The rules of a tree that takes area and soil as categories, naming those that go left."""
+    cells = decode_indicators(_trainable(spark, tables)).where("soil >= 0")
+    settings = replace(FIRST_TREE, max_bins=DECODED_COVER.max_categories)
+    rules = rule_table(spark, fit_trees(cells, DECODED_COVER, settings)).drop("impurity")
+    return rules.withColumn("left_categories", F.col("left_categories").cast("array<int>"))
 
 
 def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
@@ -200,7 +219,7 @@ def forest_predict_unlabelled(
 def elevation_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Each complete cell's elevation as estimated by a regression tree and a regression forest."""
     complete = read_table(spark, tables, "cover_cells").where(all_present(FEATURES))
-    cells = arrange(complete, _ELEVATION).withColumn("is_test", _is_test())
+    cells = complete.withColumn("is_test", _is_test())
     fit = partial(fit_trees, cells.where("NOT is_test"), _ELEVATION)
     fits = [partial(fit, REGRESSION_TREE), partial(fit, REGRESSION_FOREST)]
     tree, forest = side_by_side(spark, fits)
@@ -243,6 +262,13 @@ def tree_depth_curve(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def cover_variable_subsets(spark: SparkSession, tables: str) -> DataFrame:
+    """Which of the twelve map variables the tuned tree needs, by doing without each in turn."""
+    variables = {name: (name,) for name in MEASURES} | INDICATOR_GROUPS
+    cells, is_validation = _trainable(spark, tables), F.pmod("cell_id", F.lit(10)) == 1
+    return leave_variables_out(cells, COVER, TUNED_TREE, variables, is_validation, _is_test())
+
+
 def cover_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """The tuned tree and the forest against a neural network and linear discriminant analysis."""
     fitters = {

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from larkwood.jobs.convergence import train_to_convergence
 from larkwood.jobs.list_store import ListStore
 from larkwood.operators.listening.catalogue import with_names
-from larkwood.operators.listening.plays import discoveries, mark_played, submitted_pairs
+from larkwood.operators.listening.plays import (
+    artist_totals,
+    discoveries,
+    mark_played,
+    submitted_pairs,
+)
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.metrics import precision_and_recall
 from larkwood.operators.recommender.pool import ArtistPool
 from larkwood.operators.recommender.serving import serve_everyone
-from larkwood.operators.recommender.training import PlayMatrix, fit_recommender, fold_in_users
+from larkwood.operators.recommender.styles import style_clusters
+from larkwood.operators.recommender.training import fit_recommender, fold_in_users
 from larkwood.operators.recommender.trials import Trial, cross_validate
 from larkwood.plans.shared import read_corrected_pairs, read_pairs
 from larkwood.session import side_by_side
@@ -42,17 +48,17 @@ def recommend_for_target_users(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def recommend_for_all_users(
-    spark: SparkSession, tables: str, output: str | None = None
+    spark: SparkSession, tables: str, output: str | None = None, recall: float = 1.0
 ) -> DataFrame:
-    """Store every user's five best artists, and read them back."""
-    lists = fit_recommender(read_corrected_pairs(spark, tables)).recommend()
+    """Store every user's five best artists, or about `recall` of them, and read them back."""
+    lists = fit_recommender(read_corrected_pairs(spark, tables)).recommend(recall=recall)
     return store(lists, output or scratch_path(spark, "recommendations"))
 
 
 def recommend_unplayed_artists(spark: SparkSession, tables: str) -> DataFrame:
     """Every user's five best artists among those they have not played."""
-    matrix = PlayMatrix(read_pairs(spark, tables))
-    return matrix.fit().recommend(exclude=matrix.rows)
+    pairs = materialize(read_pairs(spark, tables))
+    return fit_recommender(pairs).recommend(exclude=pairs)
 
 
 def recommend_users_for_artists(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,6 +71,13 @@ def als_similar_artists(spark: SparkSession, tables: str) -> DataFrame:
     return fit_recommender(read_pairs(spark, tables)).similar_artists()
 
 
+def artist_taste_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every artist's listeners, direction in the taste space, and cluster among twenty styles."""
+    pairs = materialize(read_pairs(spark, tables))
+    listeners = artist_totals(pairs).select("artist_id", "listeners")
+    return style_clusters(listeners.join(fit_recommender(pairs).artists.table, "artist_id"))
+
+
 def als_fold_in_users(spark: SparkSession, tables: str) -> DataFrame:
     """The artist vectors, and vectors for the users who have only submitted songs so far."""
     factors = fit_recommender(read_pairs(spark, tables))
@@ -87,15 +100,15 @@ def refresh_recommendations(
     plays, submissions = (read_table(spark, tables, name) for name in ("plays", "submissions"))
     lists = ListStore(spark, output or scratch_path(spark, "list-store"))
     lists.create(plays)
-    lists.refresh(plays, submissions, version=2)
+    lists.refresh(plays, submissions)
     return lists.read()
 
 
 def _model_and_trial(spark: SparkSession, tables: str) -> tuple[Factors, Trial]:
     """A model of the plays, and the submissions as a trial that it has not seen."""
-    matrix = PlayMatrix(read_pairs(spark, tables))
+    pairs = materialize(read_pairs(spark, tables))
     submissions = read_table(spark, tables, "submissions")
-    jobs = [matrix.fit, lambda: Trial(submissions, ArtistPool(matrix.rows))]
+    jobs = [lambda: fit_recommender(pairs), lambda: Trial(submissions, ArtistPool(pairs))]
     factors, trial = side_by_side(spark, jobs)
     return factors, trial
 
@@ -114,9 +127,9 @@ def als_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 def als_precision_recall(spark: SparkSession, tables: str, longest: int = 5) -> DataFrame:
     """How many of the model's first unplayed artists users went on to discover, by list length."""
-    matrix = PlayMatrix(read_pairs(spark, tables))
-    found = materialize(discoveries(matrix.rows, read_table(spark, tables, "submissions")))
-    lists = matrix.fit().recommend(longest, users=found, exclude=matrix.rows)
+    pairs = materialize(read_pairs(spark, tables))
+    found = materialize(discoveries(pairs, read_table(spark, tables, "submissions")))
+    lists = fit_recommender(pairs).recommend(longest, users=found, exclude=pairs)
     return precision_and_recall(lists, found, longest)
 
 

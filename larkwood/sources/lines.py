@@ -16,7 +16,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each `line` of a text file, or of a folder of them, with its `file` and `place`.
 
     Sorting by `place` restores the order of the lines, with files taken by name. It is known
-    without looking at other splits, so it costs nothing; `number_lines` turns it into a count.
+    without looking at other splits, so it costs nothing; `ParsedFile` turns it into a count.
     """
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
@@ -63,6 +63,15 @@ class LineFormat:
         # Spark cannot push later filters through a generator, so each line is parsed only once.
         return lines.where(keep).select(*others, F.inline(F.array(self.fields(F.col("line")))))
 
+    def sort_out(self, lines: DataFrame) -> DataFrame:
+        """Every line, with its `fields` if it is well-formed, and else with its `line` of text."""
+        others, line = [name for name in lines.columns if name != "line"], F.col("line")
+        return lines.withColumn("is_parsed", self.is_well_formed()).select(
+            *others,
+            F.when(F.col("is_parsed"), self.fields(line)).alias("fields"),
+            F.when(~F.col("is_parsed"), line).alias("line"),
+        )
+
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, with their `dataset`, `reason` and whether it `is_fatal`."""
         return lines.where(~self.is_well_formed()).select(

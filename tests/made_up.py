@@ -15,7 +15,6 @@ from larkwood.sources.tables import SCHEMAS
 CRAMPED = {
     limits.BROADCAST_BYTES.setting: -1,
     limits.GROUP_ROWS.setting: 12,
-    limits.ALS_ROWS_PER_ID.setting: 12,
     limits.BLOCK_VECTORS.setting: 24,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from larkwood.operators.classifier import metrics, profiles, rivals, tuning
 from larkwood.operators.classifier.cells import COVER, DECODED_COVER, decode_indicators
-from larkwood.operators.classifier.features import arrange
 from larkwood.operators.classifier.nodes import root_node, rule_table
-from larkwood.operators.classifier.settings import FIRST_TREE, TreeSettings
+from larkwood.operators.classifier.settings import FIRST_TREE, Problem, TreeSettings
 from larkwood.operators.classifier.trees import TreeModel, fit_trees
 from larkwood.session import side_by_side
 from larkwood.sources.literals import small_table
-from larkwood.sources.tables import COVER_TYPES, FEATURES, LABEL, SCHEMAS
+from larkwood.sources.scratch import materialize
+from larkwood.sources.tables import COVER_TYPES, LABEL, SCHEMAS
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
 from tests.stopping import Stopped, calls_to
@@ -28,7 +28,7 @@ VALUES = made_up.cell_values(600)
 @pytest.fixture(scope="module")
 def cells(spark):
     rows = ((cell_id, *values) for cell_id, values in enumerate(VALUES))
-    return arrange(small_table(spark, rows, SCHEMAS["cover_cells"]), COVER)
+    return materialize(small_table(spark, rows, SCHEMAS["cover_cells"]))
 
 
 @pytest.fixture(scope="module")
@@ -36,25 +36,55 @@ def tree(cells):
     return fit_trees(cells, COVER, FIRST_TREE)
 
 
-def test_routing_cells_through_the_rules_gives_each_node_and_prediction(spark, cells, tree):
+@pytest.mark.parametrize("problem", [COVER, DECODED_COVER])
+def test_routing_cells_through_the_rules_gives_each_node_and_prediction(spark, cells, problem):
+    if problem.max_categories:
+        # Codes that differ from their indexes show whether rules name the former.
+        cells = decode_indicators(cells).withColumn("soil", 3 * F.col("soil") - 50)
+    tree, values = fit_trees(cells, problem, TreeSettings(max_bins=40)), cells.collect()
     rules = {path: rule for path, *rule in rows_of(rule_table(spark, tree))}
-    reached, expected = {"root": list(range(len(VALUES)))}, {}
-    for path, (feature, threshold, size, prediction, impurity) in rules.items():
+    assert any(rule[2] for rule in rules.values()) == bool(problem.max_categories)
+
+    reached, expected = {"root": values}, {}
+    for path, (feature, threshold, categories, size, prediction, impurity) in rules.items():
         here = reached.pop(path)
-        counts = Counter(VALUES[cell][-1] for cell in here)
+        counts = Counter(cell[LABEL] for cell in here)
         shares = [counts[cover_type] / len(here) for cover_type in COVER_TYPES]
         assert (size, prediction) == (len(here), COVER_TYPES[np.argmax(shares)])
         assert impurity == pytest.approx(1 - sum(share**2 for share in shares))
-        if feature is None:
-            expected |= dict.fromkeys(here, (prediction, pytest.approx(shares)))
-        else:
-            left = [cell for cell in here if VALUES[cell][FEATURES.index(feature)] <= threshold]
-            reached |= {f"{path}/l": left, f"{path}/r": sorted(set(here) - set(left))}
+        for cell in here:
+            if feature is None:
+                expected[cell.cell_id] = (prediction, pytest.approx(shares))
+            else:
+                is_left = cell[feature] in categories if categories else cell[feature] <= threshold
+                reached.setdefault(f"{path}/{'l' if is_left else 'r'}", []).append(cell)
     assert not reached
-    predicted = tree.predict(cells, probabilities=True).drop(*FEATURES, LABEL)
+    predicted = tree.predict(cells, probabilities=True).drop(*problem.features, LABEL)
     assert {cell: tuple(result) for cell, *result in rows_of(predicted)} == expected
 
 
+def test_a_tree_stops_growing_at_the_training_limit_and_still_judges_every_row(spark):
+    problem = Problem(key="id", features=("x", "y"), label="noise", classes=(0, 1))
+    columns = ["id", "hash(id, 1) AS x", "hash(id, 2) AS y", "pmod(hash(id), 2) AS noise"]
+    settings = TreeSettings(max_depth=30, max_training_rows=200)
+
+    def root_for(count):
+        rows = spark.range(count).selectExpr(*columns)
+        model = fit_trees(rows, problem, settings)
+        assert model.predict(rows).where("prediction IS NOT NULL").count() == count
+        return root_node(spark, model)
+
+    roots = side_by_side(spark, (partial(root_for, count) for count in (20, 200, 20_000)))
+    assert [root.rows for root in roots] == [20, 200, 200]
+    assert 3 * roots[0].leaves < roots[2].leaves < 1.5 * roots[1].leaves
+
+
+def test_a_seeded_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, cells):
+    forests = (fit_trees(cells.repartition(n), COVER, TreeSettings(trees=3)) for n in (1, 7))
+    one, other = (rows_of(forest.importances(spark)) for forest in forests)
+    assert one == other
+
+
 def test_a_stored_forest_needs_no_label_and_skips_incomplete_rows(spark, cells, tmp_path):
     forest = fit_trees(cells, COVER, TreeSettings(trees=3))
     forest.save(spark, str(tmp_path / "model"))

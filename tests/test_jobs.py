@@ -1,12 +1,13 @@
 """The jobs from files to stored results. The files, broken lines included, are made up."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from larkwood import cli
-from larkwood.jobs import cover, list_store, music, music_dump
+from larkwood.jobs import cover, cover_models, list_store, music, music_dump
 from larkwood.jobs.play_store import PlayStore
 from larkwood.operators.classifier import tuning
 from larkwood.operators.classifier.settings import TreeSettings
@@ -23,6 +24,7 @@ from tests.stopping import Stopped, calls_to
 
 SMALL_MODEL = AlsSettings(rank=3, regularisation=0.05, alpha=3.0)
 CELLS = made_up.cell_values(700)
+CELL_TABLE = SCHEMAS["cover_cells"]
 
 
 def stored(spark, path: Path):
@@ -73,7 +75,7 @@ def test_the_recommender_job_serves_the_busiest_users(spark, taste_dump, tmp_pat
     assert {(user % 3, artist) for user, _, artist, *_ in rows} <= styles
     assert {name for _, _, artist, name, *_ in rows if artist == 10} == {"Anvil"}
 
-    (mean_auc,) = {row[-1] for row in rows}
+    (mean_auc,) = {row[5] for row in rows}
     assert mean_auc > 0.7
     assert_rows(stored(spark, output / "mean_auc"), [(mean_auc,)])
     written = "".join(path.read_text() for path in output.glob("recommendations/*/part-*"))
@@ -126,18 +128,22 @@ def test_a_refresh_replaces_whole_lists_of_active_users_or_nothing(spark, tmp_pa
     lists.create(plays)
     first = rows_of(lists.read())
     with calls_to(StoredTable, "merge", stop_at=1), pytest.raises(Stopped):
-        lists.refresh(plays, submissions, version=2)
+        lists.refresh(plays, submissions)
     assert rows_of(lists.read()) == first
 
     with calls_to(list_store, "fit_recommender") as fits:
         lists.create(plays)
-        lists.refresh(plays, submissions, version=2)
-        lists.refresh(plays, submissions, version=2)
+        lists.refresh(plays, submissions)
+        lists.refresh(plays, submissions)
     assert len(fits) == 1
     assert rows_of(lists.read().where("model_version = 1")) == first[5:]
     renewed = lists.read().where("model_version = 2").select("user_id", "rank")
     assert_rows(renewed, [(user, rank) for user in (0, 900) for rank in range(1, 6)])
 
+    lists.refresh(plays, small_table(spark, [(5, 901, 4), (6, 0, 7)], submissions.schema.toDDL()))
+    versions = lists.read().where("model_version > 1").groupBy("user_id", "model_version").count()
+    assert_rows(versions, [(0, 3, 5), (900, 2, 5), (901, 3, 5)])
+
 
 def test_the_command_line_loads_cells_and_quarantines_the_rest(spark, cell_file, tmp_path, capsys):
     cli.main(["load-cells", cell_file, str(tmp_path)])
@@ -148,10 +154,73 @@ def test_the_command_line_loads_cells_and_quarantines_the_rest(spark, cell_file,
     assert_rows(stored(spark, tmp_path / "quarantine").select("line"), [("",), ("1,2,3",)])
 
 
-def test_the_command_line_serves_the_users_it_is_given(spark, taste_dump, tmp_path):
+def test_the_command_line_serves_the_users_it_is_given(spark, taste_dump, tmp_path, capsys):
     cli.main(["recommend", *taste_dump, str(tmp_path), "--users", "70", "71", "70", "99999"])
     lines = StoredTable(spark, str(tmp_path / "recommendations"), file_format="text").read()
     assert [line.split()[1] for (line,) in rows_of(lines)] == ["70", "71"]
+    lists = stored(spark, tmp_path / "lists")
+    assert lists.columns == ["user_id", "rank", "artist_id", "name", "score"]
+    assert_rows(lists.groupBy("user_id").count(), [(70, 5), (71, 5)])
+    assert re.search(r"\| +16\| +7\| +10\|", capsys.readouterr().out)
+
+
+def test_publishing_names_every_users_list_and_a_strict_run_leaves_it(spark, taste_dump, tmp_path):
+    output = tmp_path / "out"
+    published = music.publish_from_files(spark, *taste_dump, str(output), SMALL_MODEL)
+    rows = rows_of(published)
+    assert len(rows) == 5 * 151 and {row[5:] for row in rows} == {(16, 7, 10)}
+    assert {name for _, _, artist, name, *_ in rows if artist == 10} == {"Anvil"}
+    rejected = stored(spark, output / "quarantine/plays").select("line")
+    assert_rows(rejected, zip(made_up.PLAY_LINES[6:]))
+
+    with pytest.raises(ValueError, match="malformed line in file:.*plays.txt"):
+        cli.main(["publish", *taste_dump, str(output), "--strict"])
+    assert_rows(stored(spark, output / "lists"), [row[:5] for row in rows])
+
+
+def test_strict_commands_store_nothing_from_broken_files(spark, taste_dump, cell_file, tmp_path):
+    output = tmp_path / "out"
+    commands = [["recommend", *taste_dump], ["classify", cell_file], ["release", cell_file, "x"]]
+    for command in commands:
+        with pytest.raises(ValueError, match="malformed line"):
+            cli.main([*command, str(output), "--strict"])
+    assert not output.exists()
+
+
+def test_the_command_line_keeps_the_ranking_and_both_models(spark, cell_file, tmp_path, capsys):
+    cli.main(["classify", cell_file, str(tmp_path)])
+    assert "rejected_lines" in capsys.readouterr().out
+    release = cover_models.Release.load(spark, str(tmp_path / "models"))
+    ranking = release.ranking.orderBy("place").collect()
+    assert [row.is_winner for row in ranking] == [True] + [False] * 15
+    assert ranking[0].validation_accuracy == max(row.validation_accuracy for row in ranking)
+
+    predictions = stored(spark, tmp_path / "predictions")
+    assert_rows(predictions.select("max_depth", "rejected_lines").distinct(), [(ranking[0][1], 2)])
+    cells = small_table(spark, ((at + 2, *cell) for at, cell in enumerate(CELLS)), CELL_TABLE)
+    both = ["tree_prediction", "forest_prediction"]
+    again = release.predict(cells).select("cell_id", *both)
+    assert_rows(again, rows_of(predictions.select("line_no", *both)))
+
+
+def test_inferred_types_keep_rows_with_decimal_wide_and_empty_values(spark, tmp_path):
+    rest = CELLS[0][5:-1]
+    lines = [["1.5", 2**40, "", "007", "x", *rest, 3], ["2e1", "+7", "", 7, " 1", *rest, "pine"]]
+    path = made_up.write_lines(tmp_path / "cells.csv", [*map(made_up.csv_line, lines), "1,2"])
+    report = cover.load_inferred_cells(spark, path, str(tmp_path))
+    figures = {name: row for name, *row in report.collect()}
+    cells = stored(spark, tmp_path / "cells")
+    typed = [(1.5, 2**40, None, 7, "x", *rest, 3.0), (20.0, 7, None, 7, " 1", *rest, None)]
+    assert_rows(cells, typed)
+    assert_rows(stored(spark, tmp_path / "quarantine").select("line"), [("1,2",)])
+    assert [figures[name] for name in (*cells.columns[:5], "cover_type")] == [
+        ["double", 2, 0, 2, 1.5, 20.0, 21.5],
+        ["bigint", 2, 0, 2, 7.0, 2.0**40, 2.0**40 + 7],
+        ["string", 2, 2, 0, None, None, None],
+        ["int", 2, 0, 1, 7.0, 7.0, 14.0],
+        ["string", 2, 0, 2, None, None, None],
+        ["double", 2, 1, 1, 3.0, 3.0, 3.0],
+    ]
 
 
 def test_the_command_line_stores_a_named_query(spark, awkward_tables, tmp_path):
@@ -183,7 +252,7 @@ def test_the_first_tree_report_follows_from_its_own_confusion_matrix(spark, cell
 
 def test_the_classifier_job_predicts_lines_it_was_not_trained_on(spark, cell_file, tmp_path):
     grid, forest = [TreeSettings(max_depth=1), TreeSettings(max_depth=4)], TreeSettings(trees=5)
-    with calls_to(cover, "fit_trees") as forests, calls_to(tuning, "fit_trees") as trees:
+    with calls_to(cover_models, "fit_trees") as forests, calls_to(tuning, "fit_trees") as trees:
         result = cover.classify_from_file(spark, cell_file, str(tmp_path), grid, forest)
     assert all(rows.where("is_test").isEmpty() for rows, *_ in forests + trees)
 

@@ -15,7 +15,7 @@ from larkwood.plans.shared import (
 )
 from larkwood.sources.tables import MEASURES
 from tests.claims import full_lists, same_rows
-from tests.comparing import assert_holds, run_queries
+from tests.comparing import assert_holds, assert_rows, rows_of, run_queries, run_sql
 from tests.test_sql_agreement import STATED
 
 PAIRS = f"({PAIRS_SQL})"
@@ -54,6 +54,11 @@ SAMPLES_AND_SKETCHES = {
     "split_plays": [
         same_rows("SELECT user_id, artist_id, play_count FROM result", PAIRS_SQL),
         "SELECT abs(count_if(side = 'test') - count(*) / 10) < 1.5 * sqrt(count(*)) FROM result",
+        *(
+            f"""SELECT abs(count_if(side = 'test') - count(*) / 10) < 1.5 * sqrt(count(*))
+                FROM result WHERE {key} = (SELECT mode({key}) FROM result)"""
+            for key in ("user_id", "artist_id")
+        ),
     ],
     "sample_negatives": [
         f"SELECT count(play_count) = 0, bool_and({HAS_ARTIST}) FROM {beside(PAIRS)}",
@@ -71,6 +76,25 @@ SAMPLES_AND_SKETCHES = {
                       FROM ({STATED["popularity_user_auc"][1]}))
         WHERE scorer = 'listeners'
         """,
+        *(
+            f"""
+            WITH scores AS (
+                SELECT user_id, songs NOTNULL AS is_positive, {score} AS score
+                FROM (SELECT DISTINCT user_id FROM {SUBMITTED} WHERE {HAS_ARTIST})
+                CROSS JOIN (SELECT artist_id, sum(play_count) AS total FROM {PAIRS} GROUP BY ALL)
+                LEFT JOIN {SUBMITTED} USING (user_id, artist_id)
+                LEFT JOIN {PAIRS} USING (user_id, artist_id)),
+            levels AS (
+                SELECT user_id, count_if(is_positive) AS own, count(*) - own AS other,
+                       sum(other) OVER (PARTITION BY user_id ORDER BY score) - other AS below
+                FROM scores GROUP BY user_id, score)
+            SELECT abs(avg(auc) - any_value(mean_auc)) < 2 / sqrt(count(*))
+            FROM (SELECT sum(own * below) / sum(own) / sum(other) AS auc
+                  FROM levels GROUP BY user_id), result
+            WHERE scorer = '{scorer}'
+            """
+            for scorer, score in (("total_plays", "total"), ("own_plays", "ifnull(play_count, 0)"))
+        ),
         "SELECT count(*) = 3, count(DISTINCT users) = 1, count(DISTINCT mean_auc) = 3 FROM result",
     ],
     "artist_listeners_approx": [
@@ -211,6 +235,31 @@ RECOMMENDERS = {
                    list(hits ORDER BY cutoff) = list(hits ORDER BY hits)
             FROM result"""
     ],
+    "artist_taste_clusters": [
+        same_rows("SELECT artist_id, listeners FROM result", CHART),
+        """SELECT list(cluster ORDER BY smallest) = range(20)
+           FROM (SELECT cluster, min(artist_id) AS smallest FROM result GROUP BY ALL)""",
+        """
+        WITH means AS (
+            SELECT cluster, n, avg(features[n]) AS x FROM result, range(1, 41) t(n) GROUP BY ALL),
+        centres AS (SELECT cluster AS other, list(x ORDER BY n) AS centre FROM means GROUP BY ALL),
+        gaps AS (SELECT *, list_distance(features::DOUBLE[], centre) AS gap FROM result, centres)
+        SELECT max(abs(gap - distance)) FILTER (cluster = other) < 1e-6,
+               max(abs(list_dot_product(features, features) - 1)) < 1e-5,
+               count(DISTINCT artist_id) FILTER (gap < distance - 1e-6)
+                   <= 0.05 * count(DISTINCT artist_id)
+        FROM gaps
+        """,
+        f"""
+        WITH counts AS (
+            SELECT user_id, cluster, count(*) AS n
+            FROM {PAIRS} JOIN result USING (artist_id) GROUP BY ALL),
+        sizes AS (SELECT sum(n) AS n FROM counts GROUP BY cluster)
+        SELECT avg(alike) >= 2.5 * (SELECT sum(n * n) / sum(n) ** 2 FROM sizes)
+        FROM (SELECT sum(n * (n - 1)) / sum(n) / (sum(n) - 1) AS alike
+              FROM counts GROUP BY user_id HAVING sum(n) > 1)
+        """,
+    ],
     "als_cross_validate": [
         f"""SELECT count(*) = 5, sum(test_pairs) = (SELECT count(*) FROM {PAIRS}),
                    min(mean_auc) > 0.88, bool_and(test_pairs / total_pairs BETWEEN 0.19 AND 0.21)
@@ -230,7 +279,32 @@ CLASSIFIERS = {
     ],
     "forest_predict": predictions(0.88, 0.77),
     "tree_class_metrics": [
-        f"SELECT count(*) = 7, sum(actual_cells) = {TEST_CELLS}, min(accuracy) > 0.75 FROM result"
+        f"SELECT count(*) = 7, sum(actual_cells) = {TEST_CELLS}, min(accuracy) > 0.75 FROM result",
+        same_rows(
+            "SELECT cover_type, actual_cells FROM result",
+            f"SELECT cover_type, count_if(cell_id % 10 = 0) FROM {TRAINABLE} GROUP BY ALL",
+        ),
+        """SELECT sum(predicted_cells) = sum(actual_cells),
+                  max(abs(class_precision * predicted_cells - hits)) < 1e-9,
+                  max(abs(class_recall * actual_cells - hits)) < 1e-9,
+                  max(abs(f1 * (actual_cells + predicted_cells) - 2 * hits)) < 1e-9,
+                  abs(max(accuracy) * sum(actual_cells) - sum(hits)) < 1e-9
+           FROM result""",
+    ],
+    "categorical_tree_rules": [
+        f"""SELECT sum(cells) FILTER (feature ISNULL)
+                       = (SELECT count(*) FROM {TRAINABLE} WHERE soil >= 0),
+                   count(left_categories) > 0,
+                   count(feature) = count(threshold) + count(left_categories),
+                   bool_and((left_categories NOTNULL) = (feature IN ('soil', 'wilderness')))
+            FROM result"""
+    ],
+    "cover_variable_subsets": [
+        f"""SELECT list(place ORDER BY validation_accuracy DESC, place) = range(1, 14),
+                   sum(54 - feature_count) = 54, bool_and(test_cells = {TEST_CELLS}),
+                   arg_max(left_out, place) = 'elevation', count(test_accuracy) = 1,
+                   bool_and(least(validation_accuracy, test_accuracy) > 0.75) FILTER (place = 1)
+            FROM result"""
     ],
     "tree_rules": [
         f"""SELECT sum(cells) = (SELECT count(*) FROM {TRAINABLE}), count(*) BETWEEN 7 AND 32
@@ -304,10 +378,27 @@ def results(spark, sample_data):
     return run_queries(spark, queries, sample_data / "sf0.01")
 
 
-def test_every_query_has_either_sql_or_claims():
-    assert sorted([*STATED, *CLAIMS]) == sorted(named_queries())
+def test_every_query_has_sql_or_claims_or_a_test_of_its_own():
+    assert sorted([*STATED, *CLAIMS, "suggest_aliases"]) == sorted(named_queries())
 
 
 @pytest.mark.parametrize("name", CLAIMS)
 def test_result_meets_its_claims(results, sample_data, name):
     assert_holds(results[name].result(), CLAIMS[name], sample_data / "sf0.01")
+
+
+def test_precision_and_recall_follow_from_the_unplayed_lists(results, sample_data):
+    """Both queries fit the same seeded model, so the figures must follow from the lists."""
+    expected = f"""
+        WITH found AS (FROM {POSITIVES} ANTI JOIN {PAIRS} USING (user_id, artist_id)),
+        per_user AS (
+            SELECT cutoff, count(*) FILTER (rank <= cutoff) AS n, count(*) AS wanted
+            FROM found LEFT JOIN lists USING (user_id, artist_id), range(1, 6) t(cutoff)
+            GROUP BY cutoff, user_id)
+        SELECT cutoff, count(*), sum(n)::BIGINT, avg(n / cutoff), avg(n / wanted)
+        FROM per_user GROUP BY cutoff
+    """
+    lists = results["recommend_unplayed_artists"].result()
+    columns = ["cutoff", "users", "hits", "mean_precision", "mean_recall"]
+    reported = results["als_precision_recall"].result().select(columns)
+    assert_rows(reported, rows_of(run_sql(expected, sample_data / "sf0.01", lists=lists)))

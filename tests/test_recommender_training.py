@@ -4,14 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from larkwood.jobs.convergence import train_to_convergence
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import HalfStep
 from larkwood.operators.recommender.serving import serve_everyone
 from larkwood.operators.recommender.settings import AlsSettings
-from larkwood.operators.recommender.training import PlayMatrix, fit_recommender, fold_in_users
+from larkwood.operators.recommender.training import fit_recommender, fold_in_users
+from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
@@ -52,7 +52,7 @@ def dense_loss(pairs, users, artists, settings):
     return misfit + settings.regularisation * penalty
 
 
-def test_both_solvers_keep_odd_ids_apart_and_end_on_optimal_user_vectors(spark, any_limits):
+def test_a_fit_keeps_odd_ids_apart_and_ends_on_optimal_user_vectors(spark, any_limits):
     rows = PAIRS + 300 * PAIRS[:1]
     factors = fit_recommender(small_table(spark, rows, PLAYS), SETTINGS)
     users, artists = as_dict(factors.users.table), as_dict(factors.artists.table)
@@ -62,10 +62,18 @@ def test_both_solvers_keep_odd_ids_apart_and_end_on_optimal_user_vectors(spark,
         assert vector == pytest.approx(best_user_vector(user, rows, artists, SETTINGS), abs=1e-4)
 
 
+def test_splitting_hot_ids_does_not_change_the_model(spark):
+    plays = small_table(spark, PAIRS, PLAYS)
+    whole = as_dict(fit_recommender(plays, SETTINGS).artists.table)
+    with session_settings(spark, made_up.CRAMPED):
+        split = as_dict(fit_recommender(plays, SETTINGS).artists.table)
+    assert split == {artist: pytest.approx(vector, abs=1e-6) for artist, vector in whole.items()}
+
+
 def test_a_fit_learns_taste_and_knows_nothing_of_rows_kept_from_it(spark):
-    matrix = PlayMatrix(small_table(spark, made_up.taste_pairs(), PLAYS))
-    factors = matrix.fit(replace(SETTINGS, rank=3, iterations=6), where=F.col("user_id") != 0)
-    lists = rows_of(factors.recommend(2, exclude=matrix.rows))
+    plays = small_table(spark, made_up.taste_pairs(), PLAYS)
+    factors = fit_recommender(plays.where("user_id <> 0"), replace(SETTINGS, rank=3, iterations=6))
+    lists = rows_of(factors.recommend(2, exclude=plays))
     assert len(lists) == 2 * 59
     assert all(user % 3 == artist % 3 for user, _, artist, _ in lists)
 

@@ -8,10 +8,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from larkwood.functions.text import integer_pattern
-from larkwood.operators.text_files import number_lines
+from larkwood.operators.text_files import ParsedFile
 from larkwood.session import session_settings
 from larkwood.sources.formats import ALIAS_LINES, ARTIST_LINES, CELL_LINES, PLAY_LINES
-from larkwood.sources.lines import scan_lines
 from larkwood.sources.literals import small_table
 from tests import made_up
 from tests.comparing import assert_rows
@@ -71,9 +70,10 @@ def test_strict_mode_still_skips_harmless_lines(spark):
 
 
 def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path, any_limits):
-    texts = [f"line {number}" if number % 7 else "" for number in range(300)]
+    texts = [f"{number}\tName" if number % 7 else "" for number in range(300)]
     made_up.write_lines(tmp_path / "a.txt", texts[:60])
     made_up.write_lines(tmp_path / "b.txt", texts[60:])
     tiny_splits = {"spark.sql.files.maxPartitionBytes": 400, "spark.sql.files.openCostInBytes": 0}
     with session_settings(spark, tiny_splits):
-        assert_rows(number_lines(scan_lines(spark, str(tmp_path))), enumerate(texts, start=1))
+        parsed = ParsedFile(spark, str(tmp_path), ARTIST_LINES)
+    assert_rows(parsed.numbered_rows(), [(at + 1, at, "Name") for at in range(300) if at % 7])
