@@ -40,15 +40,14 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = distinct_documents(docs)
     occurrences = scratch_table(line_fingerprints(docs), "lines")
-    lines = scratch_table(
-        occurrences.groupBy(*_LINE)
-        .agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        "distinct-lines",
+    lines = occurrences.groupBy(*_LINE).agg(
+        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
     )
-    copied = Lookup(lines.where("copies > 1").select(*_LINE, "first"))
-    later_copies = copied.join(occurrences, _LINE).where(F.struct(*_PLACE) != F.col("first"))
-    dropped = later_copies.select(*_PLACE).union(_later_variants(lines, docs, percent))
+    lines = scratch_table(lines.withColumn("node", F.monotonically_increasing_id()), "distinct")
+    repeats = Lookup(_groups(lines, docs, percent)).join(occurrences, _LINE)
+    repeats = materialize(repeats.select("group", F.struct(*_PLACE).alias("place")))
+    firsts = materialize(repeats.groupBy("group").agg(F.min("place").alias("first")))
+    dropped = repeats.join(firsts, "group").where("place <> first").select("place.*")
     edits = dropped.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("dropped"))
     return _without_lines(docs, edits)
 
@@ -94,8 +93,8 @@ class _EditSimilarity(Similarity):
 
         The character comes from a hash; two words get the same one once in a million.
         """
-        places = items.select("first.*", F.struct("first.line_no", "node").alias("wanted"))
-        wanted = places.groupBy(*_DOCUMENT).agg(F.collect_list("wanted").alias("wanted"))
+        places = F.collect_list(F.struct("line_no", "node")).alias("wanted")
+        wanted = items.groupBy(*_DOCUMENT).agg(places)
         texts = Lookup(wanted).join(self.docs.select(*named(**_document()), "text"), _DOCUMENT)
         split = texts.select("wanted", _lines("text").alias("lines"))
         lines = split.select("lines", F.inline("wanted"))
@@ -115,15 +114,14 @@ class _EditSimilarity(Similarity):
         return F.floor(words.cast("long") * (100 - self.percent) / 100)
 
 
-def _later_variants(lines: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The first places of the distinct lines that are linked, at any remove, to an earlier line."""
+def _groups(lines: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The `group` of each distinct line that has copies or links."""
     similarity = _EditSimilarity(docs, percent)
     editable = lines.where(similarity.allowed_edits(F.col("words") * 100 / percent) > 0)
-    items = editable.select("node", "first", F.struct("words", "low", "high").alias("sketch"))
-    groups = Lookup(similar_groups(items, similarity))
-    members = materialize(groups.join(lines.select("node", "first"), "node"))
-    earliest = Lookup(members.groupBy("component").agg(F.min("first").alias("earliest")))
-    return earliest.join(members, "component").where("first <> earliest").select("first.*")
+    items = editable.select("node", *_PLACE, F.struct("words", "low", "high").alias("sketch"))
+    linked = Lookup(similar_groups(items, similarity)).join(lines, "node", "left")
+    group = F.coalesce("component", "node").alias("group")
+    return linked.where("copies > 1 OR component IS NOT NULL").select(*_LINE, group)
 
 
 def _without_lines(docs: DataFrame, edits: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ A bucket of a million near copies would form half a trillion pairs, nearly all o
 So each item is first compared only with its buckets' leaders, which ties most of a group together
 in linear work. Then exactly those pairs are compared that share a bucket and are still in different
 groups. No link that could change a group is left out.
+
+A hot bucket is aggregated before every shuffle and compared in tiles. Joins on its key or leader
+have stored tables on both sides, the form in which adaptive execution splits a skewed partition.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkwood.operators.relational.components import connected_components
-from larkwood.operators.relational.lookup import Lookup, join_each
+from larkwood.operators.relational.lookup import Lookup
 from larkwood.sources.scratch import materialize, scratch_table
 
 # A bucket's remaining pairs are compared in tiles of about this many members a side.
@@ -43,14 +46,17 @@ class Similarity(ABC):
 def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node` and its `component`. `items` is stored, with a `node` and a `sketch`."""
     members = _members(items, similarity)
-    followers = _leaders(members).join(members, "key").where("node <> other")
-    led = _beside(followers.select("node", "other").distinct(), _sketches(items, members), "sketch")
+    items = materialize(items.join(members.select("node").distinct(), "node"))
+    sketches = items.select("node", "sketch")
     is_close = similarity.is_close(F.col("sketch"), F.col("other_sketch"))
+
+    followers = scratch_table(members.join(_leaders(members), "key").where("node <> other"), "led")
+    led = _beside(followers.select("node", "other").distinct(), sketches)
     groups = materialize(connected_components(_confirm(led.where(is_close), items, similarity)))
 
     unsettled = _unsettled(followers.where("members > 2").select("key", "node"), groups)
-    sketched = _sketches(items, unsettled).join(unsettled, "node")
-    more = _confirm(_pairs_across_groups(sketched).where(is_close), items, similarity)
+    pairs = _pairs_across_groups(materialize(unsettled.join(sketches, "node")))
+    more = _confirm(pairs.where(is_close), items, similarity)
     if more.isEmpty():
         return groups
     return connected_components(groups.toDF("node", "other").union(more))
@@ -63,40 +69,37 @@ def _members(items: DataFrame, similarity: Similarity) -> DataFrame:
     return scratch_table(shared.join(filed, "key"), "members")
 
 
-def _leaders(members: DataFrame) -> Lookup:
+def _leaders(members: DataFrame) -> DataFrame:
     """For each `key`, as `other`, the member that meets most items: likely a group's original."""
-    meetings = Lookup(members.groupBy("node").agg(F.sum("members").alias("meetings")))
+    meetings = F.sum("members").over(Window.partitionBy("node"))
     leader = F.max_by("node", F.struct("meetings", "node")).alias("other")
-    return Lookup(meetings.join(members, "node").groupBy("key").agg(leader))
-
+    return materialize(members.withColumn("meetings", meetings).groupBy("key").agg(leader))
 
-def _sketches(items: DataFrame, wanted: DataFrame) -> Lookup:
-    return Lookup(items.select("node", "sketch").join(wanted.select("node").distinct(), "node"))
 
+def _beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Add a table's second column for `node` and, with the prefix `other_`, for `other`.
 
-def _beside(pairs: DataFrame, table: Lookup, column: str) -> DataFrame:
-    """Add a table's column for `node` and, as `other_<column>`, for `other`."""
-    for_other = table.renamed(**{"node": "other", column: f"other_{column}"})
-    return join_each(pairs, node=table, other=for_other)
+    `other`, which may be a leader, is joined last. Its rows are wide by then, so Spark sees their
+    true weight when it looks for skew.
+    """
+    return pairs.join(table, "node").join(table.toDF("other", f"other_{table.columns[1]}"), "other")
 
 
 def _confirm(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose contents are similar, stored. Only their items' contents are fetched."""
-    ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-    pairs = materialize(pairs.select(*ends).distinct())
+    pairs = materialize(pairs.select("node", "other").distinct())
     if pairs.isEmpty():
         return pairs
     involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    contents = Lookup(similarity.contents(items.join(involved, "node")))
+    contents = materialize(similarity.contents(items.join(involved, "node")))
     is_similar = similarity.is_similar(F.col("content"), F.col("other_content"))
-    links = _beside(pairs, contents, "content").where(is_similar)
-    return materialize(links.select("node", "other"))
+    return materialize(_beside(pairs, contents).where(is_similar).select("node", "other"))
 
 
 def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
     """The followers of buckets with several groups. Those outside the largest one are strays."""
-    grouped = Lookup(groups).join(followers, "node", "left")
-    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
+    grouped = followers.join(groups, "node", "left")
+    grouped = scratch_table(grouped.withColumn("component", F.coalesce("component", "node")), "met")
     buckets = (
         grouped.groupBy("key", "component")
         .count()
@@ -107,7 +110,7 @@ def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("strays"),
         )
     )
-    return materialize(Lookup(buckets.where("strays > 0")).join(grouped, "key"))
+    return grouped.join(materialize(buckets.where("strays > 0")), "key")
 
 
 def _pairs_across_groups(unsettled: DataFrame) -> DataFrame:
