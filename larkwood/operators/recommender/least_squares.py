@@ -10,16 +10,17 @@ equations. The pairs of a hot id are spread over several blocks, whose partial s
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from larkwood.functions.chance import random_share
 from larkwood.functions.numbers import sum_or_zero
-from larkwood.functions.vectors import from_matrix, to_matrix
 from larkwood.limits import GROUP_ROWS, task_count
 from larkwood.operators.listening.plays import PAIR
+from larkwood.operators.recommender.equations import Equations
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.settings import AlsSettings
 from larkwood.operators.relational.lookup import Lookup
@@ -29,7 +30,6 @@ from larkwood.sources.scratch import materialize
 
 _LEAST_PAIRS_PER_BLOCK = 25_000
 _MOST_PAIRS_PER_BLOCK = 500_000
-_IDS_AT_ONCE = 1024
 
 # A solved id has no `terms`; the share of a split id has nothing else.
 _SOLUTION = "id bigint, features array<double>, misfit double, penalty double"
@@ -72,19 +72,16 @@ class HalfStep:
 
         `vectors` holds the given side's `features`. Pairs without one count for nothing.
         """
-        gram = gram_matrix(vectors.table, "features", settings.rank)
+        equations = Equations(gram_matrix(vectors.table, "features", settings.rank), settings)
+        no_rows = to_arrow_schema(StructType.fromDDL(_SOLUTION_OR_SHARE)).empty_table()
 
         def solve_block(links: pa.Table) -> pa.Table:
-            parts = []
-            for ids, is_split, terms in _terms_per_id(links, settings.alpha):
-                parts.append(_minima(ids[~is_split], terms[~is_split], gram, settings))
-                parts.append(pa.table({"id": ids[is_split], "terms": from_matrix(terms[is_split])}))
+            parts = [no_rows, equations.solve_block(links)]
             return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
         def solve_summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, terms = batch["id"].to_numpy(), to_matrix(batch["terms"])
-                yield from _minima(ids, terms, gram, settings).to_batches()
+                yield from equations.solve_summed(batch).to_batches()
 
         linked = vectors.join(self._links, self._given).select("block", "entries", "features")
         blocks = linked.repartitionById(self._blocks, "block").groupBy("block")
@@ -122,10 +119,11 @@ class Alternation:
 
     def fit(self, settings: AlsSettings) -> Factors:
         """The user and the artist vectors after all iterations, in single precision."""
-        users, artists = self.random_users(settings), None
-        for _ in range(settings.iterations):
-            artists = Lookup(self.for_artists.solve(users, settings))
-            users = Lookup(self.for_users.solve(artists, settings))
+        artists = Lookup(self.for_artists.solve(self.random_users(settings), settings))
+        users = Lookup(self.for_users.solve(artists, settings))
+        for _ in range(1, settings.iterations):
+            artists = artists.revised(self.for_artists.solve(users, settings))
+            users = users.revised(self.for_users.solve(artists, settings))
         features = F.col("features").cast("array<float>")
         return Factors(*(side.table.withColumn("features", features) for side in (users, artists)))
 
@@ -134,43 +132,3 @@ def total_loss(users: DataFrame, artists: DataFrame) -> float:
     """The loss after an iteration. The users' misfits cover every combination."""
     shares = users.selectExpr("misfit + penalty AS loss").union(artists.select("penalty"))
     return shares.agg(sum_or_zero("loss")).first()[0]
-
-
-def _terms_per_id(links: pa.Table, alpha: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of a block's ids, whether each is split, and its sums for `_minima` as one row.
-
-    Ids with equally many pairs form a batch, so that their sums are one stacked matrix product.
-    """
-    vectors = to_matrix(links["features"])
-    lists = links["entries"].combine_chunks()
-    partner = lists.value_parent_indices().to_numpy()
-    ids, is_split, plays, copies = (
-        field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()
-    )
-    by_id = np.argsort(ids, kind="stable")
-    _, starts, sizes = np.unique(ids[by_id], return_index=True, return_counts=True)
-    for size in np.unique(sizes):
-        alike = starts[sizes == size]
-        for batch in np.split(alike, range(_IDS_AT_ONCE, len(alike), _IDS_AT_ONCE)):
-            own = by_id[batch[:, None] + np.arange(size)]
-            partners, boost = vectors[partner[own]], alpha * plays[own]
-            confidence = copies[own] + boost
-            outer = (partners.mT * boost[:, None]) @ partners
-            pull = np.einsum("ip,ipr->ir", confidence, partners)
-            terms = [outer.reshape(len(own), -1), pull, copies[own].sum(1), confidence.sum(1)]
-            yield ids[own[:, 0]], is_split[own[:, 0]], np.column_stack(terms)
-
-
-def _minima(
-    ids: np.ndarray, terms: np.ndarray, gram: np.ndarray, settings: AlsSettings
-) -> pa.Table:
-    """Minimise each id's loss: `x'(gram + outer)x - 2 pull'x + confidence + ridge x'x`."""
-    rank = settings.rank
-    outer, pull = terms[:, : rank * rank].reshape(-1, rank, rank), terms[:, rank * rank : -2]
-    ridge, confidence = settings.regularisation * terms[:, -2], terms[:, -1]
-    curvature = gram + outer
-    best = np.linalg.solve(curvature + ridge[:, None, None] * np.eye(rank), pull[..., None])[..., 0]
-    misfit = np.vecdot(best, np.vecdot(curvature, best[:, None]) - 2 * pull) + confidence
-    penalty = ridge * np.vecdot(best, best)
-    columns = {"id": ids, "features": from_matrix(best), "misfit": misfit, "penalty": penalty}
-    return pa.table(columns)

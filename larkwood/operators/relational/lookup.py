@@ -39,6 +39,12 @@ class Lookup:
         view.table = self.table.toDF(*(new_names.get(name, name) for name in self.table.columns))
         return view
 
+    def revised(self, table: DataFrame) -> "Lookup":
+        """A table known to have this one's size, which therefore needs no measuring."""
+        successor = copy.copy(self)
+        successor.table = materialize(table)
+        return successor
+
     def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to this table: inner, left, semi or anti.
 
