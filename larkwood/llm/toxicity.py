@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkwood.functions.chance import DEFAULT_SEED
-from larkwood.llm.arrays import bounds_of, changes, owners, ranges, scrambled
+from larkwood.llm.arrays import bounds_of, owners, scrambled
 from larkwood.llm.batches import Texts, byte_set, map_texts
 from larkwood.llm.samples import binary_labels, sample_per_label, sample_texts, with_texts
 from larkwood.sources.scratch import materialize
@@ -75,17 +75,19 @@ class _Transcript:
             counts.append(np.diff(bounds))
         return cls(np.concatenate(codes), bounds_of(np.concatenate(counts)))
 
-    def select(self, texts: np.ndarray) -> "_Transcript":
-        starts, counts = self.bounds[:-1][texts], np.diff(self.bounds)[texts]
-        return _Transcript(self.codes[ranges(starts, counts)], bounds_of(counts))
+    def select(self, is_chosen: np.ndarray) -> "_Transcript":
+        counts = np.diff(self.bounds)
+        return _Transcript(self.codes[np.repeat(is_chosen, counts)], bounds_of(counts[is_chosen]))
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """A padded row for each window, and the bounds of each text's rows: one at least."""
         counts = np.diff(self.bounds)
         bounds = bounds_of(np.maximum(-(-counts // _WINDOW_WORDS), 1))
-        words = np.zeros(bounds[-1] * _WINDOW_WORDS, np.uint64)
-        words[ranges(bounds[:-1] * _WINDOW_WORDS, counts)] = self.codes
-        return np.pad(words.reshape(-1, _WINDOW_WORDS), [(0, 0), (0, _PADDING_WORDS)]), bounds
+        filled = np.full(bounds[-1], _WINDOW_WORDS)
+        filled[bounds[1:] - 1] = counts - (np.diff(bounds) - 1) * _WINDOW_WORDS
+        rows = np.zeros((len(filled), _WINDOW_WORDS + _PADDING_WORDS), np.uint64)
+        rows[np.arange(rows.shape[1]) < filled[:, None]] = self.codes
+        return rows, bounds
 
 
 @dataclass(frozen=True)
@@ -149,9 +151,14 @@ def fit_toxicity(
     prior = (toxic_count + 1) / (count + 2)
     chosen = sample_per_label(known, "doc_id", F.lit(1), max_documents, seed)
     examples = sample_texts(materialize(with_texts(chosen, docs)), max_bytes, seed)
-    sample = examples.select("label", _normalised("text").alias("text")).toArrow()
-    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
-    return _fit(_Transcript.of(Texts.of(sample["text"])), sample["label"].to_numpy() == 1, prior)
+    return _fit(*_transcribe(examples), prior)
+
+
+def _transcribe(sample: DataFrame) -> tuple[_Transcript, np.ndarray]:
+    """A bounded sample's texts, in a repeatable order, and which of them are toxic."""
+    rows = sample.select("label", _normalised("text").alias("text")).toArrow()
+    rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
+    return _Transcript.of(Texts.of(rows["text"])), rows["label"].to_numpy() == 1
 
 
 def _normalised(text: Column | str) -> Column:
@@ -181,33 +188,33 @@ def _fit(texts: _Transcript, is_toxic: np.ndarray, prior: float) -> ToxicityMode
 
 
 def _one_of_each_kind(texts: _Transcript, is_toxic: np.ndarray) -> np.ndarray:
-    """One text per class and smallest hash of three words, which near copies mostly share.
+    """Pick one text per class and smallest hash of three words, which near copies mostly share.
 
     Every rare word of a toxic text would otherwise look toxic once that text has many variants.
     """
-    codes, owner = texts.codes, owners(texts.bounds)
-    triples = scrambled(scrambled(scrambled(codes[:-2]) + codes[1:-1]) + codes[2:])
-    inside = owner[:-2] == owner[2:]
-    smallest = ~np.arange(len(is_toxic), dtype=np.uint64)
-    np.minimum.at(smallest, owner[2:][inside], triples[inside])
-    return np.unique(np.column_stack([is_toxic, smallest]), axis=0, return_index=True)[1]
+    firsts = {}
+    for number, codes in enumerate(np.split(texts.codes, texts.bounds[1:])[:-1]):
+        triples = scrambled(scrambled(scrambled(codes[:-2]) + codes[1:-1]) + codes[2:])
+        kind = triples.min() if len(triples) else codes.tobytes()
+        firsts.setdefault((is_toxic[number], kind), number)
+    return np.isin(np.arange(len(is_toxic)), list(firsts.values()))
 
 
 class _Trainer:
     """Trains the two dictionaries on any subset of some labelled texts."""
 
     def __init__(self, texts: _Transcript, is_toxic: np.ndarray):
-        self._codes, self._is_toxic = texts.codes, is_toxic
-        self._owner = owners(texts.bounds).astype(np.int32)
-        vocabulary = pa.array(texts.codes).dictionary_encode()
-        self._word, self._words = vocabulary.indices.to_numpy(), len(vocabulary.dictionary) + 1
-        uses = np.sort(self._owner * np.int64(self._words) + self._word)
-        self._user, self._used = np.divmod(uses[changes(uses)], self._words)
+        self._is_toxic, coded = is_toxic, pa.array(texts.codes).dictionary_encode()
+        self._vocabulary = coded.dictionary.to_numpy()
+        # Each text's words as places in the vocabulary: all of them in order, and each one once.
+        self._words = _Transcript(coded.indices.to_numpy(), texts.bounds)
+        distinct = list(map(np.unique, np.split(self._words.codes, texts.bounds[1:-1])))
+        self._uses = _Transcript(np.concatenate(distinct), bounds_of(list(map(len, distinct))))
 
     def train(self, subset: np.ndarray, significance: float) -> Dictionaries:
         toxic, ordinary = subset & self._is_toxic, subset & ~self._is_toxic
         in_toxic, in_ordinary = (
-            np.bincount(self._used[texts[self._user]], minlength=self._words)
+            np.bincount(self._uses.select(texts).codes, minlength=len(self._vocabulary))
             for texts in (toxic, ordinary)
         )
         return Dictionaries(
@@ -216,7 +223,8 @@ class _Trainer:
         )
 
     def _dictionary(self, texts: np.ndarray, telling: np.ndarray) -> bytes:
-        codes = self._codes[texts[self._owner] & telling[self._word]]
+        words = self._words.select(texts).codes
+        codes = self._vocabulary[words[telling[words]]]
         if not len(codes):
             return b""
         # The trainer needs more text than a dictionary holds, so a short excerpt is repeated.
