@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import gc
 import tempfile
 import threading
 import uuid
@@ -71,6 +72,16 @@ def scratch_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Free the shuffle files and broadcasts that no DataFrame refers to any more.
+
+    Spark drops them only when a garbage collection finds them, by default up to half an hour later.
+    A job of many steps calls this between them, so that its needs are those of one step.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def _only_picks_columns(plan: JavaObject) -> bool:
     if plan.nodeName() != "Project":
         return False
