@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larkwood.operators.relational.components import connected_components
 from larkwood.operators.relational.lookup import Lookup
-from larkwood.sources.scratch import materialize, scratch_table
+from larkwood.sources.scratch import materialize, release_unused, scratch_table
 
 # A bucket's remaining pairs are compared in tiles of about this many members a side.
 _TILE_MEMBERS = 128
@@ -45,21 +45,28 @@ class Similarity(ABC):
 
 def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node` and its `component`. `items` is stored, with a `node` and a `sketch`."""
-    members = _members(items, similarity)
+    members = _step(_members(items, similarity))
     items = materialize(items.join(members.select("node").distinct(), "node"))
     sketches = items.select("node", "sketch")
     is_close = similarity.is_close(F.col("sketch"), F.col("other_sketch"))
 
     followers = scratch_table(members.join(_leaders(members), "key").where("node <> other"), "led")
     led = _beside(followers.select("node", "other").distinct(), sketches)
-    groups = materialize(connected_components(_confirm(led.where(is_close), items, similarity)))
+    groups = _step(connected_components(_step(_confirm(led.where(is_close), items, similarity))))
 
     unsettled = _unsettled(followers.where("members > 2").select("key", "node"), groups)
     pairs = _pairs_across_groups(materialize(unsettled.join(sketches, "node")))
-    more = _confirm(pairs.where(is_close), items, similarity)
+    more = _step(_confirm(pairs.where(is_close), items, similarity))
     if more.isEmpty():
         return groups
-    return connected_components(groups.toDF("node", "other").union(more))
+    return _step(connected_components(groups.toDF("node", "other").union(more)))
+
+
+def _step(result: DataFrame) -> DataFrame:
+    """Store a step's result and free what only the steps so far needed."""
+    result = materialize(result)
+    release_unused(result.sparkSession)
+    return result
 
 
 def _members(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -86,14 +93,14 @@ def _beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose contents are similar, stored. Only their items' contents are fetched."""
+    """The pairs whose contents are similar. Only their items' contents are fetched."""
     pairs = materialize(pairs.select("node", "other").distinct())
     if pairs.isEmpty():
         return pairs
     involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     contents = materialize(similarity.contents(items.join(involved, "node")))
     is_similar = similarity.is_similar(F.col("content"), F.col("other_content"))
-    return materialize(_beside(pairs, contents).where(is_similar).select("node", "other"))
+    return _beside(pairs, contents).where(is_similar).select("node", "other")
 
 
 def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
