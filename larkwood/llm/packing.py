@@ -8,6 +8,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -64,10 +65,11 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, dealer = BatchTokenizer(definition.value), _Dealer(lots)
         for batch in batches:
-            doc_ids = batch["doc_id"]
-            for chunk in Texts.of(batch["text"]).chunks(_BATCH_BYTES, len(batch)):
-                pieces = _pieces(doc_ids, *tokenizer.encode(chunk), settings)
-                doc_ids = doc_ids[len(chunk) :]
+            doc_ids, contents = batch["doc_id"], Texts.of(batch["text"])
+            encoded = map(tokenizer.encode, contents.chunks(_BATCH_BYTES, len(batch)))
+            for ids, bounds in chain.from_iterable(encoded):
+                pieces = _pieces(doc_ids, ids, bounds, settings)
+                doc_ids = doc_ids[len(bounds) - 1 :]
                 yield pieces.append_column("lot", dealer.deal(pieces))
 
     def pack(lot: pa.Table) -> pa.Table:

@@ -1,6 +1,8 @@
 """Tokenising large batches of text with a `tokenizers` vocabulary."""
 
 import os
+import string
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -15,16 +17,20 @@ _SPACE = ord(" ")
 # Bytes that start no white-space character in UTF-8: printable ASCII, and most lead bytes.
 _STARTS_VISIBLE = byte_set(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
+_MARKS = ".,;:!?#$%&*"
+_IS_MARK = byte_set(_MARKS.encode())
+_IS_LETTER = byte_set(string.ascii_letters.encode())
+
 _WORDS_PER_STRING = 256
-_STRINGS_PER_CALL = 256
+_STRINGS_PER_CALL = 32
 
 
 class BatchTokenizer:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens.
 
     A byte-level tokenizer never joins a space and the visible character after it to what precedes
-    them. Texts are cut at those places, and each distinct word of a batch is encoded only once,
-    which is several times faster. Other tokenizers get whole texts.
+    them, nor a punctuation mark to a letter. Texts are cut at those places, and each distinct word
+    of a batch is encoded only once, which is several times faster. Others get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -35,17 +41,18 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after another, and the bounds of each text's ids."""
-        if not self._splits_at_words():
-            return self._encode_whole(texts)
-        cuts = _word_starts(texts)
-        cuts[texts.bounds] = True
-        words = Texts(texts.data, np.flatnonzero(cuts))
-        coded = words.to_arrow().dictionary_encode()
-        ids = self._encode_words(Texts.of(coded.dictionary)).take(coded.indices)
-        first_words = np.searchsorted(words.bounds, texts.bounds)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
+    def encode(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one run of texts after another, all their ids and the bounds of each text's."""
+        chunks = list(texts.chunks())
+        if not chunks or not self._splits_at_words():
+            yield from map(self._encode_whole, chunks)
+            return
+        words, first_words = zip(*map(_cut_into_words, chunks))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        known = self._encode_words(Texts.of(coded.dictionary))
+        for start, firsts in zip(bounds_of(list(map(len, words))), first_words):
+            ids = known.take(coded.indices[start : start + firsts[-1]])
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[firsts]
 
     def _splits_at_words(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -55,7 +62,8 @@ class BatchTokenizer:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(token.content.isascii() and " " not in token.content for token in added)
+            and all(token.content.isascii() for token in added)
+            and all(set(token.content).isdisjoint(f" {_MARKS}") for token in added)
             and not any(token.lstrip or token.rstrip for token in added)
         )
 
@@ -84,6 +92,16 @@ class BatchTokenizer:
         return sizes
 
 
+def _cut_into_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """Pieces that are tokenised independently, and the bounds of each text's pieces."""
+    cuts = _word_starts(texts)
+    cuts[texts.bounds] = True
+    marks = np.flatnonzero(_IS_MARK.take(texts.data[1:]))
+    cuts[marks[_IS_LETTER[texts.data[marks]]] + 1] = True
+    words = Texts(texts.data, np.flatnonzero(cuts))
+    return words.to_arrow().cast(pa.binary()), np.searchsorted(words.bounds, texts.bounds)
+
+
 def _word_starts(texts: Texts) -> np.ndarray:
     """For each position and the end: whether a space and a visible character of one text follow."""
     starts = np.zeros(len(texts.data) + 1, bool)
