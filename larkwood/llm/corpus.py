@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.ranking import top_per_group
+from larkwood.sources.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -69,9 +70,9 @@ def has_repeats(rows: DataFrame, key: str) -> bool:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row for each id and text. Rows that differ otherwise yield the same one on every run.
 
-    Ids are checked first, so that a table without repeats is not shuffled.
+    Ids are checked first, so that a table without repeats is neither shuffled nor stored.
     """
     if not has_repeats(docs, "doc_id"):
         return docs
     rows = packed(docs, identity=F.struct("doc_id", digest()))
-    return unpacked(top_per_group(rows, "identity", [F.xxhash64(F.to_json("doc"))], 1))
+    return materialize(unpacked(top_per_group(rows, "identity", [F.xxhash64(F.to_json("doc"))], 1)))
