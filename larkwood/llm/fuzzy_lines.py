@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larkwood.llm.corpus import distinct_documents, doc_order, looked_up, named, unpacked
 from larkwood.llm.linking import Similarity, similar_groups
-from larkwood.llm.simhash import block_keys, simhash
+from larkwood.llm.simhash import block_keys, simhashes
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.sources.scratch import materialize, scratch_table
 
@@ -63,14 +63,7 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
         F.size("words").alias("words"),
         F.array_distinct("words").alias("features"),
     )
-    # The outer form keeps Spark from normalising every line again for a filter on empty ones.
-    features = counted.withColumn("feature", F.explode_outer("features"))
-    hashes = features.where("feature IS NOT NULL").withColumn("bits", F.xxhash64("feature"))
-    return (
-        hashes.withColumn("more_bits", F.xxhash64("bits"))
-        .groupBy(*_PLACE, "line_hash", "words")
-        .agg(simhash(F.col("bits")).alias("low"), simhash(F.col("more_bits")).alias("high"))
-    )
+    return simhashes(counted, "features")
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One 64-bit sum tallies the votes on four bits, each in a lane of its own.
@@ -12,20 +12,48 @@ _LANE_ONES = 0x0001_0001_0001_0001
 _LOWER_LANE_SIGNS = 0x0000_8000_8000_8000
 _LANE_SIGNS = _LOWER_LANE_SIGNS - 2**63
 
+# Updating an aggregate costs more than hashing, so a row brings the votes of several features.
+_FEATURES_PER_BALLOT = 4
+
 _BLOCK_BITS = 16
 _BLOCKS = 64 // _BLOCK_BITS
 
 
-def simhash(feature_hash: Column) -> Column:
-    """An aggregate: 64 bits, each set if most of the group's 64-bit feature hashes lack it.
+def simhashes(rows: DataFrame, features: str) -> DataFrame:
+    """Replace an array of distinct features by the two words, `low` and `high`, of its SimHash.
+
+    A bit is set if most of the features' hashes lack it. Rows without features go, and the other
+    columns must tell rows apart.
+    """
+    keys, start = rows.drop(features).columns, F.col("start")
+    count = F.array_size(features)
+    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_FEATURES_PER_BALLOT)))
+    hashes = {"low": [], "high": []}
+    ballots = rows.withColumn("start", F.explode(starts))
+    for place in range(_FEATURES_PER_BALLOT):
+        bits = F.xxhash64(F.get(features, start + place))
+        for word, value in (("low", bits), ("high", F.xxhash64(bits))):
+            hashes[word].append(F.when(start + place < count, value).otherwise(0))
+
+    names = {word: [f"{word}_{place}" for place in range(_FEATURES_PER_BALLOT)] for word in hashes}
+    hashed = ballots.select(
+        *keys,
+        (F.least(count - start, F.lit(_FEATURES_PER_BALLOT)) * _LANE_ONES).alias("voters"),
+        *(value.alias(name) for word in hashes for value, name in zip(hashes[word], names[word])),
+    )
+    return hashed.groupBy(*keys).agg(*(_minorities(names[word]).alias(word) for word in hashes))
+
+
+def _minorities(hashes: list[str]) -> Column:
+    """An aggregate over ballots: the bits that fewer than half of all hashes have.
 
     Votes count plus or minus one, so a tally strays from zero only by about the root of the number
-    of distinct features, and a lane has room for tens of millions of them.
+    of features, and a lane has room for tens of millions of them.
     """
     signs = []
     for bit in range(_LANE_BITS):
-        ayes = F.shiftrightunsigned(feature_hash, bit).bitwiseAND(_LANE_ONES)
-        tallies = F.sum(F.shiftleft(ayes, 1) - _LANE_ONES)
+        ayes = " + ".join(f"(shiftrightunsigned({name}, {bit}) & {_LANE_ONES})" for name in hashes)
+        tallies = F.expr(f"sum(shiftleft({ayes}, 1) - voters)")
         # The offset repays what negative tallies have borrowed from the lanes above them.
         lanes = (tallies + _LOWER_LANE_SIGNS).bitwiseXOR(_LOWER_LANE_SIGNS)
         signs.append(F.shiftrightunsigned(lanes.bitwiseAND(_LANE_SIGNS), _LANE_BITS - 1 - bit))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from larkwood.llm.fuzzy_lines import MAX_DISTANCE, drop_repeated_lines, line_fingerprints
-from larkwood.llm.simhash import block_keys, simhash
+from larkwood.llm.simhash import block_keys, simhashes
 from larkwood.sources.literals import small_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import documents, edited, odd_rows, prose, smallest_linked
@@ -40,13 +40,14 @@ def fingerprints(spark, lines):
 
 
 def test_each_bit_of_a_simhash_is_a_majority_vote(spark):
-    chance = np.random.default_rng(0)
-    groups = [chance.integers(-(2**63), 2**63, size) for size in (1, 2, 7, 300, 70_000)]
-    rows = ((number, int(value)) for number, group in enumerate(groups) for value in group)
-    found = small_table(spark, rows, "n int, h bigint").groupBy("n").agg(simhash(F.col("h")))
-    for (_, fingerprint), group in zip(rows_of(found), groups):
-        ones = (group[:, None] >> np.arange(64) & 1).sum(axis=0)
-        assert [fingerprint >> bit & 1 for bit in range(64)] == (2 * ones < len(group)).tolist()
+    sizes = small_table(spark, zip([1, 2, 7, 300, 70_000]), "size int")
+    rows = sizes.selectExpr("size", "sequence(1, size) AS features")
+    features = spark.range(1, 70_001)
+    hashes = features.selectExpr("xxhash64(int(id)) AS low", "xxhash64(low) AS high").toArrow()
+    for size, *words in rows_of(simhashes(rows, "features")):
+        for word, column in zip(words, hashes.columns):
+            ones = (column.to_numpy()[:size, None] >> np.arange(64) & 1).sum(axis=0)
+            assert [word >> bit & 1 for bit in range(64)] == (2 * ones < size).tolist()
 
 
 def test_fingerprints_up_to_five_bits_apart_always_share_a_key(spark):
