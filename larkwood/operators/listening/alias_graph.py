@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from larkwood.operators.listening.aliases import complete_corrections
 from larkwood.operators.relational.components import connected_components
 from larkwood.operators.relational.lookup import Lookup
-from larkwood.sources.scratch import materialize
 
 # Each jump reuses the table stored by the last pass, so a pass quadruples the distance walked.
 _JUMPS_PER_PASS = 3
@@ -59,6 +58,8 @@ def linked_groups(corrections: DataFrame) -> DataFrame:
     Returns `artist_id`, `group_id` (the group's smallest id) and `group_size`.
     """
     links = complete_corrections(corrections).selectExpr("bad_id AS node", "good_id AS other")
-    members = materialize(connected_components(links)).toDF("artist_id", "group_id")
-    sizes = Lookup(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return sizes.join(members, "group_id").select("artist_id", "group_id", "group_size")
+    members = connected_components(links).withColumnRenamed("node", "artist_id")
+    groups = members.groupBy("component").agg(
+        F.min("artist_id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return Lookup(groups).join(members, "component").drop("component")

@@ -6,44 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkwood.functions.chance import random_bits
-from larkwood.operators.relational.lookup import Lookup, join_each
-from larkwood.sources.scratch import materialize
+from larkwood.limits import GROUP_ROWS
+from larkwood.sources.scratch import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` at either end of a link (`node`, `other`), and its `component`'s smallest node.
+    """Each `node` at either end of a link (`node`, `other`), and a name for its `component`.
 
     The method is local contraction (Łącki, Mirrokni and Włodarczyk, 2018): in each pass every node
     takes the name of whichever node within two links comes first in a new random order, until no
     link joins two different names. Passes are logarithmic in number, and a star takes one. A hub
-    costs one pre-aggregated minimum, not a large group.
+    costs one pre-aggregated minimum, and adaptive execution splits its links in the joins. Once no
+    more than `GROUP_ROWS` links are left, the same passes run without any shuffle.
     """
-    links, members = materialize(links.select("node", "other")), None
+    links, passes = scratch_table(links.select("node", "other"), "links"), []
     for step in count():
-        around = links.selectExpr(
+        size = links.count()
+        if passes and not size:
+            break
+        passes.append(_Pass(links, step, is_small=size <= GROUP_ROWS.of(links.sparkSession)))
+        links = passes[-1].links_left
+
+    members = passes.pop().names
+    for earlier in reversed(passes):
+        members = earlier.stored(_rename(earlier.names, members))
+    return members.toDF("node", "component")
+
+
+class _Pass:
+    """One contraction: each node's new name in `names`, and the `links_left` between names."""
+
+    def __init__(self, links: DataFrame, step: int, is_small: bool):
+        self._step, self._is_small = step, is_small
+        links = links.coalesce(1) if is_small else links
+        offers = links.selectExpr(
             "stack(4, node, other, other, node, node, node, other, other) AS (node, name)"
         )
-        names = _first_names(_rename(around, _first_names(around, step), "name"), step)
-        members = names.table if members is None else _rename(members, names, "name")
-        between = _rename(links, names, "node", "other").where("node <> other")
-        ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-        links = materialize(between.select(*ends).distinct())
-        if links.isEmpty():
-            break
+        self.names = self._first(_rename(offers, self._first(offers)))
 
-    members = materialize(members)
-    smallest = Lookup(members.groupBy("name").agg(F.min("node").alias("component")))
-    return smallest.join(members, "name").select("node", "component")
+        ends = _rename(links.withColumn("name", F.explode(F.array("node", "other"))), self.names)
+        renamed = ends.groupBy("node", "other").agg(F.min("name"), F.max("name"))
+        between = renamed.drop("node", "other").toDF("node", "other").where("node <> other")
+        self.links_left = self.stored(between.distinct())
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The rows written out, and read back in one partition if this pass is small."""
+        table = scratch_table(rows, "contraction")
+        return table.coalesce(1) if self._is_small else table
 
-def _first_names(offers: DataFrame, step: int) -> Lookup:
-    """Of the names offered to each node, the one that comes first in this step's order."""
-    first = F.min_by("name", random_bits("contraction", ["name"], seed=step))
-    return Lookup(offers.groupBy("node").agg(first.alias("name")))
+    def _first(self, offers: DataFrame) -> DataFrame:
+        """Of the names offered to each node, the one that comes first in this pass's order."""
+        first = F.min_by("name", random_bits("contraction", ["name"], seed=self._step))
+        return self.stored(offers.groupBy("node").agg(first.alias("name")))
 
 
-def _rename(rows: DataFrame, names: Lookup, *columns: str) -> DataFrame:
-    """Replace nodes by their names. Those of finished components have none, and stay."""
-    tables = {column: names.renamed(node=column, name=f"new_{column}") for column in columns}
-    latest = {column: F.coalesce(f"new_{column}", column) for column in columns}
-    return join_each(rows, "left", **tables).withColumns(latest).select(rows.columns)
+def _rename(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace each `name` by its new name. Those of finished components have none, and stay."""
+    # Never broadcast: the copies from all passes would pile up in the application's memory.
+    named = rows.join(names.toDF("name", "new").hint("merge"), "name", "left")
+    return named.withColumn("name", F.coalesce("new", "name")).select(rows.columns)

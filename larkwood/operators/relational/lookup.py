@@ -40,7 +40,7 @@ class Lookup:
         return view
 
     def revised(self, table: DataFrame) -> "Lookup":
-        """A table known to have this one's size, which therefore needs no measuring."""
+        """A table known to be no larger than this one. It takes over this one's measures."""
         successor = copy.copy(self)
         successor.table = materialize(table)
         return successor
