@@ -24,9 +24,11 @@ _DOCUMENT = ["doc_order", "doc_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _LINE = ["line_hash", "words", "low", "high"]
 
-# Words are spelt as single characters from the supplementary planes.
-_FIRST_SYMBOL = 0x10000
-_SYMBOLS = 2**20
+# Words are spelt as single characters: UTF-16 surrogate pairs, which have twenty free bits.
+_SURROGATE_PAIR = 0xD800_DC00
+_FREE_BITS = 0x03FF_03FF
+
+_PIECE_WORDS = 128
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -44,7 +46,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
     )
     lines = scratch_table(lines.withColumn("node", F.monotonically_increasing_id()), "distinct")
-    repeats = Lookup(_groups(lines, docs, percent)).join(occurrences, _LINE)
+    groups = materialize(_groups(lines, docs, percent))
+    repeats = occurrences.join(groups.hint("shuffle_hash"), _LINE)
     repeats = materialize(repeats.select("group", F.struct(*_PLACE).alias("place")))
     firsts = materialize(repeats.groupBy("group").agg(F.min("place").alias("first")))
     dropped = repeats.join(firsts, "group").where("place <> first").select("place.*")
@@ -93,14 +96,27 @@ class _EditSimilarity(Similarity):
         lines = split.select("lines", F.inline("wanted"))
 
         def code_point(word: Column) -> Column:
-            return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(_SYMBOLS)) + _FIRST_SYMBOL), 8, "0")
+            return F.hex(F.xxhash64(word).bitwiseAND(_FREE_BITS).bitwiseOR(_SURROGATE_PAIR))
 
         digits = F.array_join(F.transform(_words(F.get("lines", "line_no")), code_point), "")
-        return lines.select("node", F.decode(F.unhex(digits), "UTF-32").alias("content"))
+        return lines.select("node", F.decode(F.unhex(digits), "UTF-16BE").alias("content"))
 
     def is_similar(self, content: Column, other: Column) -> Column:
-        allowed = self.allowed_edits(F.greatest(F.length(content), F.length(other)))
-        return F.call_function("levenshtein", content, other, allowed.cast("int")) >= 0
+        """Whole lines take quadratic time, so long ones are first compared piece by piece.
+
+        The pieces' distances add up to at least the true one, so they can only confirm a link.
+        """
+        longer = F.greatest(F.length(content), F.length(other))
+        allowed, pieces = self.allowed_edits(longer).cast("int"), F.ceil(longer / _PIECE_WORDS)
+
+        def add_piece(total: Column, number: Column) -> Column:
+            sides = [(line, F.ceil(F.length(line) / pieces)) for line in (content, other)]
+            cut = (F.substring(line, number * size + 1, size) for line, size in sides)
+            return total + F.levenshtein(*cut)
+
+        by_pieces = F.aggregate(F.sequence(F.lit(0), pieces - 1), F.lit(0), add_piece)
+        is_within = F.call_function("levenshtein", content, other, allowed) >= 0
+        return ((pieces > 2) & (by_pieces <= allowed)) | is_within
 
     def allowed_edits(self, words: Column) -> Column:
         """The edits that a link allows if the longer line has so many words."""

@@ -52,11 +52,11 @@ def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
 
     followers = scratch_table(members.join(_leaders(members), "key").where("node <> other"), "led")
     led = _beside(followers.select("node", "other").distinct(), sketches)
-    groups = _step(connected_components(_step(_confirm(led.where(is_close), items, similarity))))
+    groups = _step(connected_components(_confirm(led.where(is_close), items, similarity)))
 
     unsettled = _unsettled(followers.where("members > 2").select("key", "node"), groups)
-    pairs = _pairs_across_groups(materialize(unsettled.join(sketches, "node")))
-    more = _step(_confirm(pairs.where(is_close), items, similarity))
+    pairs = _pairs_across_groups(materialize(unsettled.join(sketches, "node"))).where(is_close)
+    more = _step(_confirm(pairs.select("node", "other").distinct(), items, similarity))
     if more.isEmpty():
         return groups
     return _step(connected_components(groups.toDF("node", "other").union(more)))
@@ -93,8 +93,8 @@ def _beside(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose contents are similar. Only their items' contents are fetched."""
-    pairs = materialize(pairs.select("node", "other").distinct())
+    """Those distinct pairs whose contents are similar. Only their contents are fetched."""
+    pairs = materialize(pairs.select("node", "other"))
     if pairs.isEmpty():
         return pairs
     involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()

@@ -100,6 +100,15 @@ def test_most_long_lines_with_one_changed_word_are_found(spark):
     assert kept[:200] == list(zip(range(200))) and len(kept) < 240
 
 
+def test_very_long_lines_are_compared_whole(spark):
+    huge, shifted = prose(200_000, seed=1), prose(2000, seed=2).split()
+    # The last two have the same words as the third, but only one of them in nearly the same order.
+    texts = [huge, edited(huge, 500, seed=3), " ".join(shifted)]
+    texts += [" ".join(shifted[start:] + shifted[:start]) for start in (150, 1000)]
+    kept = drop_repeated_lines(documents(spark, enumerate(texts))).select("doc_id")
+    assert_rows(kept, [(0,), (2,), (4,)])
+
+
 def test_odd_rows_stay_and_a_repeated_row_stays_once(spark):
     rows = [*odd_rows(), (None, "Same line.\nnew"), (5, "same line\n\nSAME LINE")]
     expected = {*odd_rows(), (None, "new"), (5, "same line\n")}
