@@ -28,7 +28,7 @@ from larkwood.llm.batches import Texts, map_texts, records
 from larkwood.llm.corpus import digest, doc_order, named, packed, unpacked
 from larkwood.llm.minimisers import stretches
 from larkwood.operators.relational.lookup import Lookup
-from larkwood.sources.scratch import scratch_table
+from larkwood.sources.scratch import release_unused, scratch_table
 
 # Grams as shares of the window. An anchor with too many different stretches for one bucket is
 # replaced by the anchors of the next size; at the last, only equal windows share one.
@@ -54,7 +54,9 @@ def remove_repeated_spans(
     grams = sorted({math.ceil(share * length) for share in _GRAM_SHARES})
     regions = _candidate_regions(texts, length, grams[0])
     candidates = reduce(type(docs).union, _spread_stretches(regions, length, grams, bucket_bytes))
+    release_unused(docs.sparkSession)
     covered = Lookup(_covered(candidates, length, bucket_bytes)).join(candidates, "stretch")
+    release_unused(docs.sparkSession)
     span = F.expr("struct(start + first AS start, start + last + 1 AS stop)")
     removed = Lookup(_merged_spans(covered.select("digest", span.alias("span")), "digest"))
 
