@@ -390,7 +390,7 @@ def test_result_meets_its_claims(results, sample_data, name):
 def test_precision_and_recall_follow_from_the_unplayed_lists(results, sample_data):
     """Both queries fit the same seeded model, so the figures must follow from the lists."""
     expected = f"""
-        WITH found AS (FROM {POSITIVES} ANTI JOIN {PAIRS} USING (user_id, artist_id)),
+        WITH found AS (FROM {SUBMITTED} ANTI JOIN {PAIRS} USING (user_id, artist_id)),
         per_user AS (
             SELECT cutoff, count(*) FILTER (rank <= cutoff) AS n, count(*) AS wanted
             FROM found LEFT JOIN lists USING (user_id, artist_id), range(1, 6) t(cutoff)
