@@ -46,7 +46,7 @@ class Similarity(ABC):
 def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node` and its `component`. `items` is stored, with a `node` and a `sketch`."""
     members = _step(_members(items, similarity))
-    items = materialize(items.join(members.select("node").distinct().hint("shuffle_hash"), "node"))
+    items = materialize(Lookup(members.select("node").distinct()).join(items, "node"))
     sketches = items.select("node", "sketch")
     is_close = similarity.is_close(F.col("sketch"), F.col("other_sketch"))
 

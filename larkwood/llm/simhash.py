@@ -28,20 +28,22 @@ def simhashes(rows: DataFrame, features: str) -> DataFrame:
     keys, start = rows.drop(features).columns, F.col("start")
     count = F.array_size(features)
     starts = F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(_FEATURES_PER_BALLOT)))
-    hashes = {"low": [], "high": []}
     ballots = rows.withColumn("start", F.explode(starts))
-    for place in range(_FEATURES_PER_BALLOT):
-        bits = F.xxhash64(F.get(features, start + place))
-        for word, value in (("low", bits), ("high", F.xxhash64(bits))):
-            hashes[word].append(F.when(start + place < count, value).otherwise(0))
-
-    names = {word: [f"{word}_{place}" for place in range(_FEATURES_PER_BALLOT)] for word in hashes}
-    hashed = ballots.select(
-        *keys,
-        (F.least(count - start, F.lit(_FEATURES_PER_BALLOT)) * _LANE_ONES).alias("voters"),
-        *(value.alias(name) for word in hashes for value, name in zip(hashes[word], names[word])),
+    places, voters = range(_FEATURES_PER_BALLOT), F.col("voters")
+
+    def hashes(word: str, values: list[Column]) -> dict[str, Column]:
+        cast = (F.when(voters > place, F.xxhash64(values[place])).otherwise(0) for place in places)
+        return {f"{word}_{place}": bits for place, bits in enumerate(cast)}
+
+    low = hashes("low", [F.get(features, start + place) for place in places])
+    high = hashes("high", list(map(F.col, low)))
+    return (
+        ballots.withColumn("voters", F.least(count - start, F.lit(_FEATURES_PER_BALLOT)))
+        .withColumns(low | {"turnout": voters * _LANE_ONES})
+        .withColumns(high)
+        .groupBy(*keys)
+        .agg(_minorities(list(low)).alias("low"), _minorities(list(high)).alias("high"))
     )
-    return hashed.groupBy(*keys).agg(*(_minorities(names[word]).alias(word) for word in hashes))
 
 
 def _minorities(hashes: list[str]) -> Column:
@@ -53,7 +55,7 @@ def _minorities(hashes: list[str]) -> Column:
     signs = []
     for bit in range(_LANE_BITS):
         ayes = " + ".join(f"(shiftrightunsigned({name}, {bit}) & {_LANE_ONES})" for name in hashes)
-        tallies = F.expr(f"sum(shiftleft({ayes}, 1) - voters)")
+        tallies = F.expr(f"sum(shiftleft({ayes}, 1) - turnout)")
         # The offset repays what negative tallies have borrowed from the lanes above them.
         lanes = (tallies + _LOWER_LANE_SIGNS).bitwiseXOR(_LOWER_LANE_SIGNS)
         signs.append(F.shiftrightunsigned(lanes.bitwiseAND(_LANE_SIGNS), _LANE_BITS - 1 - bit))
