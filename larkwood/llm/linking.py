@@ -19,8 +19,9 @@ from larkwood.operators.relational.components import connected_components
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.sources.scratch import materialize, release_unused, scratch_table
 
-# A bucket's remaining pairs are compared in tiles of about this many members a side.
-_TILE_MEMBERS = 128
+# A bucket's remaining pairs are compared in tiles of about this many members a side. That is some
+# seconds of work, and smaller tiles would only copy each sketch more often.
+_TILE_MEMBERS = 2048
 
 
 class Similarity(ABC):
@@ -48,15 +49,19 @@ def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     members = _step(_members(items, similarity))
     items = materialize(Lookup(members.select("node").distinct()).join(items, "node"))
     sketches = items.select("node", "sketch")
-    is_close = similarity.is_close(F.col("sketch"), F.col("other_sketch"))
+    sides = F.col("sketch"), F.col("other_sketch")
+    is_close = similarity.is_close(*sides)
 
     followers = scratch_table(members.join(_leaders(members), "key").where("node <> other"), "led")
     led = _beside(followers.select("node", "other").distinct(), sketches)
     groups = _step(connected_components(_confirm(led.where(is_close), items, similarity)))
 
     unsettled = _unsettled(followers.where("members > 2").select("key", "node"), groups)
-    pairs = _pairs_across_groups(materialize(unsettled.join(sketches, "node"))).where(is_close)
-    more = _step(_confirm(pairs.select("node", "other").distinct(), items, similarity))
+    pairs = _pairs_across_groups(materialize(unsettled.join(sketches, "node")))
+    # Close pairs share many keys, and count only in the bucket of the first.
+    shared_keys = F.array_intersect(*map(similarity.keys, sides))
+    pairs = pairs.where(is_close & F.get(shared_keys, 0).eqNullSafe(F.col("key")))
+    more = _step(_confirm(pairs, items, similarity))
     if more.isEmpty():
         return groups
     return _step(connected_components(groups.toDF("node", "other").union(more)))
