@@ -84,33 +84,32 @@ class Shards:
         split can split others, so a pass visits no other rows.
         """
         size, strings = len(self.symbols), len(self.empty_suffixes)
-        interleave, common = np.empty(size, np.int64), np.full(size, depth, np.int32)
-        interleave[:strings], common[: strings + 1] = self.empty_suffixes, 0
-        block = np.full(size, strings, np.int32)
-        rows, sources = np.arange(size), self.symbols
+        common = np.full(size, depth, np.int32)
+        common[: strings + 1] = 0
+        # A block is named by its first place in the interleave.
+        block, steps = np.full(size, strings, np.int32), np.arange(size)
+        block[self.empty_suffixes] = steps[:strings]
+        rows, sources = steps, self.symbols
         for agreed in range(depth):
-            symbols = self.symbols[rows]
+            symbols = self.symbols.take(rows)
             dealt = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == END) :]
             if not len(dealt):
                 break
-            rows = self.longer[rows[dealt]]
-            former = block[rows]
-            opens_former, steps = changes(former), np.arange(len(rows), dtype=np.int32)
-            former_start = np.maximum.accumulate(steps * opens_former)
-            places = former + steps - former_start
-            opens = opens_former | changes(sources[dealt])
-            cuts = np.flatnonzero(opens & ~opens_former)
-            interleave[places], common[places[cuts]] = rows, agreed
-            block[rows] = sources = np.maximum.accumulate(places * opens)
-
+            rows = self.longer.take(rows.take(dealt))
+            former = block.take(rows)
+            starts = np.flatnonzero(changes(former) | changes(sources.take(dealt)))
+
+            parents, sizes = former.take(starts), np.diff(starts, append=len(rows))
+            is_eldest = changes(parents)
+            places = (parents + starts - np.maximum.accumulate(starts * is_eldest)).astype(np.int32)
+            common[places[~is_eldest]] = agreed
+            was_split = ~(is_eldest & np.append(is_eldest[1:], True)) | (agreed == 0)
+            rows = rows[np.repeat(was_split, sizes)]
+            block[rows] = sources = np.repeat(places[was_split], sizes[was_split])
             if agreed == 0:
-                rows, sources = interleave.copy(), np.append(np.arange(strings), sources)
-            else:
-                was_split = np.zeros(len(rows), bool)
-                was_split[former_start[cuts]] = True
-                visit = was_split[former_start]
-                rows, sources = rows[visit], sources[visit]
-        return Merged(interleave, common)
+                rows = np.append(self.empty_suffixes, rows)
+                sources = block.take(rows)
+        return Merged(np.sort(block * np.int64(size) + steps) % size, common)
 
     def locate(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's string, and its suffix's offset and length, by walking strings backwards."""
