@@ -43,6 +43,10 @@ class Similarity(ABC):
     def is_similar(self, content: Column, other: Column) -> Column:
         """Whether two items are linked."""
 
+    def counts_under(self, key: Column, sketch: Column, other: Column) -> Column:
+        """Whether a close pair is reported under this key. One shared key at least must count."""
+        return F.lit(True)
+
 
 def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node` and its `component`. `items` is stored, with a `node` and a `sketch`."""
@@ -58,10 +62,8 @@ def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
 
     unsettled = _unsettled(followers.where("members > 2").select("key", "node"), groups)
     pairs = _pairs_across_groups(materialize(unsettled.join(sketches, "node")))
-    # Close pairs share many keys, and count only in the bucket of the first.
-    shared_keys = F.array_intersect(*map(similarity.keys, sides))
-    pairs = pairs.where(is_close & F.get(shared_keys, 0).eqNullSafe(F.col("key")))
-    more = _step(_confirm(pairs, items, similarity))
+    pairs = pairs.where(is_close & similarity.counts_under(F.col("key"), *sides))
+    more = _step(_confirm(pairs.select("node", "other").distinct(), items, similarity))
     if more.isEmpty():
         return groups
     return _step(connected_components(groups.toDF("node", "other").union(more)))

@@ -136,6 +136,10 @@ class _ShingleSimilarity(Similarity):
             & (signature_distance(sketch["chunks"], other["chunks"]) <= self.resemblance.tolerance)
         )
 
+    def counts_under(self, key: Column, sketch: Column, other: Column) -> Column:
+        """Close signatures share dozens of keys, so only the first counts."""
+        return F.get(F.array_intersect(self.keys(sketch), self.keys(other)), 0).eqNullSafe(key)
+
     def contents(self, items: DataFrame) -> DataFrame:
         texts = self.docs.select(*named(digest=digest(), order=doc_order(), content=F.col("text")))
         firsts = Lookup(items.select("digest", doc_order().alias("order"), "node"))
