@@ -40,7 +40,7 @@ def fingerprints(spark, lines):
 
 
 def test_each_bit_of_a_simhash_is_a_majority_vote(spark):
-    sizes = small_table(spark, zip([1, 2, 7, 300, 70_000]), "size int")
+    sizes = small_table(spark, zip([1, 2, 6, 7, 8, 14, 15, 300, 70_000]), "size int")
     rows = sizes.selectExpr("size", "sequence(1, size) AS features")
     features = spark.range(1, 70_001)
     hashes = features.selectExpr("xxhash64(int(id)) AS low", "xxhash64(low) AS high").toArrow()
@@ -50,6 +50,12 @@ def test_each_bit_of_a_simhash_is_a_majority_vote(spark):
             assert [word >> bit & 1 for bit in range(64)] == (2 * ones < size).tolist()
 
 
+def test_words_are_whole_runs_of_letters_marks_and_digits(spark):
+    lines = ["abc1 caf\u00e9s  cafe\u0301 x_y \u4e2d\u6587z end", "ab", "ab ", " a b,c"]
+    found = line_fingerprints(documents(spark, enumerate(lines)))
+    assert_rows(found.select("doc_order", "words"), enumerate([7, 1, 1, 3]))
+
+
 def test_fingerprints_up_to_five_bits_apart_always_share_a_key(spark):
     chance = random.Random(0)
     masks = [sum(1 << bit for bit in chance.sample(range(128), 5)) for _ in range(3000)]
