@@ -65,7 +65,11 @@ class HalfStep:
             "copies",
         )
         grouped = hot.join(pairs, solved, "left").groupBy(block.alias("block"), given)
-        self._links = materialize(grouped.agg(F.collect_list(entry).alias("entries")))
+        links = grouped.agg(F.collect_list(entry).alias("entries"))
+        self._links = materialize(self._by_block(links))
+
+    def _by_block(self, links: DataFrame) -> DataFrame:
+        return links.repartitionById(self._blocks, "block")
 
     def solve(self, vectors: Lookup, settings: AlsSettings) -> DataFrame:
         """Each id's `features` and its shares of the loss, `misfit` and `penalty`.
@@ -75,17 +79,20 @@ class HalfStep:
         equations = Equations(gram_matrix(vectors.table, "features", settings.rank), settings)
         no_rows = to_arrow_schema(StructType.fromDDL(_SOLUTION_OR_SHARE)).empty_table()
 
-        def solve_block(links: pa.Table) -> pa.Table:
-            parts = [no_rows, equations.solve_block(links)]
-            return pa.concat_tables(parts, promote_options="default").combine_chunks()
+        def solve_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if links := [batch for batch in batches if batch.num_rows]:
+                parts = [no_rows, equations.solve_block(pa.Table.from_batches(links))]
+                solved = pa.concat_tables(parts, promote_options="default")
+                yield from solved.combine_chunks().to_batches()
 
         def solve_summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from equations.solve_summed(batch).to_batches()
 
         linked = vectors.join(self._links, self._given).select("block", "entries", "features")
-        blocks = linked.repartitionById(self._blocks, "block").groupBy("block")
-        found = blocks.applyInArrow(solve_block, _SOLUTION_OR_SHARE)
+        # The links are stored one block to a partition, and a broadcast join leaves them so.
+        blocks = linked if vectors.is_small else self._by_block(linked)
+        found = blocks.mapInArrow(solve_block, _SOLUTION_OR_SHARE)
         if self._has_split_ids:
             found = materialize(found)
             split = sum_vectors(found, "id", "terms").mapInArrow(solve_summed, _SOLUTION)
