@@ -7,7 +7,7 @@ import pytest
 
 from larkwood.jobs.convergence import train_to_convergence
 from larkwood.operators.recommender.factors import Factors
-from larkwood.operators.recommender.least_squares import HalfStep
+from larkwood.operators.recommender.least_squares import Alternation, HalfStep
 from larkwood.operators.recommender.serving import serve_everyone
 from larkwood.operators.recommender.settings import AlsSettings
 from larkwood.operators.recommender.training import fit_recommender, fold_in_users
@@ -70,6 +70,15 @@ def test_splitting_hot_ids_does_not_change_the_model(spark):
     assert split == {artist: pytest.approx(vector, abs=1e-6) for artist, vector in whole.items()}
 
 
+def test_a_half_step_against_broadcast_vectors_solves_whole_blocks_without_a_shuffle(spark):
+    training = Alternation(small_table(spark, PAIRS, PLAYS))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        solved = training.for_artists.solve(training.random_users(SETTINGS), SETTINGS)
+        assert_rows(solved.select("artist_id"), {(artist,) for _, artist, _ in PAIRS})
+    plan = solved._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 def test_a_fit_learns_taste_and_knows_nothing_of_rows_kept_from_it(spark):
     plays = small_table(spark, made_up.taste_pairs(), PLAYS)
     factors = fit_recommender(plays.where("user_id <> 0"), replace(SETTINGS, rank=3, iterations=6))
