@@ -1,9 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in tasks.
 
 A line is normalised to its words: its runs of letters, marks and digits, in lower case. Lines with
-the same words are copies. Other lines are candidates if their 128-bit SimHashes agree on two
-pigeonhole blocks, which is certain up to five differing bits and likely somewhat beyond, and are
-linked if few edits of whole words turn one into the other.
+the same words are copies. Other lines are linked if few edits of whole words turn one into the
+other. Only lines that share a key and have close sketches are compared, which all such lines do.
 """
 
 from dataclasses import dataclass
@@ -12,17 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkwood.llm.corpus import distinct_documents, doc_order, looked_up, named, unpacked
+from larkwood.llm.edit_filters import parity_bits, parity_distance, parity_sketch, run_keys
 from larkwood.llm.linking import Similarity, similar_groups
-from larkwood.llm.simhash import block_keys, simhashes
 from larkwood.operators.relational.lookup import Lookup
-from larkwood.sources.scratch import materialize, scratch_table
-
-# Lines that share four fifths of their words differ in 26 bits on average, unrelated ones in 64.
-MAX_DISTANCE = 36
+from larkwood.sources.scratch import materialize, rereadable, scratch_table
 
 _DOCUMENT = ["doc_order", "doc_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_LINE = ["line_hash", "words", "low", "high"]
+_LINE = ["line_hash", "words", "parities"]
 
 # Words are spelt as single characters: UTF-16 surrogate pairs, which have twenty free bits.
 _SURROGATE_PAIR = 0xD800_DC00
@@ -30,6 +26,8 @@ _FREE_BITS = 0x03FF_03FF
 
 _PIECE_WORDS = 128
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents with only the first occurrence of each connected group of lines.
@@ -41,12 +39,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     id and different texts are told apart. Other columns are passed on untouched.
     """
     docs = distinct_documents(docs)
-    occurrences = scratch_table(line_fingerprints(docs), "lines")
-    lines = occurrences.groupBy(*_LINE).agg(
-        F.count("*").alias("copies"), *(F.first(name).alias(name) for name in _PLACE)
-    )
-    lines = scratch_table(lines.withColumn("node", F.monotonically_increasing_id()), "distinct")
-    groups = materialize(_groups(lines, docs, percent))
+    numbered = line_fingerprints(docs, percent).withColumn("node", F.monotonically_increasing_id())
+    occurrences = scratch_table(numbered, "lines")
+    groups = materialize(_groups(occurrences, docs, percent))
     repeats = occurrences.join(groups.hint("shuffle_hash"), _LINE)
     repeats = materialize(repeats.select("group", F.struct(*_PLACE).alias("place")))
     firsts = materialize(repeats.groupBy("group").agg(F.min("place").alias("first")))
@@ -55,18 +50,18 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     return _without_lines(docs, edits)
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
-    """Each line with words: its place, `line_hash`, number of `words` and SimHash `low`, `high`."""
+def line_fingerprints(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Each line with words: its place, `line_hash`, number of `words`, `parities` and `keys`."""
     numbered = F.posexplode(_lines("text")).alias("line_no", "line")
     lines = docs.select(*named(**_document()), numbered)
-    words = lines.select(*_PLACE, _words("line").alias("words"))
-    counted = words.select(
+    split = lines.where(F.col("line").rlike(_WORD)).select(*_PLACE, _words("line").alias("split"))
+    return split.withColumn("bits", parity_bits(F.col("split"))).select(
         *_PLACE,
-        F.xxhash64("words").alias("line_hash"),
-        F.size("words").alias("words"),
-        F.array_distinct("words").alias("features"),
+        F.xxhash64("split").alias("line_hash"),
+        F.size("split").alias("words"),
+        parity_sketch(F.col("bits")).alias("parities"),
+        run_keys(F.col("split"), percent).alias("keys"),
     )
-    return simhashes(counted, "features")
 
 
 @dataclass(frozen=True)
@@ -74,15 +69,18 @@ class _EditSimilarity(Similarity):
     docs: DataFrame
     percent: int
 
+    key_passes = 4
+
     def keys(self, sketch: Column) -> Column:
-        return block_keys(sketch["low"], sketch["high"])
+        """The keys grow with the line, so they stand beside the sketch, which pairs carry."""
+        return F.col("keys")
 
     def is_close(self, sketch: Column, other: Column) -> Column:
-        low, high = (F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in ("low", "high"))
-        lengths = sketch["words"], other["words"]
-        return (low + high <= MAX_DISTANCE) & (
-            F.abs(lengths[0] - lengths[1]) <= self.allowed_edits(F.greatest(*lengths))
-        )
+        """Of the allowed edits, `gap` at least add or remove a word and so flip just one bit."""
+        allowed = self.allowed_edits(F.greatest(sketch["words"], other["words"]))
+        gap = F.abs(sketch["words"] - other["words"])
+        flips = parity_distance(sketch["parities"], other["parities"])
+        return (gap <= allowed) & (flips <= 2 * allowed - gap)
 
     def contents(self, items: DataFrame) -> DataFrame:
         """Lines as one character per word, so that `levenshtein` counts edits of whole words.
@@ -123,11 +121,15 @@ class _EditSimilarity(Similarity):
         return F.floor(words.cast("long") * (100 - self.percent) / 100)
 
 
-def _groups(lines: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _groups(occurrences: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The `group` of each distinct line that has copies or links."""
+    lines = occurrences.groupBy(*_LINE).agg(*named(copies=F.count("*"), node=F.min("node")))
+    lines = scratch_table(lines, "distinct")
+    surplus = Lookup(occurrences.select("node").join(lines.hint("merge"), "node", "anti"))
     similarity = _EditSimilarity(docs, percent)
-    editable = lines.where(similarity.allowed_edits(F.col("words") * 100 / percent) > 0)
-    items = editable.select("node", *_PLACE, F.struct("words", "low", "high").alias("sketch"))
+    editable = occurrences.where(similarity.allowed_edits(F.col("words") * 100 / percent) > 0)
+    items = editable.select("node", *_PLACE, "keys", F.struct("words", "parities").alias("sketch"))
+    items = rereadable(surplus.join(items, "node", "anti"))
     linked = Lookup(similar_groups(items, similarity)).join(lines, "node", "left")
     group = F.coalesce("component", "node").alias("group")
     return linked.where("copies > 1 OR component IS NOT NULL").select(*_LINE, group)
@@ -154,4 +156,4 @@ def _lines(text: str) -> Column:
 
 
 def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)

@@ -11,6 +11,7 @@ have stored tables on both sides, the form in which adaptive execution splits a
 """
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _TILE_MEMBERS = 2048
 class Similarity(ABC):
     """What makes two items candidates, and what makes them linked."""
 
+    # Items with many keys have them counted in several passes, each of which needs less disk.
+    key_passes = 1
+
     @abstractmethod
     def keys(self, sketch: Column) -> Column:
         """An array of the long keys under which an item is filed."""
@@ -49,14 +53,18 @@ class Similarity(ABC):
 
 
 def similar_groups(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each linked `node` and its `component`. `items` is stored, with a `node` and a `sketch`."""
-    members = _step(_members(items, similarity))
-    items = materialize(Lookup(members.select("node").distinct()).join(items, "node"))
+    """Each linked `node` and its `component`. `items` is stored, with a `node` and a `sketch`.
+
+    Keys that do not follow from the sketch may stand beside it, in a column `keys`.
+    """
+    members = _members(items, similarity)
+    items = materialize(Lookup(members.select("node").distinct()).join(items.drop("keys"), "node"))
     sketches = items.select("node", "sketch")
     sides = F.col("sketch"), F.col("other_sketch")
     is_close = similarity.is_close(*sides)
 
     followers = scratch_table(members.join(_leaders(members), "key").where("node <> other"), "led")
+    release_unused(items.sparkSession)
     led = _beside(followers.select("node", "other").distinct(), sketches)
     groups = _step(connected_components(_confirm(led.where(is_close), items, similarity)))
 
@@ -79,6 +87,14 @@ def _step(result: DataFrame) -> DataFrame:
 def _members(items: DataFrame, similarity: Similarity) -> DataFrame:
     """`key`, `node` and the number of `members`, for the buckets that hold more than one item."""
     filed = items.select("node", F.explode(similarity.keys(F.col("sketch"))).alias("key"))
+    if similarity.key_passes == 1:
+        return _step(_in_shared_buckets(filed))
+    turn = F.pmod("key", F.lit(similarity.key_passes))
+    parts = (filed.where(turn == number) for number in range(similarity.key_passes))
+    return reduce(DataFrame.union, (_step(_in_shared_buckets(part)) for part in parts))
+
+
+def _in_shared_buckets(filed: DataFrame) -> DataFrame:
     shared = Lookup(filed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
     return scratch_table(shared.join(filed, "key"), "members")
 
@@ -87,7 +103,7 @@ def _leaders(members: DataFrame) -> DataFrame:
     """For each `key`, as `other`, the member that meets most items: likely a group's original."""
     meetings = F.sum("members").over(Window.partitionBy("node"))
     leader = F.max_by("node", F.struct("meetings", "node")).alias("other")
-    return materialize(members.withColumn("meetings", meetings).groupBy("key").agg(leader))
+    return _step(members.withColumn("meetings", meetings).groupBy("key").agg(leader))
 
 
 def _beside(pairs: DataFrame, table: DataFrame) -> DataFrame:

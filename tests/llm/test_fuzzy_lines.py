@@ -2,12 +2,13 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from larkwood.llm.fuzzy_lines import MAX_DISTANCE, drop_repeated_lines, line_fingerprints
+from larkwood.llm.fuzzy_lines import drop_repeated_lines, line_fingerprints
 from larkwood.llm.simhash import block_keys, simhashes
 from larkwood.sources.literals import small_table
 from tests.comparing import assert_rows, rows_of
@@ -27,18 +28,6 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def are_candidates(one, other):
-    """Whether two fingerprints are near, and agree on two blocks of one of their words."""
-    flips = np.array(one) ^ np.array(other)
-    whole_blocks = (flips.view(np.uint16).reshape(2, 4) == 0).sum(axis=1)
-    return whole_blocks.max() >= 2 and np.bitwise_count(flips.view(np.uint64)).sum() <= MAX_DISTANCE
-
-
-def fingerprints(spark, lines):
-    found = line_fingerprints(documents(spark, enumerate(lines))).select("doc_order", "low", "high")
-    return {lines[number]: (low, high) for number, low, high in found.collect()}
-
-
 def test_each_bit_of_a_simhash_is_a_majority_vote(spark):
     sizes = small_table(spark, zip([1, 2, 6, 7, 8, 14, 15, 300, 70_000]), "size int")
     rows = sizes.selectExpr("size", "sequence(1, size) AS features")
@@ -77,12 +66,10 @@ def test_the_first_line_of_each_connected_group_stays(spark, any_limits):
     pool += ["Log in!", "log   IN", "", "---"] * 10
     chance.shuffle(pool)
 
-    prints = fingerprints(spark, pool)
     worded = [at for at, line in enumerate(pool) if words_of(line)]
     links = [
         (one, other)
         for one, other in combinations(worded, 2)
-        if are_candidates(prints[pool[one]], prints[pool[other]])
         for words in [(words_of(pool[one]), words_of(pool[other]))]
         if 5 * edit_distance(*words) <= max(map(len, words))
     ]
@@ -98,12 +85,31 @@ def test_the_first_line_of_each_connected_group_stays(spark, any_limits):
     assert_rows(cleaned.select("doc_id", "text", "lines"), expected)
 
 
-def test_most_long_lines_with_one_changed_word_are_found(spark):
+def test_all_long_lines_with_one_changed_word_are_found(spark):
     lines = [prose(120, seed) for seed in range(200)]
     variants = [edited(line, 1, seed) for seed, line in enumerate(lines)]
     docs = documents(spark, enumerate(lines + variants))
     kept = rows_of(drop_repeated_lines(docs).select("doc_id"))
-    assert kept[:200] == list(zip(range(200))) and len(kept) < 240
+    assert kept == list(zip(range(200)))
+
+
+@pytest.mark.parametrize("percent", [80, 60, 50])
+def test_edit_distance_alone_decides_which_lines_are_linked(spark, percent):
+    texts, expected = [], []
+    for length, kind, extra in product([*range(2, 27), 50, 120], ("replace", "add", "cut"), (0, 1)):
+        # Made-up words that no other pair has. Evenly spread edits spoil the most runs, and long
+        # edited words put those runs first among the keys.
+        edits = length * (100 - percent) // 100 + extra
+        places = {(2 * edit + 1) * length // (2 * edits) for edit in range(edits)}
+        line = [f"p{len(texts)}w{at}" + "long" * (at in places) for at in range(length)]
+        other = [word + "er" * (at in places) for at, word in enumerate(line)]
+        if kind != "replace":
+            other = [word for word in other if word in line]
+        is_linked = 100 * edit_distance(line, other) <= (100 - percent) * length
+        expected += [len(texts)] if is_linked else [len(texts), len(texts) + 1]
+        texts += map(" ".join, (other, line) if kind == "add" else (line, other))
+    kept = drop_repeated_lines(documents(spark, enumerate(texts)), percent)
+    assert_rows(kept.select("doc_id"), zip(expected))
 
 
 def test_very_long_lines_are_compared_whole(spark):
