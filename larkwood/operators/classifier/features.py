@@ -21,7 +21,7 @@ _MOST_ROWS_PER_TASK = 12_000
 
 
 def training_rows(
-    rows: DataFrame, problem: Problem, limit: int, seed: int, sharers: int = 1
+    rows: DataFrame, problem: Problem, limit: int | None, seed: int, sharers: int = 1
 ) -> DataFrame:
     """The `limit` rows whose keys come first in a seeded order, or all, stored for a fit.
 
@@ -31,6 +31,7 @@ def training_rows(
     count = rows.count()
     if count == 0:
         raise ValueError(f"there are no rows from which to learn {problem.label}")
+    limit = count if limit is None else limit
     sample = rows.select(problem.key, *problem.features, problem.label)
     if count > limit:
         draw = random_share("training rows", [problem.key], seed)

@@ -28,6 +28,7 @@ class TreeSettings:
 
     A fitted model is held in one process and sent to every executor. It therefore learns from a
     random sample of at most `max_training_rows`, which bounds a tree's leaves by the same number.
+    With `None` it learns from all rows, which suits trees whose depth already keeps them small.
     """
 
     impurity: str = "gini"
@@ -37,7 +38,7 @@ class TreeSettings:
     min_leaf_rows: int = 1
     trees: int = 1
     seed: int = DEFAULT_SEED
-    max_training_rows: int = 600_000
+    max_training_rows: int | None = 600_000
 
 
 # An untuned tree, the best known tree, a forest of such trees, and the two for regression.
@@ -47,6 +48,9 @@ FOREST = replace(TUNED_TREE, trees=25)
 REGRESSION_TREE = TreeSettings(impurity="variance")
 REGRESSION_FOREST = replace(REGRESSION_TREE, trees=25)
 
+# The untuned tree whose rules describe a whole table.
+RULE_TREE = replace(FIRST_TREE, max_training_rows=None)
+
 # The sixteen settings that tuning tries.
 SEARCH_GRID = tuple(
     TreeSettings(impurity, max_depth, max_bins, min_gain)

@@ -27,6 +27,7 @@ from larkwood.operators.classifier.settings import (
     FOREST,
     REGRESSION_FOREST,
     REGRESSION_TREE,
+    RULE_TREE,
     TUNED_TREE,
     Problem,
     TreeSettings,
@@ -181,14 +182,14 @@ def tree_class_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def tree_rules(spark: SparkSession, tables: str) -> DataFrame:
     """The splits and leaves of an untuned tree, as a table of readable rules."""
-    tree = fit_trees(_trainable(spark, tables), COVER, FIRST_TREE)
+    tree = fit_trees(_trainable(spark, tables), COVER, RULE_TREE)
     return rule_table(spark, tree).drop("left_categories")
 
 
 def categorical_tree_rules(spark: SparkSession, tables: str) -> DataFrame:
     """The rules of a tree that takes area and soil as categories, naming those that go left."""
     cells = decode_indicators(_trainable(spark, tables)).where("soil >= 0")
-    settings = replace(FIRST_TREE, max_bins=DECODED_COVER.max_categories)
+    settings = replace(RULE_TREE, max_bins=DECODED_COVER.max_categories)
     rules = rule_table(spark, fit_trees(cells, DECODED_COVER, settings)).drop("impurity")
     return rules.withColumn("left_categories", F.col("left_categories").cast("array<int>"))
 

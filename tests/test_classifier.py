@@ -14,15 +14,17 @@ from larkwood.operators.classifier.cells import COVER, DECODED_COVER, decode_ind
 from larkwood.operators.classifier.nodes import root_node, rule_table
 from larkwood.operators.classifier.settings import FIRST_TREE, Problem, TreeSettings
 from larkwood.operators.classifier.trees import TreeModel, fit_trees
+from larkwood.plans import classifier as plans
 from larkwood.session import side_by_side
 from larkwood.sources.literals import small_table
 from larkwood.sources.scratch import materialize
-from larkwood.sources.tables import COVER_TYPES, LABEL, SCHEMAS
+from larkwood.sources.tables import COVER_TYPES, FEATURES, LABEL, SCHEMAS
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
 from tests.stopping import Stopped, calls_to
 
 VALUES = made_up.cell_values(600)
+MANY = 700_000
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,47 @@ def tree(cells):
     return fit_trees(cells, COVER, FIRST_TREE)
 
 
+@pytest.fixture(scope="module")
+def many_cells(spark, tmp_path_factory):
+    """A folder with more made-up training cells than the default `max_training_rows`."""
+    assert 0.9 * MANY > TreeSettings.max_training_rows
+    values = dict.fromkeys(FEATURES, "0") | {
+        "elevation": "1000 * (id % 3) + pmod(hash(id), 500)",
+        "slope": "id % 3",
+        "soil_type_0": "1",
+        LABEL: "1 + id % 3",
+    }
+    columns = (f"int({value}) AS {name}" for name, value in values.items())
+    folder = tmp_path_factory.mktemp("many")
+    rows = spark.range(MANY, numPartitions=8).selectExpr("id AS cell_id", *columns)
+    rows.write.parquet(f"{folder}/cover_cells.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", [plans.tree_rules, plans.categorical_tree_rules])
+def test_rules_count_every_cell_of_a_large_table(spark, many_cells, query):
+    rules = query(spark, many_cells)
+    assert_rows(rules.where("path = 'root'").select("cells"), [(MANY,)])
+    leaves = rules.where("feature IS NULL").groupBy().sum("cells")
+    assert_rows(leaves, [(MANY,)])
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_rules_learnt_from_a_sample_describe_all_rows(spark, cells, impurity):
+    tree = fit_trees(cells, COVER, TreeSettings(impurity, max_training_rows=100))
+    reached = {"root": cells.collect()}
+    for rule in rule_table(spark, tree, cells).orderBy("path").collect():
+        here = reached.pop(rule.path)
+        shares = np.bincount([cell[LABEL] for cell in here]) / len(here)
+        assert (rule.cells, rule.prediction) == (len(here), shares.argmax())
+        terms = (p * (1 - p if impurity == "gini" else -np.log2(p)) for p in shares if p)
+        assert rule.impurity == pytest.approx(sum(terms))
+        for cell in here if rule.feature else ():
+            side = "l" if cell[rule.feature] <= rule.threshold else "r"
+            reached.setdefault(f"{rule.path}/{side}", []).append(cell)
+    assert not reached
+
+
 @pytest.mark.parametrize("problem", [COVER, DECODED_COVER])
 def test_routing_cells_through_the_rules_gives_each_node_and_prediction(spark, cells, problem):
     if problem.max_categories:
