@@ -45,7 +45,7 @@ class TreeSettings:
 FIRST_TREE = TreeSettings()
 TUNED_TREE = TreeSettings(impurity="entropy", max_depth=30, max_bins=40)
 FOREST = replace(TUNED_TREE, trees=25)
-REGRESSION_TREE = TreeSettings(impurity="variance")
+REGRESSION_TREE = TreeSettings(impurity="variance", max_training_rows=None)
 REGRESSION_FOREST = replace(REGRESSION_TREE, trees=25)
 
 # The untuned tree whose rules describe a whole table.

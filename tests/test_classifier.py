@@ -122,6 +122,12 @@ def test_a_tree_stops_growing_at_the_training_limit_and_still_judges_every_row(s
     assert 3 * roots[0].leaves < roots[2].leaves < 1.5 * roots[1].leaves
 
 
+def test_a_regression_leaf_is_the_mean_of_all_its_training_cells(spark, many_cells):
+    train = plans.elevation_regression(spark, many_cells).where("NOT is_test")
+    estimates, means = zip(*rows_of(train.groupBy("tree_estimate").avg("elevation")))
+    assert len(estimates) == 3 and estimates == pytest.approx(means, abs=1e-6)
+
+
 def test_a_seeded_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, cells):
     forests = (fit_trees(cells.repartition(n), COVER, TreeSettings(trees=3)) for n in (1, 7))
     one, other = (rows_of(forest.importances(spark)) for forest in forests)
