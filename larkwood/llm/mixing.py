@@ -4,7 +4,8 @@ A source's documents, in a seeded order and repeated as often as allowed, form a
 that is cut into equal blocks. The mix has a fixed number of seats for blocks. A source's claim to
 its block `k`, counted from 0, is the quotient `target / (2k + 1)`, and the highest claims are
 seated. The seats are dealt to shards in that same order, so every shard has whole-number quotas
-that follow the weights. The seed decides which documents fill the seated blocks.
+that follow the weights. The seed decides which documents fill the seated blocks. A source whose
+target is too small to win a seat gets an extra one, for a block cut down to that target.
 """
 
 from dataclasses import dataclass
@@ -26,8 +27,9 @@ _CLAIMS_PER_PAGE = 4096
 class MixSettings:
     """The mix holds `volume` times the corpus's words, and no word more than `max_repeats` times.
 
-    Blocks are sized to give a source `blocks_per_source` seats on average. What a source gets
-    misses its target by about half a block.
+    Blocks are sized to give a source `blocks_per_source` seats on average, but hold no more than
+    `max_block_words`. What a source gets misses its target by about half a block, and one that is
+    too small for a block gets its target to the word.
     """
 
     volume: float = 1.0
@@ -35,6 +37,7 @@ class MixSettings:
     shards: int = 24
     blocks_per_source: int = 1024
     seed: int = DEFAULT_SEED
+    max_block_words: int = 4096
 
 
 class Mix:
@@ -64,7 +67,8 @@ class Mix:
         self._targets = Lookup(_targets(sources, weight, settings))
 
         words = round(self._targets.table.agg(sum_or_zero("target")).first()[0])
-        self.block_words = max(words // max(settings.blocks_per_source * self._targets.count, 1), 1)
+        even_block = words // max(settings.blocks_per_source * self._targets.count, 1)
+        self.block_words = max(min(even_block, settings.max_block_words), 1)
         self._seats = Lookup(self._apportion(-(-words // self.block_words)))
 
     def quotas(self) -> DataFrame:
@@ -86,7 +90,7 @@ class Mix:
         return self._taken().where("taken > 0").select("draw", "order", copies.alias("copies"))
 
     def _apportion(self, seats: int) -> DataFrame:
-        """The `source`, `block` and `shard` of the highest claims."""
+        """The `source`, `block`, `shard` and `room` in words of each seat."""
         # Rounding down for all other sources can hand a source no more than this many seats.
         quota = F.col("target") / self.block_words
         possible = F.ceil(quota * (1 + self._targets.count / max(seats, 1))) + 1
@@ -101,9 +105,14 @@ class Mix:
         blocks = F.sequence(page, F.least(page + _CLAIMS_PER_PAGE - 1, last))
         claims = pages.select("source", "target", F.explode(blocks).alias("block"))
         quotient = F.col("target") / (2 * F.col("block") + 1)
-        seated = with_position(claims, [quotient.desc(), "source"]).where(F.col("position") < seats)
-        shard = F.floor(F.col("position") * self._settings.shards / seats).cast("int")
-        return seated.select("source", "block", shard.alias("shard"))
+        position, shards = F.col("position"), self._settings.shards
+        has_won = position < seats
+        shard = F.when(has_won, F.floor(position * shards / seats)).otherwise(position % shards)
+        room = F.least(F.lit(self.block_words), F.when(~has_won, F.round("target"))).cast("long")
+        seated = with_position(claims, [quotient.desc(), "source"]).where(
+            has_won | ((F.col("block") == 0) & (room > 0))
+        )
+        return seated.select("source", "block", *named(shard=shard.cast("int"), room=room))
 
     def _spans(self) -> DataFrame:
         """The overlaps of each pass over each document with the seated blocks."""
@@ -117,8 +126,8 @@ class Mix:
             .withColumn("block", F.explode(blocks))
         )
         first = F.greatest(F.col("block") * width - start, F.lit(0))
-        stop = F.least((F.col("block") + 1) * width - start, size)
-        seated = self._seats.join(pieces, ["source", "block"])
+        stop = F.least(F.col("block") * width + F.col("room") - start, size)
+        seated = self._seats.join(pieces, ["source", "block"]).where(stop > first)
         return seated.withColumns({"first_word": first, "words": stop - first})
 
     def _taken(self) -> DataFrame:
