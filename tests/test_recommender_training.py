@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from larkwood.jobs.convergence import train_to_convergence
+from larkwood.limits import BROADCAST_BYTES, WAVE_BYTES
+from larkwood.operators.recommender import delivery
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import Alternation, HalfStep
 from larkwood.operators.recommender.serving import serve_everyone
@@ -148,3 +150,17 @@ def test_training_resumes_after_a_stop_and_reports_the_true_loss(spark, tmp_path
     stored = Factors.load(spark, str(tmp_path / "factors"))
     users, artists = as_dict(stored.users.table), as_dict(stored.artists.table)
     assert losses[-1] == pytest.approx(dense_loss(pairs, users, artists, settings), rel=1e-7)
+
+
+def test_shuffled_vectors_go_in_waves_of_one_row_per_block_and_shard(spark):
+    def artists():
+        training = Alternation(small_table(spark, PAIRS, PLAYS))
+        return as_dict(training.for_artists.solve(training.random_users(SETTINGS), SETTINGS))
+
+    in_waves = session_settings(spark, {BROADCAST_BYTES.setting: -1, WAVE_BYTES.setting: 1})
+    with in_waves, calls_to(delivery, "finished_step") as steps:
+        shuffled = artists()
+    assert shuffled == {artist: pytest.approx(each, abs=1e-9) for artist, each in artists().items()}
+    parcels, *waves = (rows.count() for (rows,) in steps)
+    assert parcels <= 2 * (8 + 1)
+    assert len(waves) == 2 and sum(waves) == len(shuffled)
