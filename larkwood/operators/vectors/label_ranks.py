@@ -3,10 +3,15 @@
 Items are dealt into parts, and every query scores every part once. A query's scores are then
 regrouped into *bands* of score, with limits taken from a sample of items so that a band holds about
 as many scores as a part. Comparisons within a band are counted from its sorted scores, and those
-across bands from the bands' totals, so no task needs all of a query's scores.
+across bands from the bands' totals, so no task needs all of a query's scores. Queries take their
+turn in waves, so that the scores on disk are bounded. If the items make just one part, the scores
+are counted where they arise.
 """
 
 import math
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkwood.functions.vectors import from_matrix, to_matrix
-from larkwood.limits import BLOCK_VECTORS, task_count
+from larkwood.limits import BLOCK_VECTORS, WAVE_BYTES, task_count
 from larkwood.operators.vectors.blocks import sample_vectors
 from larkwood.operators.vectors.tiles import apply_to_tiles, score_slices
-from larkwood.sources.scratch import materialize
+from larkwood.sources.scratch import finished_step, materialize
+
+# Items are kept in one part up to this many blocks, since that spares the shuffle of all scores.
+_BLOCKS_IN_ONE_PART = 3
+
+# A shuffled score and its two counts.
+_SCORE_BYTES = 24
 
 _MOST_BANDS = 4096
 _SAMPLE_PER_BAND = 8
@@ -28,6 +39,7 @@ _MOST_SCORES_PER_TASK = 4_000_000
 # Ascending distinct scores, each with the number of items of the query's label and of others.
 _RUN = "id bigint, band bigint, scores array<double>, own array<bigint>, others array<bigint>"
 _BAND = "id bigint, band bigint, own bigint, others bigint, correct bigint, tied bigint"
+_COUNTS = "id bigint, comparisons bigint, correct bigint, tied bigint"
 
 
 def label_comparisons(queries: DataFrame, items: DataFrame) -> DataFrame:
@@ -41,21 +53,36 @@ def label_comparisons(queries: DataFrame, items: DataFrame) -> DataFrame:
     alike = items.where("label IS NOT NULL").groupBy("label", "features")
     distinct = materialize(alike.agg(F.count("*").alias("copies"), F.min("id").alias("id")))
     item_count = distinct.count()
-    parts = math.ceil(item_count / BLOCK_VECTORS.of(spark)) or 1
+    parts = math.ceil(item_count / BLOCK_VECTORS.of(spark))
+    queries = queries.select(F.col("id").cast("long"), "label", "features")
+    if parts <= _BLOCKS_IN_ONE_PART:
+        # Stored, or Spark would fold the constant key and plan a nested loop instead of a join.
+        whole = materialize(distinct.withColumn("block", F.lit(0)))
+        routed = queries.withColumn("blocks", F.array_repeat(F.lit(0), min(parts, 1)))
+        return apply_to_tiles(routed, whole, _count_in_tile, _COUNTS).where("comparisons > 0")
 
     # Equal vectors share a part, which gives them exactly equal scores.
     parted = distinct.withColumn("block", F.pmod(F.xxhash64("features"), F.lit(parts)))
-    routed = queries.select(
-        F.col("id").cast("long"),
-        "label",
-        "features",
-        _band_limits(distinct, min(parts, _MOST_BANDS)).alias("limits"),
-        F.sequence(F.lit(0), F.lit(parts - 1)).alias("blocks"),
+    limits = _band_limits(distinct, min(parts, _MOST_BANDS))
+    routed = queries.withColumns({"limits": limits, "blocks": F.expr(f"sequence(0, {parts - 1})")})
+    query_count = queries.count()
+    waves = math.ceil(query_count * item_count * _SCORE_BYTES / WAVE_BYTES.of(spark))
+    waves = min(waves, query_count) or 1
+    turn = F.pmod(F.xxhash64(F.lit("wave"), "id"), F.lit(waves))
+    counted = (
+        finished_step(_count_by_bands(routed.where(turn == wave), parted, item_count, parts))
+        for wave in range(waves)
     )
+    return reduce(DataFrame.union, counted)
+
+
+def _count_by_bands(routed: DataFrame, parted: DataFrame, item_count: int, parts: int) -> DataFrame:
+    """The comparisons of some queries, from one shuffle of their sorted scores."""
+    spark = routed.sparkSession
     tile_queries = math.ceil(_MOST_SCORES_PER_TASK * parts / max(item_count, 1))
     runs = apply_to_tiles(routed, parted, _sorted_runs, _RUN, most_visits=tile_queries)
 
-    scores = queries.count() * item_count
+    scores = routed.count() * item_count
     tasks = task_count(spark, scores, _LEAST_SCORES_PER_TASK, _MOST_SCORES_PER_TASK)
     dealt = runs.withColumn("task", F.pmod(F.hash("id", "band"), F.lit(tasks)))
     bands = dealt.groupBy("task").applyInArrow(_count_in_bands, _BAND)
@@ -70,8 +97,6 @@ def label_comparisons(queries: DataFrame, items: DataFrame) -> DataFrame:
 
 def _band_limits(items: DataFrame, bands: int) -> Column:
     """For a query's `features`, the scores at which its second and later bands begin."""
-    if bands == 1:
-        return F.array().cast("array<double>")
     sample = to_matrix(sample_vectors(items, bands * _SAMPLE_PER_BAND).toArrow()["features"])
     places = np.arange(1, bands) * len(sample) // bands
 
@@ -83,6 +108,39 @@ def _band_limits(items: DataFrame, bands: int) -> Column:
     return limits("features")
 
 
+def _count_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+    """The comparisons of each query id among all items. Rows with one id pool their scores."""
+    queries = queries.sort_by("id")
+    labels, copies = items["label"].to_numpy(), items["copies"].to_numpy()
+    slices = score_slices(to_matrix(queries["features"]), to_matrix(items["features"]))
+    scores = (row for _, some in slices for row in some)
+    scored = zip(queries["id"].to_pylist(), queries["label"].to_numpy(), scores)
+    counts = []
+    for query, rows in groupby(scored, itemgetter(0)):
+        masked = ((row, labels == label) for _, label, row in rows)
+        sides = [(row[own], copies[own], row[~own], copies[~own]) for row, own in masked]
+        counts.append((query, *_compare(*map(np.concatenate, zip(*sides)))))
+    names = ["id", "comparisons", "correct", "tied"]
+    return pa.table([pa.array([row[at] for row in counts], pa.int64()) for at in range(4)], names)
+
+
+def _compare(
+    own: np.ndarray, own_copies: np.ndarray, others: np.ndarray, copies: np.ndarray
+) -> tuple[int, int, int]:
+    """How many comparisons two sets of scores make, and how many the first wins and ties."""
+    order = np.argsort(own)
+    own, own_copies = own[order], own_copies[order]
+    # A plain sort is far faster than one that carries the copies, and few items have any.
+    repeated = np.flatnonzero(copies > 1)
+    repeated = repeated[np.argsort(others[repeated])]
+    ascending, extra = np.sort(others), np.append(0, np.cumsum(copies[repeated] - 1))
+    below, through = (
+        ascending.searchsorted(own, side) + extra[others[repeated].searchsorted(own, side)]
+        for side in ("left", "right")
+    )
+    return own_copies.sum() * copies.sum(), own_copies @ below, own_copies @ (through - below)
+
+
 def _sorted_runs(queries: pa.Table, items: pa.Table) -> pa.Table:
     """One row for each query and band that holds any of the tile's scores."""
     # A part may be empty, since parts are dealt by hash.
