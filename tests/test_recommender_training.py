@@ -7,7 +7,7 @@ import pytest
 
 from larkwood.jobs.convergence import train_to_convergence
 from larkwood.limits import BROADCAST_BYTES, WAVE_BYTES
-from larkwood.operators.recommender import delivery
+from larkwood.operators.recommender import delivery, trials
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import Alternation, HalfStep
 from larkwood.operators.recommender.serving import serve_everyone
@@ -164,3 +164,16 @@ def test_shuffled_vectors_go_in_waves_of_one_row_per_block_and_shard(spark):
     parcels, *waves = (rows.count() for (rows,) in steps)
     assert parcels <= 2 * (8 + 1)
     assert len(waves) == 2 and sum(waves) == len(shuffled)
+
+
+def test_fits_whose_vectors_fill_a_broadcast_run_one_at_a_time(spark):
+    plays = small_table(spark, PAIRS, PLAYS)
+    searches = [
+        lambda: trials.compare_settings(plays, plays["artist_id"] == 3, [SETTINGS] * 2),
+        lambda: trials.cross_validate(plays, SETTINGS),
+    ]
+    for search in searches:
+        with session_settings(spark, {BROADCAST_BYTES.setting: 3000}):
+            with calls_to(trials, "side_by_side", stop_at=1) as calls, pytest.raises(Stopped):
+                search()
+        assert [at_once for _, _, at_once in calls] == [1]
