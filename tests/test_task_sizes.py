@@ -1,9 +1,11 @@
 """Plays are dealt into tasks by their number before any task builds a hash table of pairs."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 
+from larkwood.operators.listening.catalogue import unnamed_artists
 from larkwood.operators.listening.plays import play_pairs
 from larkwood.operators.relational import spreading
 from larkwood.operators.relational.running import by_group_size
@@ -22,3 +24,10 @@ def test_tasks_for_pairs_and_for_running_sums_grow_with_the_rows(plays):
 
     assert play_pairs(plays).rdd.getNumPartitions() == 50
     assert by_group_size(plays, "user_id", numbered).rdd.getNumPartitions() == 50
+
+
+def test_listeners_of_unnamed_artists_are_counted_in_bounded_tasks(spark, plays):
+    unnamed = unnamed_artists(plays, spark.range(2).selectExpr("id AS artist_id", "'A' AS name"))
+    assert sorted(unnamed.collect()) == [(artist, "absent", 714, 714) for artist in range(2, 7)]
+    plan = unnamed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id\S+, artist_id\S+, 36\)", plan)
