@@ -187,3 +187,14 @@ def test_label_comparisons_score_each_combination_once_at_any_block_size(spark,
         counts = label_comparisons(queries, items)
     assert_rows(counts.select("id", "comparisons"), [(query, 20 * 40) for query in range(10)])
     assert scores_computed(calls) == 10 * 60
+
+
+def test_exact_search_skips_items_that_are_too_short_to_score_high(spark):
+    chance = np.random.default_rng(0)
+    queries = chance.normal(size=(40, 32))
+    items = chance.normal(size=(600, 32)) * chance.lognormal(size=(600, 1))
+    with session_settings(spark, {BLOCK_VECTORS.setting: 30}):
+        with calls_to(search, "apply_to_tiles") as calls:
+            found = top_scores(vectors(spark, queries), vectors(spark, items), 5)
+    assert_rows(found, best_by_brute_force(queries, items, 5))
+    assert scores_computed(calls) < 0.5 * len(queries) * len(items)
