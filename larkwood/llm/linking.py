@@ -13,7 +13,7 @@ have stored tables on both sides, the form in which adaptive execution splits a
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ _TILE_MEMBERS = 2048
 _FIRST_CELL_MEMBERS = 64
 _CELL_GROWTH = 32
 
+# A large group fills dozens of buckets, in each of which an outsider would meet it again. If a
+# bucket holds this many of its members and this share of them, they meet once, in the group's pool.
+_LEAST_POOLED_MEMBERS = 64
+_LEAST_POOLED_SHARE = 1 / 8
+
 
 class Similarity(ABC):
     """What makes two items candidates, and what makes them linked."""
@@ -94,8 +99,7 @@ class Buckets:
             led = _beside(part.select("node", "other").distinct(), self._sketches)
             return finished_step(led.where(is_close).select("node", "other"))
 
-        def merged(groups: DataFrame, members: DataFrame, is_wanted: Column) -> DataFrame:
-            pairs = _in_passes(members, passes, lambda part: self._across(part, groups, is_wanted))
+        def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
             more = self._links(pairs)
             if more.isEmpty():
                 return groups
@@ -107,10 +111,11 @@ class Buckets:
         groups = finished_step(connected_components(links))
         cell = _FIRST_CELL_MEMBERS
         while 2 * cell < (largest or 0):
-            groups = merged(groups, _in_cells(followers, cell), is_close)
+            groups = merged(groups, self._across(_in_cells(followers, cell), groups, is_close))
             cell *= _CELL_GROWTH
-        counts = self._similarity.counts_under(F.col("key"), *sides)
-        return merged(groups, followers.where("members > 2"), is_close & counts)
+        counts = F.col("is_pool") | self._similarity.counts_under(F.col("key"), *sides)
+        across = partial(self._across, groups=groups, is_wanted=is_close & counts)
+        return merged(groups, _in_passes(followers.where("members > 2"), passes, across))
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         return finished_step(_confirm(pairs.distinct(), self._items, self._similarity))
@@ -169,7 +174,10 @@ def _confirm(pairs: DataFrame, items: DataFrame, similarity: Similarity) -> Data
 
 
 def _unsettled(followers: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
-    """The followers of buckets with several groups. Those outside the largest one are strays."""
+    """Each follower once, with its `component` and those of its `buckets` with several groups.
+
+    The followers outside a bucket's `largest` group are its strays.
+    """
     grouped = followers.join(groups, "node", "left")
     grouped = keep(grouped.withColumn("component", F.coalesce("component", "node")))
     buckets = (
@@ -182,7 +190,37 @@ def _unsettled(followers: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame
             (F.sum("count") - F.max("count")).alias("strays"),
         )
     )
-    return grouped.join(materialize(buckets.where("strays > 0")), "key")
+    mixed = grouped.join(materialize(buckets.where("strays > 0")), "key")
+    by_node = _with_pools(mixed, groups).repartition("node").groupBy("node")
+    listed = F.collect_list(F.struct(*buckets.columns, "is_pool")).alias("buckets")
+    return by_node.agg(F.min("component").alias("component"), listed)
+
+
+def _with_pools(mixed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Move each large group from the buckets that it fills to one pool, which their strays join.
+
+    The strays also stay in those buckets, since in a pool they do not meet one another.
+    """
+    sizes = groups.groupBy(F.col("component").alias("largest")).count()
+    large = Lookup(sizes.where(F.col("count") >= _LEAST_POOLED_MEMBERS))
+    mixed = mixed.withColumn("is_pool", F.lit(False))
+    if not large.count:
+        return mixed
+    sized = large.join_unsorted(mixed, "largest", "left")
+    least = F.greatest(F.col("count") * _LEAST_POOLED_SHARE, F.lit(_LEAST_POOLED_MEMBERS))
+    is_filled = F.col("followers") - F.col("strays") >= least
+    is_stray = F.col("component") != F.col("largest")
+
+    pooled = materialize(sized.where(is_filled).select("largest", "node", "component").distinct())
+    totals = pooled.groupBy("largest").agg(
+        F.count_if(~is_stray).alias("followers"), F.count_if(is_stray).alias("strays")
+    )
+    pools = pooled.join(materialize(totals), "largest").withColumns(
+        {"key": F.xxhash64(F.lit("pool"), "largest"), "is_pool": F.lit(True)}
+    )
+    left = F.when(is_filled, F.col("strays")).otherwise(F.col("followers"))
+    rest = sized.where(is_stray | ~is_filled).withColumn("followers", left)
+    return rest.select(mixed.columns).unionByName(pools)
 
 
 def _pairs_across_groups(unsettled: DataFrame) -> DataFrame:
@@ -197,15 +235,23 @@ def _pairs_across_groups(unsettled: DataFrame) -> DataFrame:
     def every_tile(total: str) -> Column:
         return F.explode(F.sequence(F.lit(0), tiles(total) - 1))
 
-    strays = unsettled.where("component <> largest").select(
+    def is_stray(bucket: Column) -> Column:
+        return bucket["largest"] != F.col("component")
+
+    def filed_in(is_chosen: Callable[[Column], Column]) -> DataFrame:
+        filed = unsettled.withColumn("bucket", F.explode(F.filter("buckets", is_chosen)))
+        return filed.select("node", "component", "sketch", "bucket.*")
+
+    strays = filed_in(is_stray).select(
         "key",
+        "is_pool",
         own_tile("strays").alias("row"),
         every_tile("followers").alias("column"),
         "node",
         "component",
         "sketch",
     )
-    followers = unsettled.select(
+    followers = filed_in(lambda bucket: ~(bucket["is_pool"] & is_stray(bucket))).select(
         "key",
         every_tile("strays").alias("row"),
         own_tile("followers").alias("column"),
@@ -214,5 +260,6 @@ def _pairs_across_groups(unsettled: DataFrame) -> DataFrame:
         F.nullif("component", "largest").alias("other_component"),
         F.col("sketch").alias("other_sketch"),
     )
-    met = strays.join(followers, ["key", "row", "column"])
+    # Never broadcast: Spark goes by the stored size, in which each sketch counts only once.
+    met = strays.join(followers.hint("merge"), ["key", "row", "column"])
     return met.where("other_component IS NULL OR component < other_component")

@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from larkwood.llm.near_duplicates import (
     signature_distance,
 )
 from larkwood.sources.literals import small_table
+from larkwood.sources.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.made_up import documents, edited, odd_rows, prose, smallest_linked
 from tests.stopping import calls_to
@@ -103,3 +105,32 @@ def test_no_documents_form_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="percent"):
         Resemblance(percent=50)
+
+
+def test_a_sketch_is_fetched_once_however_many_buckets_hold_it(spark):
+    rows = [(seed, edited(prose(200, seed=1), 2 + seed % 30, seed)) for seed in range(90)]
+    across, repeats = linking._pairs_across_groups, []
+
+    def watched(sketched):
+        repeats.append(sketched.groupBy("node").count().agg(F.max("count")).first()[0])
+        return across(sketched)
+
+    with patch.object(linking, "_pairs_across_groups", watched):
+        found = near_duplicate_groups(documents(spark, rows), Resemblance(shingle_words=2))
+    assert_rows(found, exact_groups(rows, 2))
+    assert repeats == [1]
+
+
+def test_an_outsider_meets_a_large_group_once_however_many_buckets_they_share(spark):
+    members, outsiders = range(100), {200: range(10), 201: [3], 202: [4], 203: [99]}
+    filed = [(key, node) for key in range(10) for node in members] + [(99, 5), (99, 6)]
+    filed += [(key, node) for node, keys in outsiders.items() for key in keys]
+    unsettled = linking._unsettled(
+        small_table(spark, filed, "key bigint, node bigint"),
+        small_table(spark, [(node, 0) for node in members], "node bigint, component bigint"),
+        materialize,
+    )
+    pairs = linking._pairs_across_groups(materialize(unsettled.withColumn("sketch", F.lit(0))))
+    expected = [(node, member) for node in (200, 201, 202) for member in members]
+    expected += [(200, 201), (200, 202), (203, 5), (203, 6)]
+    assert_rows(pairs.select("node", "other"), expected)
