@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larkwood.limits import GROUP_ROWS
 from larkwood.llm import linking
 from larkwood.llm.fuzzy_lines import drop_repeated_lines, line_fingerprints
 from larkwood.llm.simhash import block_keys, simhashes
+from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm.made_up import documents, edited, odd_rows, prose, smallest_linked
@@ -150,3 +152,12 @@ def test_variants_that_are_unlike_their_leader_are_not_all_paired(spark):
         kept = drop_repeated_lines(documents(spark, enumerate(texts)))
     assert_rows(kept.select("doc_id"), [(0,), (1,), (601,)])
     assert sum(pairs.count() for pairs, *_ in calls) < 100 * len(texts)
+
+
+def test_buckets_of_a_few_tasks_are_compared_in_one_pass(spark):
+    lines = [f"{prose(40, seed)} {end}" for seed in range(10) for end in "ab"]
+    with session_settings(spark, {GROUP_ROWS.setting: 100}):
+        with calls_to(linking.Buckets, "_across") as passes:
+            kept = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert_rows(kept.select("doc_id"), zip(range(0, 20, 2)))
+    assert len(passes) == 1
