@@ -1,13 +1,15 @@
 """ALS fits, half steps and resumable training against dense linear algebra."""
 
+import weakref
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from larkwood.jobs.convergence import train_to_convergence
 from larkwood.limits import BROADCAST_BYTES, WAVE_BYTES
-from larkwood.operators.recommender import delivery, trials
+from larkwood.operators.recommender import delivery, least_squares, trials
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import Alternation, HalfStep
 from larkwood.operators.recommender.serving import serve_everyone
@@ -177,3 +179,16 @@ def test_fits_whose_vectors_fill_a_broadcast_run_one_at_a_time(spark):
             with calls_to(trials, "side_by_side", stop_at=1) as calls, pytest.raises(Stopped):
                 search()
         assert [at_once for _, _, at_once in calls] == [1]
+
+
+def test_a_half_step_holds_on_to_no_vectors_but_those_it_reads(spark):
+    solve, tables, held = HalfStep.solve, [], []
+
+    def watched(step, vectors, **options):
+        tables.append(weakref.ref(vectors.table))
+        held.append(sum(table() is not None for table in tables))
+        return solve(step, vectors, **options)
+
+    with patch.object(HalfStep, "solve", watched), patch.object(least_squares, "_FEW_VECTORS", 0):
+        fit_recommender(small_table(spark, PAIRS, PLAYS), SETTINGS)
+    assert held[2:] == [1, 1]
