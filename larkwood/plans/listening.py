@@ -14,7 +14,7 @@ from larkwood.operators.listening.overlap import most_similar_listeners
 from larkwood.operators.recommender.export import export_lists
 from larkwood.operators.relational.custom import Chunk, GroupCode, flat_map_groups
 from larkwood.operators.relational.lookup import Lookup
-from larkwood.operators.relational.ranking import first_rows, top_per_group
+from larkwood.operators.relational.ranking import first_rows
 from larkwood.operators.relational.running import joined_values
 from larkwood.plans.shared import (
     ARTIST_NAMES_SQL,
@@ -242,8 +242,7 @@ def export_recommendation_lines(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
     """Write each user's five most-played artists as one line of text, and read the lines back."""
-    order = [F.desc("play_count"), "artist_id"]
-    favourites = top_per_group(read_pairs(spark, tables), "user_id", order, 5)
+    favourites = plays.favourite_artists(read_table(spark, tables, "plays"), 5)
     return export_lists(favourites, output or scratch_path(spark, "recommendation-lines"))
 
 
