@@ -40,13 +40,19 @@ def map_vectors(
 
 
 def flat_map_groups(
-    rows: DataFrame, key: str, order: Sequence[Column | str], code: GroupCode, schema: str
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    code: GroupCode,
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call `code(key_value, chunks)` once per group and return the key beside what it yields.
 
     A chunk maps column names to equally long NumPy arrays. The code receives all of its group's
     rows in `order`, and yields any number of chunks with the columns of `schema`. Groups are
     streamed from Spark's spilling sort, one bounded chunk at a time, and never held in memory.
+    They are dealt over `tasks`, by default over the session's shuffle partitions.
     """
     columns = StructType([rows.schema[key], *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(columns)
@@ -65,7 +71,8 @@ def flat_map_groups(
         if keys:
             yield _to_batch(keys, chunks, arrow_schema)
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, columns)
+    dealt = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+    return dealt.sortWithinPartitions(key, *order).mapInArrow(run, columns)
 
 
 def _runs_of_equal_keys(

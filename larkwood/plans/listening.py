@@ -16,6 +16,7 @@ from larkwood.operators.relational.custom import Chunk, GroupCode, flat_map_grou
 from larkwood.operators.relational.lookup import Lookup
 from larkwood.operators.relational.ranking import first_rows
 from larkwood.operators.relational.running import joined_values
+from larkwood.operators.relational.spreading import tasks_for
 from larkwood.plans.shared import (
     ARTIST_NAMES_SQL,
     CORRECTED_PAIRS_SQL,
@@ -224,10 +225,11 @@ def heavy_rotation(
     The code gets all of a user's `artist_id`, `play_count` and `total` in bounded chunks, by
     `order` or else most played first, and yields the columns of `schema`.
     """
-    pairs = read_pairs(spark, tables)
+    usable = plays.usable_plays(read_table(spark, tables, "plays"))
+    pairs = plays.play_pairs(usable, together=["user_id"])
     totalled = pairs.withColumn("total", F.sum("play_count").over(Window.partitionBy("user_id")))
     order = order or [F.desc("play_count"), "artist_id"]
-    return flat_map_groups(totalled, "user_id", order, code, schema)
+    return flat_map_groups(totalled, "user_id", order, code, schema, tasks_for(usable))
 
 
 HEAVY_ROTATION_SQL = f"""

@@ -9,6 +9,7 @@ from larkwood.operators.listening.catalogue import unnamed_artists
 from larkwood.operators.listening.plays import play_pairs
 from larkwood.operators.relational import spreading
 from larkwood.operators.relational.running import by_group_size
+from larkwood.plans.listening import heavy_rotation
 
 
 @pytest.fixture
@@ -31,3 +32,10 @@ def test_listeners_of_unnamed_artists_are_counted_in_bounded_tasks(spark, plays)
     assert sorted(unnamed.collect()) == [(artist, "absent", 714, 714) for artist in range(2, 7)]
     plan = unnamed._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(user_id\S+, artist_id\S+, 36\)", plan)
+
+
+def test_code_per_user_gets_its_pairs_from_one_shuffle_into_bounded_tasks(spark, plays, tmp_path):
+    plays.write.parquet(f"{tmp_path}/plays.parquet")
+    plan = heavy_rotation(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert re.search(r"hashpartitioning\(user_id\S+, 50\)", plan)
