@@ -201,6 +201,15 @@ def test_a_stopped_search_fits_only_what_is_unfinished(cells, tmp_path):
     assert resumed.ranking[0][0].max_depth == 4
 
 
+def test_a_search_sends_only_its_validation_rows_down_the_trees(cells):
+    with calls_to(TreeModel, "with_leaf") as calls:
+        search = tuning.search_trees(cells, COVER, [FIRST_TREE])
+    ((model, routed),) = calls
+    assert 0 < routed.count() < len(VALUES) / 5
+    validated = model.predict(routed).agg(metrics.accuracy(LABEL)).first()[0]
+    assert search.ranking == [(FIRST_TREE, pytest.approx(validated))]
+
+
 def test_one_split_on_a_category_separates_a_scattered_set_of_values(cells):
     """Two classes, because with more MLlib only tries the sets it finds by ordering on impurity."""
     lowland = decode_indicators(cells).where(F.col(LABEL).isin(2, 5))
