@@ -19,3 +19,14 @@ def test_queries_take_turns_and_keep_their_barred_items(spark):
     assert_rows(found, best_by_brute_force(queries, items, 5, barred))
     scores = [scores_computed([call]) for call in calls]
     assert max(scores) < sum(scores) / 2
+
+
+def test_many_barred_items_alone_call_for_waves(spark):
+    queries, items = (clustered(count, count, spread=30.0, width=32) for count in (20, 120))
+    barred = {(query, item) for query, _, item, _ in best_by_brute_force(queries, items, 100)}
+    table = small_table(spark, barred, "query_id int, item_id int")
+    limits = session_settings(spark, {WAVE_BYTES.setting: 70_000})
+    with limits, calls_to(search, "apply_to_tiles") as calls:
+        found = search.top_scores(vectors(spark, queries), vectors(spark, items), 5, table)
+    assert_rows(found, best_by_brute_force(queries, items, 5, barred))
+    assert len(calls) == 2
