@@ -5,14 +5,18 @@ from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
+
 from larkwood.limits import BROADCAST_BYTES
 from larkwood.operators.recommender import delivery, least_squares
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.training import fit_recommender, fold_in_users
+from larkwood.plans import recommender
 from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
 from larkwood.sources.scratch import finished_step, shared_folder
-from tests.stopping import calls_to
+from tests.stopping import Stopped, calls_to
 from tests.test_recommender_training import PAIRS, PLAYS, SETTINGS
 
 UNBROADCAST = {BROADCAST_BYTES.setting: -1}
@@ -65,3 +69,17 @@ def test_shuffled_vectors_are_never_widened_to_doubles(spark):
         step = least_squares.HalfStep(least_squares.stored_pairs(plays), "user_id", "artist_id")
         solved = step.solve(factors.artists, SETTINGS, "float")
     assert [dict(rows.dtypes)["features"] for rows in (sent[0][1], solved)] == ["array<float>"] * 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        recommender.als_precision_recall,
+        recommender.als_roc_curve,
+    ],
+)
+def test_no_copy_of_the_pairs_is_stored_beside_that_of_the_fit(spark, awkward_tables, query):
+    fit = calls_to(recommender, "fit_recommender", stop_at=1)
+    with fit, calls_to(DataFrame, "checkpoint") as stored, pytest.raises(Stopped):
+        query(spark, awkward_tables)
+    assert not any("play_count" in rows.columns for (rows,) in stored)
