@@ -4,11 +4,13 @@ from itertools import product
 
 import numpy as np
 
-from larkwood.limits import BLOCK_VECTORS, BROADCAST_BYTES
+from larkwood.limits import BLOCK_VECTORS, BROADCAST_BYTES, WAVE_BYTES
+from larkwood.operators.recommender import factors
 from larkwood.operators.recommender.factors import Factors
 from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
 from tests.comparing import rows_of
+from tests.stopping import calls_to
 
 
 def test_many_pairs_get_the_same_scores_without_being_joined_to_vectors(spark):
@@ -25,3 +27,18 @@ def test_many_pairs_get_the_same_scores_without_being_joined_to_vectors(spark):
         scored = Factors(*sides).score(pairs)
     assert rows_of(scored) == joined
     assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pairs_that_carry_vectors_are_joined_a_share_at_a_time(spark):
+    vectors = list(enumerate(np.random.default_rng(0).normal(size=(40, 20)).tolist()))
+    sides = [
+        small_table(spark, vectors, f"{key} bigint, features array<float>")
+        for key in ("user_id", "artist_id")
+    ]
+    asked = [*product([None, 99, *range(8)], repeat=2), (1, 1)]
+    pairs = small_table(spark, asked, "user_id int, artist_id bigint")
+    limits = {BROADCAST_BYTES.setting: -1, BLOCK_VECTORS.setting: 4, WAVE_BYTES.setting: 10_000}
+    with session_settings(spark, limits), calls_to(factors, "join_each") as joins:
+        scored = Factors(*sides).score(pairs)
+    assert rows_of(scored) == rows_of(Factors(*sides).score(pairs))
+    assert max(rows.count() for rows, _ in joins) < len(asked) / 2
