@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from larkwood.limits import BROADCAST_BYTES
-from larkwood.operators.recommender import delivery, least_squares
+from larkwood.operators.recommender import delivery, least_squares, metrics
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.training import fit_recommender, fold_in_users
 from larkwood.plans import recommender
@@ -76,6 +76,7 @@ def test_shuffled_vectors_are_never_widened_to_doubles(spark):
     [
         recommender.als_precision_recall,
         recommender.als_roc_curve,
+        recommender.als_user_auc,
     ],
 )
 def test_no_copy_of_the_pairs_is_stored_beside_that_of_the_fit(spark, awkward_tables, query):
@@ -83,3 +84,12 @@ def test_no_copy_of_the_pairs_is_stored_beside_that_of_the_fit(spark, awkward_ta
     with fit, calls_to(DataFrame, "checkpoint") as stored, pytest.raises(Stopped):
         query(spark, awkward_tables)
     assert not any("play_count" in rows.columns for (rows,) in stored)
+
+
+def test_the_shuffles_of_scoring_are_gone_before_users_are_ranked(spark):
+    rows = spark.range(100).repartition(3)
+    scored = rows.selectExpr("id % 5 AS user_id", "id % 2 = 0 AS is_positive", "id AS score")
+    earlier = shuffle_files(spark)
+    with calls_to(metrics, "by_group_size", stop_at=1), pytest.raises(Stopped):
+        metrics.user_auc(scored)
+    assert soon(lambda: shuffle_files(spark) <= earlier)
