@@ -1,6 +1,7 @@
 """A search with many visits shuffles only a bounded share of them at a time."""
 
 from larkwood.limits import BLOCK_VECTORS, WAVE_BYTES
+from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.vectors import search
 from larkwood.session import session_settings
 from larkwood.sources.literals import small_table
@@ -30,3 +31,20 @@ def test_many_barred_items_alone_call_for_waves(spark):
         found = search.top_scores(vectors(spark, queries), vectors(spark, items), 5, table)
     assert_rows(found, best_by_brute_force(queries, items, 5, barred))
     assert len(calls) == 2
+
+
+def test_similar_artists_leave_out_themselves_without_barred_lists(spark):
+    rows = [*((artist, [2.0, 0.0]) for artist in range(4)), (4, [0.0, 0.0])]
+    sides = (
+        small_table(spark, rows, f"{key} bigint, features array<float>")
+        for key in ("user_id", "artist_id")
+    )
+    similar = Factors(*sides).similar_artists(2)
+    others = {0: (1, 2), 1: (0, 2), 2: (0, 1), 3: (0, 1), 4: (0, 1)}
+    expected = [
+        (artist, rank, other, float(artist < 4))
+        for artist in others
+        for rank, other in enumerate(others[artist], start=1)
+    ]
+    assert_rows(similar, expected)
+    assert "barred" not in similar._jdf.queryExecution().executedPlan().toString()
