@@ -77,6 +77,7 @@ def test_shuffled_vectors_are_never_widened_to_doubles(spark):
         recommender.als_precision_recall,
         recommender.als_roc_curve,
         recommender.als_user_auc,
+        recommender.artist_taste_clusters,
     ],
 )
 def test_no_copy_of_the_pairs_is_stored_beside_that_of_the_fit(spark, awkward_tables, query):
