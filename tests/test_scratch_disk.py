@@ -78,6 +78,7 @@ def test_shuffled_vectors_are_never_widened_to_doubles(spark):
         recommender.als_roc_curve,
         recommender.als_user_auc,
         recommender.artist_taste_clusters,
+        recommender.recommend_unplayed_artists,
     ],
 )
 def test_no_copy_of_the_pairs_is_stored_beside_that_of_the_fit(spark, awkward_tables, query):
