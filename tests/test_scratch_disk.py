@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from larkwood.limits import BROADCAST_BYTES
-from larkwood.operators.recommender import delivery, least_squares, metrics
+from larkwood.operators.recommender import delivery, least_squares, metrics, serving
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.training import fit_recommender, fold_in_users
 from larkwood.plans import recommender
@@ -95,3 +95,17 @@ def test_the_shuffles_of_scoring_are_gone_before_users_are_ranked(spark):
     with calls_to(metrics, "by_group_size", stop_at=1), pytest.raises(Stopped):
         metrics.user_auc(scored)
     assert soon(lambda: shuffle_files(spark) <= earlier)
+
+
+def test_the_search_is_finished_and_freed_before_popular_artists_are_counted(spark):
+    factors = tiny_model(spark)
+    songs = small_table(spark, [(1, 2, 7)], "submission_id long, user_id long, artist_id long")
+    earlier = checkpoints(spark)
+
+    def watched(*_):
+        # The submitted pairs, the users with vectors, and their lists.
+        assert soon(lambda: len(checkpoints(spark) - earlier) == 3)
+        raise Stopped
+
+    with patch.object(serving, "popular_unplayed", watched), pytest.raises(Stopped):
+        serving.serve_everyone(factors, small_table(spark, PAIRS, PLAYS), songs, 1, SETTINGS)
