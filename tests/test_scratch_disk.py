@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from larkwood.jobs import list_store
 from larkwood.limits import BROADCAST_BYTES
 from larkwood.operators.recommender import delivery, least_squares, metrics, serving
 from larkwood.operators.recommender.factors import Factors
@@ -109,3 +110,20 @@ def test_the_search_is_finished_and_freed_before_popular_artists_are_counted(spa
 
     with patch.object(serving, "popular_unplayed", watched), pytest.raises(Stopped):
         serving.serve_everyone(factors, small_table(spark, PAIRS, PLAYS), songs, 1, SETTINGS)
+
+
+def test_a_refresh_trains_without_the_leftovers_of_the_model_before(spark, tmp_path):
+    plays = small_table(spark, PAIRS, PLAYS)
+    songs = small_table(spark, [(1, 2, 7)], "submission_id long, user_id long, artist_id long")
+    earlier = shuffle_files(spark) | checkpoints(spark)
+    lists = list_store.ListStore(spark, str(tmp_path), SETTINGS)
+    lists.create(plays)
+    leftovers = (shuffle_files(spark) | checkpoints(spark)) - earlier
+
+    def watched(*_):
+        assert soon(lambda: not any(path.exists() for path in leftovers))
+        assert soon(lambda: checkpoints(spark) <= earlier)
+        raise Stopped
+
+    with patch.object(list_store, "fit_recommender", watched), pytest.raises(Stopped):
+        lists.refresh(plays, songs)
