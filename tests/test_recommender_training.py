@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from larkwood.jobs.convergence import train_to_convergence
-from larkwood.limits import BROADCAST_BYTES, WAVE_BYTES
+from larkwood.limits import BLOCK_VECTORS, BROADCAST_BYTES, WAVE_BYTES
 from larkwood.operators.recommender import delivery, least_squares, trials
 from larkwood.operators.recommender.factors import Factors
 from larkwood.operators.recommender.least_squares import Alternation, HalfStep
@@ -192,3 +192,14 @@ def test_a_half_step_holds_on_to_no_vectors_but_those_it_reads(spark):
     with patch.object(HalfStep, "solve", watched), patch.object(least_squares, "_FEW_VECTORS", 0):
         fit_recommender(small_table(spark, PAIRS, PLAYS), SETTINGS)
     assert held[2:] == [1, 1]
+
+
+def test_a_half_step_broadcasts_no_more_than_one_block_of_vectors(spark):
+    training = Alternation(small_table(spark, PAIRS, PLAYS))
+    users = training.random_users(SETTINGS)
+    expected = as_dict(training.for_artists.solve(users, SETTINGS))
+    with session_settings(spark, {BLOCK_VECTORS.setting: users.count - 1}):
+        with calls_to(delivery.Links, "solve") as broadcasts:
+            shuffled = as_dict(training.for_artists.solve(users, SETTINGS))
+    assert not broadcasts
+    assert shuffled == {artist: pytest.approx(each, abs=1e-9) for artist, each in expected.items()}
