@@ -185,3 +185,13 @@ def test_a_stray_is_tied_to_a_group_without_meeting_all_its_members(spark):
         groups = linking.similar_groups(items, AllAlike())
     assert_rows(groups.groupBy("component").count().select("count"), [(100,)])
     assert sum(pairs.where("0 IN (node, other)").count() for pairs, *_ in calls) < 10
+
+
+def test_further_links_are_contracted_without_the_members_of_their_groups(spark):
+    groups = spark.range(90).selectExpr("id AS node", "id % 3 AS component")
+    links = small_table(spark, [(3, 4), (6, 7), (9, 90), (91, 92)], "node bigint, other bigint")
+    with calls_to(linking, "connected_components") as calls:
+        tied = linking._tied(groups, links)
+    sizes = tied.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
+    assert_rows(sizes, [(0, 61), (2, 30), (91, 2)])
+    assert [between.count() for (between,) in calls] == [3]
