@@ -1,5 +1,7 @@
 """Memory that a finished step has freed goes back to the system."""
 
+import mmap
+import sys
 from pathlib import Path
 
 from larkwood.sources.scratch import release_unused
@@ -17,3 +19,24 @@ def test_freed_memory_between_live_objects_is_given_back(spark):
     chunks[:] = chunks[::-50]
     release_unused(spark)
     assert resident_pages() - before < taken / 4
+
+
+def test_memory_freed_outside_the_java_heap_is_given_back(spark):
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 100_000
+    process = spark._jvm.java.io.File("/proc/self").getCanonicalFile().getName()
+
+    def is_resident(address):
+        with open(f"/proc/{process}/pagemap", "rb", buffering=0) as pages:
+            pages.seek(address // mmap.PAGESIZE * 8)
+            return int.from_bytes(pages.read(8), sys.byteorder) >> 63
+
+    chunks = [native.allocateMemory(size) for _ in range(200)]
+    for chunk in chunks:
+        native.setMemory(None, chunk, size, 1)
+    for chunk in chunks[::2]:
+        native.freeMemory(chunk)
+    release_unused(spark)
+    held = sum(is_resident(chunk + size // 2) for chunk in chunks[::2])
+    for chunk in chunks[1::2]:
+        native.freeMemory(chunk)
+    assert held < 50
