@@ -195,3 +195,13 @@ def test_further_links_are_contracted_without_the_members_of_their_groups(spark)
     sizes = tied.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
     assert_rows(sizes, [(0, 61), (2, 30), (91, 2)])
     assert [between.count() for (between,) in calls] == [3]
+
+
+def test_small_buckets_leave_only_their_close_pairs(spark):
+    # Made-up lines. The phrase has the longest words, so every line is filed under it.
+    phrase = " ".join(letter * 30 for letter in "abc")
+    texts = [" ".join([phrase, *(f"l{line}w{at}" for at in range(20))]) for line in range(60)]
+    with calls_to(linking.Buckets, "groups") as calls:
+        kept = drop_repeated_lines(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
+    assert_rows(kept.select("doc_id"), zip(range(60)))
+    assert [buckets._sketches.count() for (buckets,) in calls] == [2]
